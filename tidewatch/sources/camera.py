@@ -102,7 +102,7 @@ def parsed_photos(photos: DataFrame, dedupe: bool = True) -> DataFrame:
     return df.dropDuplicates(["obs_id"]) if dedupe else df
 
 
-def _species_rows(df: DataFrame) -> DataFrame:
+def species_rows(df: DataFrame) -> DataFrame:
     """Explode the slot array into observation rows (narrow, no shuffle)."""
     empty = F.array(F.struct(
         F.lit(0).alias("slot"), F.lit(None).cast("string").alias("raw"),
@@ -146,7 +146,7 @@ def observation_rows(photos: DataFrame, aliases: DataFrame | None,
     Photos without a valid time are dropped here.
     """
     parsed = parsed_photos(photos, dedupe=dedupe).filter(F.col("ts").isNotNull())
-    return standardize_species(_species_rows(parsed), aliases)
+    return standardize_species(species_rows(parsed), aliases)
 
 
 def observations(photos: DataFrame, aliases: DataFrame | None,

@@ -80,9 +80,18 @@ def bin_ordinal(c, edges, closed: str = "left", include_lowest: bool = False) ->
     return out
 
 
+def pick(ordinal: Column, values) -> Column:
+    """The 1-based ``ordinal``-th of ``values`` (literals or columns), else NULL."""
+    out = None
+    for i, v in enumerate(values, start=1):
+        v = v if isinstance(v, Column) else F.lit(v)
+        out = F.when(ordinal == i, v) if out is None else out.when(ordinal == i, v)
+    return out
+
+
 def label_of(ordinal: Column, labels) -> Column:
     """Label for a 1-based ordinal (NULL stays NULL)."""
-    return F.element_at(F.array(*[F.lit(s) for s in labels]), ordinal)
+    return pick(ordinal, labels)
 
 
 def gate_class(spec: BinSpec, closed: str = "left", plain: bool = False) -> Column:

@@ -96,8 +96,8 @@ def with_temperature_bin(df: DataFrame, edges: DataFrame) -> DataFrame:
     out = df.join(edges, "site_code", "left")
     e = [F.col(f"e{i}") for i in range(6)]
     b = bins.bin_ordinal("air_temp_c", e, "right")
-    lo = F.element_at(F.array(*e[:5]), b)
-    hi = F.element_at(F.array(*e[1:]), b)
+    lo = bins.pick(b, e[:5])
+    hi = bins.pick(b, e[1:])
     return (out.withColumn("bin", b).withColumn("bin_lo", lo).withColumn("bin_hi", hi)
             .drop(*[f"e{i}" for i in range(6)]))
 

@@ -26,8 +26,10 @@ _WS = (r"\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}"
        r"\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}")
 _OUTER_WS = rf"^[{_WS}]+|[{_WS}]+$"
 
-# A plain decimal number, optionally signed, with an optional exponent.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal number, optionally signed, with an optional exponent,
+# possibly surrounded by white space (captured without it).
+_PADDED_DECIMAL = (rf"^[{_WS}]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
+                   rf"[{_WS}]*$")
 
 # Cased letters (upper, lower, title case); anything else separates words
 # when title-casing.
@@ -56,9 +58,13 @@ def is_blank(c) -> Column:
 
 
 def to_number(c) -> Column:
-    """Read a decimal number after stripping; anything else gives NULL."""
-    s = strip_ws(null_if_missing(c))
-    return F.when(s.rlike(_DECIMAL), s.try_cast("double"))
+    """Read a decimal number after stripping; anything else gives NULL.
+
+    One anchored regular expression both validates and strips, so missing
+    tokens and junk (which never match) cost a single pass.
+    """
+    digits = F.regexp_extract(col_of(c), _PADDED_DECIMAL, 1)
+    return F.when(digits != "", digits.try_cast("double"))
 
 
 def is_non_numeric(c) -> Column:

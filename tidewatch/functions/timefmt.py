@@ -7,25 +7,40 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.text import col_of, null_if_missing
 
-# Accepted layouts of a combined date-time field.
-DATETIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss")
-# Accepted layouts of a separate date field followed by a time field.
-DATE_TIME_FORMATS = ("MM/dd/yyyy HH:mm:ss", "MM/dd/yyyy HH:mm")
+# Accepted layouts: a combined field "yyyy-MM-dd HH:mm:ss" (or with a 'T'
+# between date and time); else a date "MM/dd/yyyy" with a time "HH:mm:ss"
+# or "HH:mm".
+_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+_TIME = r"^[0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
 
 
-def _parse_first(s: Column, formats) -> Column:
-    """First format that parses strictly, as TIMESTAMP_NTZ, else NULL.
+def _num(s: Column, pos: int, length: int) -> Column:
+    return F.substring(s, pos, length).cast("int")
 
-    ``try_to_timestamp`` validates (impossible dates such as Feb 30 or hour
-    25 give NULL); ``to_timestamp_ntz`` then reads the wall-clock value
-    without any time-zone shift.
+
+def _make(year, month, day, hour, minute, sec) -> Column:
+    """Timestamp from fields; NULL unless it is a real calendar time.
+
+    ``try_make_timestamp_ntz`` rejects impossible dates (Feb 30, month 0,
+    hour 25); a seconds field of 60 would roll over, so it is refused too.
     """
-    out = None
-    for fmt in formats:
-        parsed = F.when(F.try_to_timestamp(s, F.lit(fmt)).isNotNull(),
-                        F.to_timestamp_ntz(s, F.lit(fmt)))
-        out = parsed if out is None else F.coalesce(out, parsed)
-    return out
+    ok = (sec < 60) & (year >= 1)
+    return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute,
+                                               sec.cast("decimal(16,6)")))
+
+
+def parse_datetime_field(s: Column) -> Column:
+    return F.when(s.rlike(_DATETIME), _make(
+        _num(s, 1, 4), _num(s, 6, 2), _num(s, 9, 2), _num(s, 12, 2), _num(s, 15, 2),
+        _num(s, 18, 2)))
+
+
+def parse_date_time_fields(date: Column, time: Column) -> Column:
+    sec = F.when(F.length(time) == 8, _num(time, 7, 2)).otherwise(F.lit(0))
+    return F.when(date.rlike(_DATE) & time.rlike(_TIME), _make(
+        _num(date, 7, 4), _num(date, 1, 2), _num(date, 4, 2), _num(time, 1, 2),
+        _num(time, 4, 2), sec))
 
 
 def parse_event_time(date_time=None, date=None, time=None) -> Column:
@@ -37,12 +52,10 @@ def parse_event_time(date_time=None, date=None, time=None) -> Column:
     dt = null_if_missing(date_time) if date_time is not None else None
     split = None
     if date is not None and time is not None:
-        combo = F.concat(null_if_missing(date), F.lit(" "),
-                         null_if_missing(time))
-        split = _parse_first(combo, DATE_TIME_FORMATS)
+        split = parse_date_time_fields(null_if_missing(date), null_if_missing(time))
     if dt is None:
         return split if split is not None else F.lit(None).cast("timestamp_ntz")
-    combined = _parse_first(dt, DATETIME_FORMATS)
+    combined = parse_datetime_field(dt)
     if split is None:
         return combined
     return F.when(dt.isNotNull(), combined).otherwise(split)

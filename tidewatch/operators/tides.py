@@ -9,13 +9,14 @@ halos, so no window spans a whole site.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions import bins
-from tidewatch.operators.series import ordered_scan, with_halo
-from tidewatch.session import ship_package
+from tidewatch.operators.series import block_of, ordered_scan, with_halo
+from tidewatch.session import ship_package, work_dir
 
 
 def detection_by_tidal_state(enriched: DataFrame) -> DataFrame:
@@ -197,19 +198,20 @@ def smooth_depth(fact: DataFrame, window: int = SMOOTH_WINDOW,
 
 
 def _greedy_keep(pdf: pd.DataFrame, distance: int) -> pd.DataFrame:
-    """Keep peaks highest first; each kept one removes others < distance away."""
-    pdf = pdf.sort_values(["height", "seq"], ascending=[False, True])
-    kept: list[int] = []
-    taken = set()
-    positions = pdf["seq"].tolist()
-    for s in positions:
-        if s in taken:
-            continue
-        kept.append(s)
-        for other in positions:
-            if abs(other - s) < distance:
-                taken.add(other)
-    return pdf[pdf["seq"].isin(kept)]
+    """Per cluster: keep peaks highest first; each removes others < distance away."""
+    out = []
+    for _, g in pdf.groupby("cluster", sort=False):
+        g = g.sort_values(["height", "seq"], ascending=[False, True])
+        seqs = g["seq"].to_numpy()
+        alive = np.ones(len(seqs), dtype=bool)
+        keep = np.zeros(len(seqs), dtype=bool)
+        for i in range(len(seqs)):
+            if not alive[i]:
+                continue
+            keep[i] = True
+            alive &= np.abs(seqs - seqs[i]) >= distance
+        out.append(g[keep])
+    return pd.concat(out) if out else pdf.iloc[0:0]
 
 
 def _peaks(series: DataFrame, value: str, rows_per_block: int) -> DataFrame:
@@ -245,35 +247,57 @@ def _peaks(series: DataFrame, value: str, rows_per_block: int) -> DataFrame:
     return scanned.filter(is_peak).select("site_code", "seq", "ts", F.col("_v").alias("height"))
 
 
-def tide_extrema(fact: DataFrame, distance: int = PEAK_DISTANCE,
-                 rows_per_block: int = 1_000_000) -> DataFrame:
-    """High and low tides as separated peaks of the rounded smoothed depth.
+def _suppress(peaks: DataFrame, distance: int, rows_per_block: int) -> DataFrame:
+    """Greedy suppression of peaks closer than ``distance`` rows, per (site, kind).
 
-    Candidates fewer than ``distance`` rows apart form clusters (a new
-    cluster starts at a gap of ``distance`` or more); clusters are
-    independent, so the greedy suppression runs per cluster in
-    ``applyInPandas``.
+    Peaks are numbered along each series with an ordered scan; neighbours
+    come from an equi-join on position +/- 1. A peak with no neighbour
+    within ``distance`` is kept without further work. The others form
+    clusters (a new cluster starts at a gap of ``distance`` or more);
+    clusters are independent, and each (site, kind, block of the cluster
+    start) is resolved in one grouped pandas call.
     """
+    keys = ["site_code", "kind"]
+    pk = peaks.withColumn("_blk", block_of("seq", rows_per_block))
+    pk = ordered_scan(pk, keys, "_blk", ["seq"], position="_p").withColumn(
+        "_blk", block_of("seq", rows_per_block))
+    prev = pk.select(*keys, (F.col("_p") + 1).alias("_p"), F.col("seq").alias("_prev"))
+    nxt = pk.select(*keys, (F.col("_p") - 1).alias("_p"), F.col("seq").alias("_next"))
+    pk = pk.join(prev, keys + ["_p"], "left").join(nxt, keys + ["_p"], "left")
+    starts = F.col("_prev").isNull() | (F.col("seq") - F.col("_prev") >= distance)
+    alone = starts & (F.col("_next").isNull() | (F.col("_next") - F.col("seq") >= distance))
+    pk = pk.withColumn("_start", starts).withColumn("_alone", alone)
+    isolated = pk.filter("_alone").select(*keys, "seq", "ts", "height")
+    grouped = pk.filter(~F.col("_alone"))
+    grouped = ordered_scan(grouped, keys, "_blk", ["seq"],
+                           carries={"st": F.when(F.col("_start"), F.col("seq"))})
+    grouped = grouped.select(*keys, "seq", "ts", "height",
+                             F.col("prev_st")["v"].alias("cluster"))
+    grouped = grouped.withColumn("_cb", block_of("cluster", rows_per_block))
+    schema = ("site_code string, kind string, seq long, ts timestamp_ntz, height double, "
+              "cluster long, _cb long")
+    kept = grouped.groupBy(*keys, "_cb").applyInPandas(
+        lambda pdf: _greedy_keep(pdf, distance), schema)
+    return isolated.unionByName(kept.select(*keys, "seq", "ts", "height"))
+
+
+def tide_extrema(fact: DataFrame, distance: int = PEAK_DISTANCE,
+                 rows_per_block: int = 1_000_000) -> DataFrame:
+    """High and low tides as separated peaks of the rounded smoothed depth."""
     ship_package(fact.sparkSession)
     sm = smooth_depth(fact, rows_per_block=rows_per_block)
     s = F.coalesce(F.round("depth_smoothed", 6), F.lit(0.0))
     base = sm.select("site_code", "seq", "ts", s.alias("s"))
-    out = None
+    peaks = None
     for kind, expr in (("high", F.col("s")), ("low", -F.col("s"))):
-        series = base.withColumn("_x", expr)
-        peaks = _peaks(series, "_x", rows_per_block).withColumn("kind", F.lit(kind))
-        w = Window.partitionBy("site_code", "kind").orderBy("seq")
-        gap = F.col("seq") - F.lag("seq").over(w)
-        peaks = peaks.withColumn("_new", F.when(gap.isNull() | (gap >= distance), 1)
-                                 .otherwise(0))
-        peaks = peaks.withColumn("cluster", F.sum("_new").over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        schema = "site_code string, seq long, ts timestamp_ntz, height double, kind string, " \
-                 "cluster long"
-        kept = (peaks.select("site_code", "seq", "ts", "height", "kind", "cluster")
-                .groupBy("site_code", "kind", "cluster")
-                .applyInPandas(lambda pdf: _greedy_keep(pdf, distance), schema))
-        res = kept.select("site_code", "kind", "seq", "ts",
-                          (F.col("height") * (1 if kind == "high" else -1)).alias("depth_smoothed"))
-        out = res if out is None else out.unionByName(res)
-    return out
+        found = _peaks(base.withColumn("_x", expr), "_x", rows_per_block) \
+            .withColumn("kind", F.lit(kind))
+        peaks = found if peaks is None else peaks.unionByName(found)
+    # Peaks are few; writing them to the checkpoint folder cuts the long
+    # lineage (fact build, smoothing, run scans) before the suppression scans.
+    work_dir(fact.sparkSession)
+    peaks = peaks.checkpoint()
+    kept = _suppress(peaks, distance, rows_per_block)
+    sign = F.when(F.col("kind") == "high", F.lit(1.0)).otherwise(F.lit(-1.0))
+    return kept.select("site_code", "kind", "seq", "ts",
+                       (F.col("height") * sign).alias("depth_smoothed"))

@@ -13,12 +13,28 @@ from tidewatch.streaming import ingest
 
 
 def _rows(df):
-    return sorted((tuple(r) for r in df.collect()), key=str)
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: str(t[:3]))
+
+
+def _same(a, b):
+    """Row lists equal, floats to 1e-9 relative (sums depend on order)."""
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(a, b):
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                if abs(x - y) > 1e-9 * max(1.0, abs(y)):
+                    return False
+            elif x != y:
+                return False
+    return True
 
 
 def _stage(df, stage_dir, name, parts):
     """Split ``df`` in upload order into ``parts`` single files; return paths."""
-    ordered = df.withColumn("_q", F.ntile(parts).over(Window.orderBy("ingested_at", "site_code")))
+    order = ["ingested_at"] + [c for c in df.columns if c != "ingested_at"]
+    ordered = df.withColumn("_q", F.ntile(parts).over(
+        Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])))
     files = []
     for i in range(1, parts + 1):
         tmp = os.path.join(stage_dir, f"{name}-{i:03d}.dir")
@@ -115,4 +131,4 @@ def test_fact_refresh_with_restart(spark, tables, tmp_path):
     got = ingest.current_fact(spark, f"{out}/fact")
     want = build_fact(camera.observations(photos, aliases, dedupe=False),
                       sensors.readings(logger))
-    assert _rows(got) == _rows(want)
+    assert _same(_rows(got), _rows(want))

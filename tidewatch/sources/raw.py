@@ -39,8 +39,23 @@ def read_sheet(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster runs.
+
+    A single unsplittable file would otherwise put every row's parsing in
+    one task. Large inputs already arrive in many splits and pass through
+    unchanged, so the extra shuffle only ever moves small inputs.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base_dir, name))
+    """Read ``<base_dir>/<name>.parquet``; sheets are spread for parallel parsing."""
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread(df) if name in (CAMERA_PHOTOS, GATE_READINGS) else df
 
 
 def require_columns(df: DataFrame, *groups, what: str = "input") -> None:

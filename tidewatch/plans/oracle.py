@@ -2,7 +2,111 @@
 
 Each statement reads the raw tables as views named after them
 (camera_photos, gate_sensor_readings, species_aliases, monitoring_sites).
-The test suite runs them against the Spark results.
+The test suite runs them and compares with the Spark results.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+_TOKENS = ("'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', "
+           "'1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', "
+           "'nan', 'null'")
+_WS = (r"\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}"
+       r"\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}")
+
+
+def _num(col: str) -> str:
+    pattern = (rf"^[{_WS}]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
+               rf"[{_WS}]*$")
+    return f"TRY_CAST(NULLIF(regexp_extract({col}, '{pattern}', 1), '') AS DOUBLE)"
+
+
+def _present(col: str) -> str:
+    return f"CASE WHEN {col} IN ({_TOKENS}) THEN NULL ELSE {col} END"
+
+
+def _ts(dt: str, date: str, time: str) -> str:
+    d, t, x = _present(date), _present(time), _present(dt)
+    return f"""CASE WHEN {x} IS NOT NULL THEN
+        CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+             THEN try_strptime(replace({x}, 'T', ' '), '%Y-%m-%d %H:%M:%S') END
+      ELSE
+        CASE WHEN regexp_full_match({d}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+                  AND regexp_full_match({t}, '[0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}})?')
+             THEN try_strptime({d} || ' ' || {t}, ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M']) END
+      END"""
+
+
+def _blank(col: str) -> str:
+    return f"({_present(col)} IS NULL OR regexp_full_match({col}, '[{_WS}]*'))"
+
+
+# Typed logger readings: valid times only, decimal measures, zero levels NULL.
+SENSOR_READINGS_SQL = f"""
+SELECT * FROM (
+  SELECT site_code,
+         {_ts('date_time', 'date', 'time')} AS ts,
+         {_num('air_temp_c')} AS air_temp_c,
+         {_num('gate_mtr_deg')} AS mtr_deg,
+         {_num('gate_hinge_deg')} AS hinge_deg,
+         NULLIF({_num('level_outside_m')}, 0) AS depth,
+         NULLIF({_num('level_inside_m')}, 0) AS depth_inside,
+         {_num('wind_kmh')} AS wind_kmh,
+         ingested_at
+  FROM gate_sensor_readings
+) WHERE ts IS NOT NULL
+"""
+
+# Per-site row counts of the fact table and the two frameworks' headline
+# percentages: observation rows (one per kept slot or empty photo) plus one
+# sensor-only row per reading time without photos.
+METHOD_OVERVIEW_SQL = f"""
+WITH photos AS (
+  SELECT * FROM camera_photos QUALIFY row_number() OVER (PARTITION BY obs_id) = 1
+), p AS (
+  SELECT site_code, {_ts('date_time', 'date', 'time')} AS ts,
+         species_1, species_2, species_3,
+         coalesce({_num('species_1_count')}, 0) AS c1,
+         coalesce({_num('species_count_2')}, 0) AS c2,
+         coalesce({_num('species_3_count')}, 0) AS c3,
+         {_present('notes_1')} AS n1, {_present('notes_2')} AS n2
+  FROM photos
+), v AS (SELECT * FROM p WHERE ts IS NOT NULL),
+obs AS (
+  SELECT site_code, ts, FALSE AS det FROM v WHERE {_blank('species_1')}
+  UNION ALL
+  SELECT site_code, ts, (n1 IS NULL OR n1 <> 'No animals detected') FROM v
+   WHERE NOT {_blank('species_1')}
+  UNION ALL
+  SELECT site_code, ts, (n2 IS NULL OR n2 <> 'No animals detected') FROM v
+   WHERE NOT {_blank('species_1')} AND (NOT {_blank('species_2')} OR c2 > 0)
+  UNION ALL
+  SELECT site_code, ts, TRUE FROM v
+   WHERE NOT {_blank('species_1')} AND (NOT {_blank('species_3')} OR c3 > 0)
+), rd AS (
+  SELECT DISTINCT site_code, ts FROM ({SENSOR_READINGS_SQL})
+), sensor_only AS (
+  SELECT site_code, count(*) AS n FROM (
+    SELECT site_code, ts FROM rd ANTI JOIN (SELECT DISTINCT site_code, ts FROM obs) o
+    USING (site_code, ts)) GROUP BY site_code
+), cams AS (
+  SELECT site_code, count(*) AS camera_rows, count(*) FILTER (WHERE det) AS detection_rows
+  FROM obs GROUP BY site_code
+), sites AS (
+  SELECT site_code FROM cams UNION SELECT site_code FROM sensor_only
+), tot AS (
+  SELECT s.site_code,
+         CAST(coalesce(c.camera_rows, 0) + coalesce(o.n, 0) AS BIGINT) AS total_rows,
+         CAST(coalesce(c.camera_rows, 0) AS BIGINT) AS camera_rows,
+         CAST(coalesce(c.detection_rows, 0) AS BIGINT) AS detection_rows
+  FROM sites s LEFT JOIN cams c USING (site_code) LEFT JOIN sensor_only o USING (site_code)
+)
+SELECT site_code, total_rows, camera_rows, detection_rows,
+       100.0 * (camera_rows::DOUBLE / total_rows) AS activity_pct,
+       100.0 * (detection_rows::DOUBLE / total_rows) AS detection_pct_of_total,
+       CASE WHEN camera_rows > 0 THEN 100.0 * (detection_rows::DOUBLE / camera_rows) END
+         AS detection_pct_of_camera
+FROM tot
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "ingest_sensor_readings": SENSOR_READINGS_SQL,
+    "method_overview": METHOD_OVERVIEW_SQL,
+}

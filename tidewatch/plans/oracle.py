@@ -54,11 +54,10 @@ SELECT * FROM (
 ) WHERE ts IS NOT NULL
 """
 
-# Per-site row counts of the fact table and the two frameworks' headline
-# percentages: observation rows (one per kept slot or empty photo) plus one
-# sensor-only row per reading time without photos.
-METHOD_OVERVIEW_SQL = f"""
-WITH photos AS (
+# Rows of the fact table with their flags: one per kept slot or empty photo
+# (camera rows), plus one sensor-only row per reading time without photos.
+_FACT_ROWS = f"""
+photos AS (
   SELECT * FROM camera_photos QUALIFY row_number() OVER (PARTITION BY obs_id) = 1
 ), p AS (
   SELECT site_code, {_ts('date_time', 'date', 'time')} AS ts,
@@ -82,21 +81,20 @@ obs AS (
    WHERE NOT {_blank('species_1')} AND (NOT {_blank('species_3')} OR c3 > 0)
 ), rd AS (
   SELECT DISTINCT site_code, ts FROM ({SENSOR_READINGS_SQL})
-), sensor_only AS (
-  SELECT site_code, count(*) AS n FROM (
-    SELECT site_code, ts FROM rd ANTI JOIN (SELECT DISTINCT site_code, ts FROM obs) o
-    USING (site_code, ts)) GROUP BY site_code
-), cams AS (
-  SELECT site_code, count(*) AS camera_rows, count(*) FILTER (WHERE det) AS detection_rows
-  FROM obs GROUP BY site_code
-), sites AS (
-  SELECT site_code FROM cams UNION SELECT site_code FROM sensor_only
-), tot AS (
-  SELECT s.site_code,
-         CAST(coalesce(c.camera_rows, 0) + coalesce(o.n, 0) AS BIGINT) AS total_rows,
-         CAST(coalesce(c.camera_rows, 0) AS BIGINT) AS camera_rows,
-         CAST(coalesce(c.detection_rows, 0) AS BIGINT) AS detection_rows
-  FROM sites s LEFT JOIN cams c USING (site_code) LEFT JOIN sensor_only o USING (site_code)
+), fact_rows AS (
+  SELECT site_code, ts, TRUE AS cam, det FROM obs
+  UNION ALL
+  SELECT site_code, ts, FALSE, FALSE FROM rd
+   ANTI JOIN (SELECT DISTINCT site_code, ts FROM obs) o USING (site_code, ts)
+)"""
+
+# Per-site row counts and the two frameworks' headline percentages.
+METHOD_OVERVIEW_SQL = f"""
+WITH {_FACT_ROWS},
+tot AS (
+  SELECT site_code, count(*) AS total_rows, count(*) FILTER (WHERE cam) AS camera_rows,
+         count(*) FILTER (WHERE det) AS detection_rows
+  FROM fact_rows GROUP BY site_code
 )
 SELECT site_code, total_rows, camera_rows, detection_rows,
        100.0 * (camera_rows::DOUBLE / total_rows) AS activity_pct,
@@ -106,7 +104,87 @@ SELECT site_code, total_rows, camera_rows, detection_rows,
 FROM tot
 """
 
+# Camera activity by hour of day and by month.
+ACTIVITY_BY_TIME_SQL = f"""
+WITH {_FACT_ROWS},
+by_period AS (
+  SELECT site_code, 'hour' AS period, CAST(hour(ts) AS INTEGER) AS value, cam FROM fact_rows
+  UNION ALL
+  SELECT site_code, 'month', CAST(month(ts) AS INTEGER), cam FROM fact_rows
+)
+SELECT site_code, period, value, count(*) AS rows,
+       count(*) FILTER (WHERE cam) AS camera_rows,
+       (count(*) FILTER (WHERE cam))::DOUBLE / count(*) AS activity_rate
+FROM by_period GROUP BY site_code, period, value
+"""
+
+# Sonde readings of each valid-time photo, one row per parameter with a value.
+WATER_QUALITY_SERIES_SQL = f"""
+WITH photos AS (
+  SELECT * FROM camera_photos QUALIFY row_number() OVER (PARTITION BY obs_id) = 1
+), p AS (
+  SELECT site_code, obs_id, {_ts('date_time', 'date', 'time')} AS ts,
+         {_num('water_temp_c')} AS water_temp_c, {_num('ph')} AS ph,
+         {_num('salinity_psu')} AS salinity_psu
+  FROM photos
+)
+SELECT site_code, obs_id, ts, 'water_temp_c' AS parameter, water_temp_c AS value FROM p
+ WHERE ts IS NOT NULL AND water_temp_c IS NOT NULL
+UNION ALL
+SELECT site_code, obs_id, ts, 'ph', ph FROM p WHERE ts IS NOT NULL AND ph IS NOT NULL
+UNION ALL
+SELECT site_code, obs_id, ts, 'salinity_psu', salinity_psu FROM p
+ WHERE ts IS NOT NULL AND salinity_psu IS NOT NULL
+"""
+
+
+def _non_numeric(col: str) -> str:
+    return (f"count(*) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN ({_TOKENS}) "
+            f"AND {_num(col)} IS NULL)::DOUBLE AS non_numeric_{col}")
+
+
+_LOGGER_FIELDS = ("air_temp_c", "gate_mtr_deg", "gate_hinge_deg", "level_outside_m",
+                  "level_inside_m", "wind_kmh")
+
+# Logger ingest counters per site, one row per metric.
+SENSOR_INGEST_AUDIT_SQL = f"""
+WITH r AS (SELECT *, {_ts('date_time', 'date', 'time')} AS ts FROM gate_sensor_readings),
+wide AS (
+  SELECT site_code, count(*)::DOUBLE AS "rows",
+         count(*) FILTER (WHERE ts IS NULL)::DOUBLE AS invalid_time,
+         count(DISTINCT ts)::DOUBLE AS distinct_times,
+         count(*) FILTER (WHERE {_num('level_outside_m')} = 0)::DOUBLE AS zero_depth,
+         count(*) FILTER (WHERE {_num('level_inside_m')} = 0)::DOUBLE AS zero_depth_inside,
+         {", ".join(_non_numeric(c) for c in _LOGGER_FIELDS)}
+  FROM r GROUP BY site_code
+)
+SELECT site_code, metric, value FROM (
+  UNPIVOT wide ON "rows", invalid_time, distinct_times, zero_depth, zero_depth_inside,
+  {", ".join(f"non_numeric_{c}" for c in _LOGGER_FIELDS)}
+  INTO NAME metric VALUE value)
+"""
+
+# The photo sheet with species_1 set to 'Unknown' where it is blank (NULL or
+# a missing token; spaces alone are not blank) and species_1_count reads as a
+# number above 0.
+REPAIR_BLANK_SPECIES_SQL = f"""
+WITH r AS (
+  SELECT *, ((species_1 IS NULL OR species_1 IN ({_TOKENS}))
+             AND coalesce({_num('species_1_count')} > 0, FALSE)) AS repaired
+  FROM camera_photos
+)
+SELECT obs_id, site_code, camera, date_time, water_temp_c,
+       CASE WHEN repaired THEN 'Unknown' ELSE species_1 END AS species_1,
+       notes_1, species_2, species_1_count, species_count_2, notes_2, species_3,
+       species_3_count, date, time, ph, salinity_psu, ingested_at, repaired
+FROM r
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "ingest_sensor_readings": SENSOR_READINGS_SQL,
     "method_overview": METHOD_OVERVIEW_SQL,
+    "activity_by_time": ACTIVITY_BY_TIME_SQL,
+    "water_quality_series": WATER_QUALITY_SERIES_SQL,
+    "sensor_ingest_audit": SENSOR_INGEST_AUDIT_SQL,
+    "repair_blank_species": REPAIR_BLANK_SPECIES_SQL,
 }

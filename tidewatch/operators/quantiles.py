@@ -7,7 +7,7 @@ here narrows each target to a thin band of values first:
 1. One aggregate per key gives the exact count and ``percentile_approx``
    values a few rank-errors below and above each target probability.
 2. A second pass counts, per key, the values below each band exactly and
-   keeps only the values inside the band (a fraction ~1e-4 of the key).
+   keeps only the values inside the band (about 8 / accuracy of them).
 3. Ranks inside the band come from a window over (key, target) - a small
    partition - which yields the two order statistics around position
    (n - 1) * p, interpolated linearly like the usual default.
@@ -22,10 +22,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 10_000
+# Sketch accuracy used to locate the exact band: about 8 / accuracy of a
+# key's values (0.008%) are ranked in one window partition.
+BAND_ACCURACY = 100_000
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], col: str, probs: dict[str, float],
-                    accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+                    accuracy: int = BAND_ACCURACY) -> DataFrame:
     """Per key: ``n`` (non-NULL count) and one column per ``probs`` entry.
 
     Linear interpolation between the order statistics at zero-based position

@@ -72,6 +72,8 @@ def test_camera_stream_with_restart(spark, tables, tmp_path):
                                    max_files_per_trigger=1).awaitTermination()
     _arrive(files[:2], landing)
     run()
+    assert ingest.compact_observations(spark, out) >= 0
+    ingest.compact_daily(spark, out)
     _arrive(files[2:], landing)
     run()
     got = ingest.current_observations(spark, f"{out}/observations")
@@ -93,8 +95,11 @@ def test_sensor_stream_with_restart(spark, tables, tmp_path):
                                    max_files_per_trigger=1).awaitTermination()
     _arrive(files[:2], landing)
     run()
+    first = ingest.compact_readings(spark, out)
+    assert ingest.compact_readings(spark, out) == first
     _arrive(files[2:], landing)
     run()
+    ingest.compact_readings(spark, out)
     got = ingest.current_readings(spark, f"{out}/readings").toPandas() \
         .sort_values(["site_code", "ts"]).reset_index(drop=True)
     want = sensors.readings(logger).groupBy("site_code", "ts").agg(
@@ -126,6 +131,7 @@ def test_fact_refresh_with_restart(spark, tables, tmp_path):
     run()
     mid = ingest.current_fact(spark, f"{out}/fact")
     assert mid.count() > 0
+    ingest.compact_fact(spark, out)
     _arrive([p[1], r[1]], landing)
     run()
     got = ingest.current_fact(spark, f"{out}/fact")

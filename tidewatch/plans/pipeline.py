@@ -124,7 +124,7 @@ def run_full_analysis(spark: SparkSession, photos: DataFrame, logger: DataFrame,
     sinks.write_fact_table(build_fact(obs, sensors.readings(logger)), fact_path)
     fact = sinks.read_fact_table(spark, fact_path)
     enriched_path = f"{out_dir}/enriched"
-    enrich(fact).write.mode("errorifexists").partitionBy("site_code").parquet(enriched_path)
+    enrich(fact).write.mode("errorifexists").parquet(enriched_path)
     enriched = spark.read.parquet(enriched_path)
     written = [("fact", fact_path), ("enriched", enriched_path)]
     for name, make in RESULT_TABLES.items():

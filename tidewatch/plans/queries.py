@@ -51,8 +51,7 @@ def fact(spark: SparkSession, base_dir: str) -> DataFrame:
                                   dedupe=False)
         return build_fact(obs, sensors.readings(logger(spark, base_dir)))
     t = materialized(spark, "fact", _inputs(base_dir, raw.CAMERA_PHOTOS, raw.GATE_READINGS,
-                                            raw.SPECIES_ALIASES), build,
-                     partition_by=("site_code",))
+                                            raw.SPECIES_ALIASES), build)
     return t.select(*FACT_COLUMNS)
 
 
@@ -60,7 +59,7 @@ def enriched(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fact rows plus tide and gate descriptors, materialized once."""
     t = materialized(spark, "enriched", _inputs(base_dir, raw.CAMERA_PHOTOS,
                                                 raw.GATE_READINGS, raw.SPECIES_ALIASES),
-                     lambda: enrich(fact(spark, base_dir)), partition_by=("site_code",))
+                     lambda: enrich(fact(spark, base_dir)))
     return t.select(*FACT_COLUMNS, *ENRICH_COLUMNS)
 
 

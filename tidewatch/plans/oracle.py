@@ -180,8 +180,191 @@ SELECT obs_id, site_code, camera, date_time, water_temp_c,
 FROM r
 """
 
+
+def _title(col: str) -> str:
+    """Upper-case letters after a non-letter, lower-case the others."""
+    return (f"array_to_string(list_transform(regexp_extract_all({col}, "
+            f"'([\\p{{Lu}}\\p{{Ll}}\\p{{Lt}}]+|[^\\p{{Lu}}\\p{{Ll}}\\p{{Lt}}]+)'), "
+            f"lambda x: upper(x[1]) || lower(x[2:])), '')")
+
+
+def _strip(col: str) -> str:
+    return f"regexp_replace({col}, '^[{_WS}]+|[{_WS}]+$', '', 'g')"
+
+
+_MEASURES = ("air_temp_c", "mtr_deg", "hinge_deg", "depth", "depth_inside", "wind_kmh")
+
+
+def _fill(m: str) -> str:
+    return f"""CASE WHEN {m} IS NOT NULL THEN {m}
+      WHEN (pg_{m} IS NOT NULL AND g - pg_{m} <= 15) OR (ng_{m} IS NOT NULL AND ng_{m} - g <= 15) THEN
+        CASE WHEN pg_{m} IS NOT NULL AND ng_{m} IS NOT NULL
+             THEN (nv_{m} - pv_{m}) / (nt_{m} - pt_{m}) * (t - pt_{m}) + pv_{m}
+             WHEN pg_{m} IS NOT NULL THEN pv_{m} ELSE nv_{m} END
+    END AS {m}"""
+
+
+def _anchors(m: str) -> str:
+    before = "OVER (PARTITION BY site_code ORDER BY g ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    after = "OVER (PARTITION BY site_code ORDER BY g ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)"
+    out = []
+    for side, fn, win in (("p", "last_value", before), ("n", "first_value", after)):
+        for tag, expr in (("g", "g"), ("t", "t"), ("v", m)):
+            out.append(f"{fn}(CASE WHEN {m} IS NOT NULL THEN {expr} END IGNORE NULLS) {win} "
+                       f"AS {side}{tag}_{m}")
+    return ",\n         ".join(out)
+
+
+# The fact table: observations on the per-site timeline of photo and reading
+# times, readings averaged per time and interpolated within 15 timeline rows.
+FACT_TABLE_SQL = f"""
+WITH photos AS (
+  SELECT * FROM camera_photos QUALIFY row_number() OVER (PARTITION BY obs_id) = 1
+), v AS (
+  SELECT * FROM (SELECT *, {_ts('date_time', 'date', 'time')} AS ts FROM photos)
+  WHERE ts IS NOT NULL
+), slots AS (
+  SELECT obs_id, site_code, ts, 0 AS slot, NULL::VARCHAR AS raw, 0.0 AS count,
+         'No animals detected' AS notes
+  FROM v WHERE {_blank('species_1')}
+  UNION ALL
+  SELECT obs_id, site_code, ts, 1, {_present('species_1')},
+         coalesce({_num('species_1_count')}, 0), {_present('notes_1')}
+  FROM v WHERE NOT {_blank('species_1')}
+  UNION ALL
+  SELECT obs_id, site_code, ts, 2, {_present('species_2')},
+         coalesce({_num('species_count_2')}, 0), {_present('notes_2')}
+  FROM v WHERE NOT {_blank('species_1')}
+   AND (NOT {_blank('species_2')} OR coalesce({_num('species_count_2')}, 0) > 0)
+  UNION ALL
+  SELECT obs_id, site_code, ts, 3, {_present('species_3')},
+         coalesce({_num('species_3_count')}, 0), ''
+  FROM v WHERE NOT {_blank('species_1')}
+   AND (NOT {_blank('species_3')} OR coalesce({_num('species_3_count')}, 0) > 0)
+), obs AS (
+  SELECT s.obs_id, s.site_code, s.ts, s.slot,
+         CASE WHEN s.slot = 0 THEN NULL
+              WHEN {_blank('s.raw')} THEN 'Unknown'
+              ELSE coalesce(a.canonical, {_title(_strip('s.raw'))}) END AS species,
+         s.count, s.notes
+  FROM slots s LEFT JOIN species_aliases a ON a.alias = lower({_strip('s.raw')})
+), rd AS (
+  SELECT site_code, ts, {", ".join(f"avg({m}) AS {m}" for m in _MEASURES)}
+  FROM ({SENSOR_READINGS_SQL}) GROUP BY site_code, ts
+), times AS (
+  SELECT DISTINCT site_code, ts FROM obs UNION SELECT site_code, ts FROM rd
+), tl AS (
+  SELECT t.site_code, t.ts, {", ".join(f"r.{m}" for m in _MEASURES)},
+         row_number() OVER (PARTITION BY t.site_code ORDER BY t.ts) AS g,
+         epoch_us(t.ts) / 1e6 AS t
+  FROM times t LEFT JOIN rd r USING (site_code, ts)
+), anchored AS (
+  SELECT *,
+         {",\n         ".join(_anchors(m) for m in _MEASURES)}
+  FROM tl
+), filled AS (
+  SELECT site_code, ts, {",\n         ".join(_fill(m) for m in _MEASURES)}
+  FROM anchored
+), joined AS (
+  SELECT f.site_code, f.ts, o.obs_id, o.slot, o.species, o.count, o.notes,
+         {", ".join(f"f.{m}" for m in _MEASURES)}
+  FROM filled f LEFT JOIN obs o USING (site_code, ts)
+)
+SELECT site_code,
+       row_number() OVER (PARTITION BY site_code ORDER BY ts, obs_id, slot) AS seq,
+       ts, obs_id, slot, species, count, notes,
+       {", ".join(_MEASURES)},
+       obs_id IS NOT NULL AS has_camera_data,
+       obs_id IS NOT NULL AND species IS NOT NULL AS animal_detected,
+       obs_id IS NOT NULL AND species IS NOT NULL
+         AND (notes IS NULL OR notes <> 'No animals detected') AS is_animal_detection
+FROM joined
+"""
+
+
+def _bin_case(col: str, edges, labels, closed: str) -> str:
+    parts = []
+    for i, lab in enumerate(labels):
+        a, b = edges[i], edges[i + 1]
+        cond = (f"{col} >= {a} AND {col} < {b}" if closed == "left"
+                else f"{col} > {a} AND {col} <= {b}")
+        parts.append(f"WHEN {cond} THEN '{lab}'")
+    return "CASE " + " ".join(parts) + " END"
+
+
+_MTR = ((-1, 5, 39, 63, 88), ("Closed (0-5°)", "Partially Open (5-39°)", "Open (39-63°)",
+                              "Wide Open (>63°)"))
+_HINGE = ((-2, 4, 20, 35, 42), ("Closed (-2-4°)", "Partially Open (4-20°)", "Open (20-35°)",
+                                "Wide Open (>35°)"))
+_IMPACT = ((-1, 5, 30, 60, 90), ("Closed (0-5°)", "Partially Open (5-30°)", "Open (30-60°)",
+                                 "Wide Open (>60°)"))
+
+_CAM = "count(*) FILTER (WHERE has_camera_data)"
+_DET = "count(*) FILTER (WHERE is_animal_detection)"
+
+# Camera activity per left-closed MTR and hinge class.
+ACTIVITY_BY_GATE_SQL = f"""
+WITH fact AS ({FACT_TABLE_SQL}), b AS (
+  SELECT site_code, 'mtr' AS gate, {_bin_case('mtr_deg', *_MTR, 'left')} AS category,
+         has_camera_data FROM fact
+  UNION ALL
+  SELECT site_code, 'hinge', {_bin_case('hinge_deg', *_HINGE, 'left')}, has_camera_data
+  FROM fact
+)
+SELECT site_code, gate, category, count(*) AS rows, {_CAM} AS camera_rows,
+       {_CAM}::DOUBLE / count(*) AS activity_rate,
+       100.0 * ({_CAM}::DOUBLE / count(*)) AS activity_pct
+FROM b WHERE category IS NOT NULL GROUP BY site_code, gate, category
+"""
+
+# Camera activity per coarse right-closed MTR class, all four classes listed.
+GATE_IMPACT_SQL = f"""
+WITH fact AS ({FACT_TABLE_SQL}),
+labels AS (SELECT * FROM (VALUES
+  {", ".join(f"('{lab}', {_IMPACT[0][i]}, {_IMPACT[0][i + 1]})"
+             for i, lab in enumerate(_IMPACT[1]))}) l(category, lo, hi)),
+sites AS (SELECT DISTINCT site_code FROM fact)
+SELECT s.site_code, l.category, count(f.site_code) AS rows,
+       count(f.site_code) FILTER (WHERE f.has_camera_data) AS camera_rows,
+       CASE WHEN count(f.site_code) > 0
+            THEN (count(f.site_code) FILTER (WHERE f.has_camera_data))::DOUBLE
+                 / count(f.site_code) END AS activity_rate
+FROM sites s CROSS JOIN labels l
+LEFT JOIN fact f ON f.site_code = s.site_code AND f.mtr_deg > l.lo AND f.mtr_deg <= l.hi
+GROUP BY s.site_code, l.category
+"""
+
+# Per-site camera performance counters and percentages.
+CAMERA_PERFORMANCE_SQL = f"""
+WITH fact AS ({FACT_TABLE_SQL})
+SELECT site_code, {_CAM} AS camera_rows,
+       count(*) FILTER (WHERE NOT has_camera_data) AS sensor_only_rows,
+       count(*) FILTER (WHERE depth IS NULL) AS missing_depth_rows,
+       count(*) FILTER (WHERE depth IS NOT NULL) AS valid_depth_rows,
+       100.0 * ({_CAM}::DOUBLE / count(*)) AS activity_pct,
+       CASE WHEN {_CAM} > 0 THEN 100.0 * ({_DET}::DOUBLE / {_CAM}) ELSE 0.0 END
+         AS detection_pct
+FROM fact GROUP BY site_code
+"""
+
+# Activity beside detection efficiency per right-closed MTR class.
+COMPARE_GATE_RATES_SQL = f"""
+WITH fact AS ({FACT_TABLE_SQL}), b AS (
+  SELECT *, {_bin_case('mtr_deg', *_MTR, 'right')} AS category FROM fact
+)
+SELECT site_code, category, count(*) AS rows, {_CAM} AS camera_rows, {_DET} AS detections,
+       100.0 * ({_CAM}::DOUBLE / count(*)) AS activity_pct,
+       100.0 * ({_DET}::DOUBLE / {_CAM}) AS detection_pct
+FROM b WHERE category IS NOT NULL GROUP BY site_code, category HAVING {_CAM} > 0
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "ingest_sensor_readings": SENSOR_READINGS_SQL,
+    "build_fact_table": FACT_TABLE_SQL,
+    "activity_by_gate": ACTIVITY_BY_GATE_SQL,
+    "gate_impact": GATE_IMPACT_SQL,
+    "camera_performance": CAMERA_PERFORMANCE_SQL,
+    "compare_gate_rates": COMPARE_GATE_RATES_SQL,
     "method_overview": METHOD_OVERVIEW_SQL,
     "activity_by_time": ACTIVITY_BY_TIME_SQL,
     "water_quality_series": WATER_QUALITY_SERIES_SQL,

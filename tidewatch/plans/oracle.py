@@ -358,10 +358,128 @@ SELECT site_code, category, count(*) AS rows, {_CAM} AS camera_rows, {_DET} AS d
 FROM b WHERE category IS NOT NULL GROUP BY site_code, category HAVING {_CAM} > 0
 """
 
+
+_PLAIN = ("Closed", "Partially Open", "Open", "Wide Open")
+_PHASE_LABELS = tuple(f"{i / 12:.2f}-{(i + 1) / 12:.2f}" for i in range(12))
+
+
+def _phase_case(col: str) -> str:
+    parts = []
+    for i, lab in enumerate(_PHASE_LABELS):
+        lo, hi = f"({i} * (1.0 / 12))", ("1.0" if i == 11 else f"({i + 1} * (1.0 / 12))")
+        cond = f"{col} >= {lo} AND {col} <= {hi}" if i == 0 else f"{col} > {lo} AND {col} <= {hi}"
+        parts.append(f"WHEN {cond} THEN '{lab}'")
+    return "CASE " + " ".join(parts) + " END"
+
+
+# The fact table plus tidal change, tidal state, gate classes and combinations
+# and tidal phase.
+ENRICHED_SQL = f"""
+WITH fact AS ({FACT_TABLE_SQL}),
+stats AS (
+  SELECT site_code, median(depth) AS med, min(depth) AS lo, max(depth) AS hi
+  FROM fact GROUP BY site_code
+), c AS (
+  SELECT f.*, 2.0 * (depth - lag(depth) OVER (PARTITION BY f.site_code ORDER BY seq))
+           AS tidal_change_m_hr,
+         {_bin_case('mtr_deg', _MTR[0], _PLAIN, 'right')} AS mtr_class,
+         {_bin_case('hinge_deg', _HINGE[0], _PLAIN, 'right')} AS hinge_class,
+         CASE WHEN depth IS NOT NULL AND s.hi <> s.lo
+              THEN asin(2.0 * ((depth - s.lo) / (s.hi - s.lo)) - 1.0) / pi() + 0.5 END
+           AS tidal_phase,
+         s.med
+  FROM fact f JOIN stats s USING (site_code)
+)
+SELECT * EXCLUDE (med),
+       CASE WHEN tidal_change_m_hr IS NULL THEN 'Unknown'
+            WHEN tidal_change_m_hr > 0.05 THEN 'Rising'
+            WHEN tidal_change_m_hr < -0.05 THEN 'Falling'
+            WHEN depth >= med THEN 'High Slack' ELSE 'Low Slack' END AS tidal_state,
+       CASE WHEN 'Wide Open' IN (mtr_class, hinge_class) THEN 'Wide Open'
+            WHEN 'Open' IN (mtr_class, hinge_class) THEN 'Open'
+            WHEN 'Partially Open' IN (mtr_class, hinge_class) THEN 'Partially Open'
+            WHEN mtr_class = 'Closed' AND hinge_class = 'Closed' THEN 'Closed'
+            ELSE 'Other' END AS simple_gate_state,
+       CASE WHEN mtr_class = 'Closed' AND hinge_class = 'Closed' THEN 'MTR Closed & Hinge Closed'
+            WHEN mtr_class = 'Partially Open' AND hinge_class = 'Closed'
+              THEN 'MTR Partially Open & Hinge Closed'
+            WHEN mtr_class = 'Partially Open' AND hinge_class IN ('Partially Open', 'Open')
+              THEN 'MTR Partially Open & Hinge Partially/Open'
+            WHEN mtr_class = 'Open' AND hinge_class = 'Wide Open' THEN 'MTR Open & Hinge Wide Open'
+            WHEN mtr_class = 'Wide Open' THEN 'MTR Wide Open'
+            ELSE 'Other' END AS specific_gate_combo,
+       {_phase_case('tidal_phase')} AS phase_bin
+FROM c
+"""
+
+ENRICH_FACT_TABLE_SQL = f"""
+SELECT site_code, seq, tidal_change_m_hr, tidal_state, mtr_class, hinge_class,
+       simple_gate_state, specific_gate_combo, tidal_phase, phase_bin
+FROM ({ENRICHED_SQL})
+"""
+
+# Detection rate over all rows in each known tidal state (4 decimals, half-even).
+DETECTION_BY_TIDAL_STATE_SQL = f"""
+SELECT site_code, tidal_state, count(*) AS total_observations, {_DET} AS detections,
+       round_even({_DET}::DOUBLE / count(*), 4) AS detection_rate
+FROM ({ENRICHED_SQL}) WHERE tidal_state <> 'Unknown' GROUP BY site_code, tidal_state
+"""
+
+# Detection rate in each twelfth of the tidal phase.
+DETECTION_BY_PHASE_SQL = f"""
+SELECT site_code, phase_bin, count(*) AS observations, {_DET} AS detections,
+       {_DET}::DOUBLE / count(*) AS detection_rate
+FROM ({ENRICHED_SQL}) WHERE phase_bin IS NOT NULL GROUP BY site_code, phase_bin
+"""
+
+# Camera activity in low, mid and high water (quartiles of each site's depths).
+ACTIVITY_BY_TIDE_LEVEL_SQL = f"""
+WITH fact AS ({FACT_TABLE_SQL}),
+q AS (SELECT site_code, quantile_cont(depth, 0.25) AS q25, quantile_cont(depth, 0.75) AS q75
+      FROM fact WHERE depth IS NOT NULL GROUP BY site_code HAVING q25 <> q75),
+l AS (
+  SELECT f.site_code, f.has_camera_data,
+         CASE WHEN depth <= q25 THEN 'Low Tide' WHEN depth <= q75 THEN 'Mid Tide'
+              ELSE 'High Tide' END AS tide_level
+  FROM fact f JOIN q USING (site_code) WHERE depth IS NOT NULL
+)
+SELECT site_code, tide_level, count(*) AS rows, {_CAM} AS camera_rows,
+       {_CAM}::DOUBLE / count(*) AS activity_rate,
+       100.0 * ({_CAM}::DOUBLE / count(*)) AS activity_pct
+FROM l GROUP BY site_code, tide_level
+"""
+
+# Detection percentage per left-closed gate class and each of the four states.
+GATE_TIDE_MATRIX_SQL = f"""
+WITH e AS (SELECT * FROM ({ENRICHED_SQL}) WHERE tidal_state <> 'Unknown'),
+b AS (
+  SELECT site_code, 'mtr' AS gate, {_bin_case('mtr_deg', *_MTR, 'left')} AS category,
+         tidal_state, is_animal_detection FROM e
+  UNION ALL
+  SELECT site_code, 'hinge', {_bin_case('hinge_deg', *_HINGE, 'left')}, tidal_state,
+         is_animal_detection FROM e
+), cats AS (SELECT DISTINCT site_code, gate, category FROM b WHERE category IS NOT NULL),
+states AS (SELECT * FROM (VALUES ('Rising'), ('Falling'), ('High Slack'), ('Low Slack')) s(tidal_state))
+SELECT c.site_code, c.gate, c.category, s.tidal_state, count(b.site_code) AS observations,
+       count(b.site_code) FILTER (WHERE b.is_animal_detection) AS detections,
+       CASE WHEN count(b.site_code) > 0
+            THEN 100.0 * (count(b.site_code) FILTER (WHERE b.is_animal_detection))
+                 / count(b.site_code) ELSE 0.0 END AS detection_pct
+FROM cats c CROSS JOIN states s
+LEFT JOIN b ON b.site_code = c.site_code AND b.gate = c.gate AND b.category = c.category
+           AND b.tidal_state = s.tidal_state
+GROUP BY c.site_code, c.gate, c.category, s.tidal_state
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "ingest_sensor_readings": SENSOR_READINGS_SQL,
     "build_fact_table": FACT_TABLE_SQL,
     "activity_by_gate": ACTIVITY_BY_GATE_SQL,
+    "enrich_fact_table": ENRICH_FACT_TABLE_SQL,
+    "detection_by_tidal_state": DETECTION_BY_TIDAL_STATE_SQL,
+    "detection_by_phase": DETECTION_BY_PHASE_SQL,
+    "activity_by_tide_level": ACTIVITY_BY_TIDE_LEVEL_SQL,
+    "gate_tide_matrix": GATE_TIDE_MATRIX_SQL,
     "gate_impact": GATE_IMPACT_SQL,
     "camera_performance": CAMERA_PERFORMANCE_SQL,
     "compare_gate_rates": COMPARE_GATE_RATES_SQL,

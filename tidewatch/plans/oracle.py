@@ -471,6 +471,102 @@ LEFT JOIN b ON b.site_code = c.site_code AND b.gate = c.gate AND b.category = c.
 GROUP BY c.site_code, c.gate, c.category, s.tidal_state
 """
 
+
+_D = f"(SELECT * FROM ({FACT_TABLE_SQL}) WHERE is_animal_detection)"
+
+# Per site and species: individuals (NULL count as 1) and detection rows.
+SPECIES_SUMMARY_SQL = f"""
+SELECT site_code, species, sum(coalesce(count, 1.0)) AS total_count,
+       count(*) AS detection_events
+FROM {_D} GROUP BY site_code, species
+"""
+
+# The species summary with events as a share of the site's camera rows.
+SPECIES_DETECTION_RATES_SQL = f"""
+WITH fact AS ({FACT_TABLE_SQL}),
+cam AS (SELECT site_code, {_CAM} AS n FROM fact GROUP BY site_code),
+s AS (SELECT site_code, species, sum(coalesce(count, 1.0)) AS total_count,
+             count(*) AS detection_events
+      FROM fact WHERE is_animal_detection GROUP BY site_code, species)
+SELECT s.site_code, s.species, s.total_count, s.detection_events,
+       100.0 * s.detection_events / cam.n AS detection_rate_pct
+FROM s JOIN cam USING (site_code)
+"""
+
+# Top 10 species per site by detection rows, ties by name.
+TOP_SPECIES_BY_EVENTS_SQL = f"""
+SELECT * FROM (
+  SELECT site_code,
+         CAST(row_number() OVER (PARTITION BY site_code ORDER BY count(*) DESC, species)
+              AS INTEGER) AS rank,
+         species, count(*) AS events
+  FROM {_D} GROUP BY site_code, species
+) WHERE rank <= 10
+"""
+
+# Top 15 species per site by individuals counted, ties by name.
+TOP_SPECIES_BY_COUNT_SQL = f"""
+SELECT * FROM (
+  SELECT site_code,
+         CAST(row_number() OVER (PARTITION BY site_code
+                                 ORDER BY sum(coalesce(count, 1.0)) DESC, species)
+              AS INTEGER) AS rank,
+         species, sum(coalesce(count, 1.0)) AS total_count, count(*) AS detection_events
+  FROM {_D} GROUP BY site_code, species
+) WHERE rank <= 15
+"""
+
+# Distinct detected species per site, sorted by code point.
+SPECIES_RICHNESS_SQL = f"""
+SELECT site_code, count(DISTINCT species) AS n_species,
+       list_sort(list(DISTINCT species)) AS species_list
+FROM {_D} GROUP BY site_code
+"""
+
+# Detection rate among camera rows per gate class, under both closures.
+DETECTION_BY_GATE_SQL = f"""
+WITH c AS (SELECT * FROM ({FACT_TABLE_SQL}) WHERE has_camera_data), b AS (
+  SELECT site_code, 'mtr' AS gate, 'left' AS closed,
+         {_bin_case('mtr_deg', *_MTR, 'left')} AS category, is_animal_detection FROM c
+  UNION ALL
+  SELECT site_code, 'mtr', 'right', {_bin_case('mtr_deg', *_MTR, 'right')},
+         is_animal_detection FROM c
+  UNION ALL
+  SELECT site_code, 'hinge', 'left', {_bin_case('hinge_deg', *_HINGE, 'left')},
+         is_animal_detection FROM c
+  UNION ALL
+  SELECT site_code, 'hinge', 'right', {_bin_case('hinge_deg', *_HINGE, 'right')},
+         is_animal_detection FROM c
+)
+SELECT site_code, gate, closed, category, count(*) AS observations, {_DET} AS detections,
+       {_DET}::DOUBLE / count(*) AS detection_rate,
+       100.0 * ({_DET}::DOUBLE / count(*)) AS detection_pct
+FROM b WHERE category IS NOT NULL GROUP BY site_code, gate, closed, category
+"""
+
+# Detection percentage per gate state (simple, specific) and tidal state,
+# rounded half-even to two decimals.
+GATE_COMBO_TIDE_MATRIX_SQL = f"""
+WITH e AS (SELECT * FROM ({ENRICHED_SQL}) WHERE tidal_state <> 'Unknown'),
+b AS (
+  SELECT site_code, 'simple' AS grouping, simple_gate_state AS gate_state, tidal_state,
+         is_animal_detection FROM e
+  UNION ALL
+  SELECT site_code, 'specific', specific_gate_combo, tidal_state, is_animal_detection FROM e
+), cats AS (SELECT DISTINCT site_code, grouping, gate_state FROM b),
+states AS (SELECT * FROM (VALUES ('Rising'), ('Falling'), ('High Slack'), ('Low Slack')) s(tidal_state))
+SELECT c.site_code, c.grouping, c.gate_state, s.tidal_state,
+       count(b.site_code) AS observations,
+       count(b.site_code) FILTER (WHERE b.is_animal_detection) AS detections,
+       CASE WHEN count(b.site_code) > 0
+            THEN round_even(100.0 * (count(b.site_code) FILTER (WHERE b.is_animal_detection))
+                            / count(b.site_code), 2) ELSE 0.0 END AS detection_pct
+FROM cats c CROSS JOIN states s
+LEFT JOIN b ON b.site_code = c.site_code AND b.grouping = c.grouping
+           AND b.gate_state = c.gate_state AND b.tidal_state = s.tidal_state
+GROUP BY c.site_code, c.grouping, c.gate_state, s.tidal_state
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "ingest_sensor_readings": SENSOR_READINGS_SQL,
     "build_fact_table": FACT_TABLE_SQL,
@@ -480,6 +576,13 @@ ORACLE_SQL: dict[str, str] = {
     "detection_by_phase": DETECTION_BY_PHASE_SQL,
     "activity_by_tide_level": ACTIVITY_BY_TIDE_LEVEL_SQL,
     "gate_tide_matrix": GATE_TIDE_MATRIX_SQL,
+    "gate_combo_tide_matrix": GATE_COMBO_TIDE_MATRIX_SQL,
+    "detection_by_gate": DETECTION_BY_GATE_SQL,
+    "species_summary": SPECIES_SUMMARY_SQL,
+    "species_detection_rates": SPECIES_DETECTION_RATES_SQL,
+    "top_species_by_events": TOP_SPECIES_BY_EVENTS_SQL,
+    "top_species_by_count": TOP_SPECIES_BY_COUNT_SQL,
+    "species_richness": SPECIES_RICHNESS_SQL,
     "gate_impact": GATE_IMPACT_SQL,
     "camera_performance": CAMERA_PERFORMANCE_SQL,
     "compare_gate_rates": COMPARE_GATE_RATES_SQL,

@@ -567,6 +567,136 @@ LEFT JOIN b ON b.site_code = c.site_code AND b.grouping = c.grouping
 GROUP BY c.site_code, c.grouping, c.gate_state, s.tidal_state
 """
 
+
+# Photo times with more than one observation row; the busiest (earliest on
+# ties) marked per site.
+MULTI_SPECIES_ROWS_SQL = f"""
+WITH per AS (
+  SELECT site_code, ts, count(*) AS rows FROM ({FACT_TABLE_SQL})
+  WHERE has_camera_data GROUP BY site_code, ts HAVING count(*) > 1
+)
+SELECT site_code, ts, rows,
+       row_number() OVER (PARTITION BY site_code ORDER BY rows DESC, ts) = 1 AS busiest
+FROM per
+"""
+
+# Detections per estuary and species over the listed sites.
+ESTUARY_SPECIES_SUMMARY_SQL = f"""
+WITH d AS (SELECT d.*, m.estuary FROM {_D} d JOIN monitoring_sites m USING (site_code)),
+n AS (SELECT estuary, count(*) AS n_sites FROM monitoring_sites GROUP BY estuary)
+SELECT d.estuary, species, count(*) AS events, sum(coalesce(count, 1.0)) AS individuals,
+       count(DISTINCT site_code) AS sites,
+       count(DISTINCT site_code)::DOUBLE / n.n_sites AS site_share
+FROM d JOIN n USING (estuary) GROUP BY d.estuary, species, n.n_sites
+"""
+
+# One line per listed site with counts, percentages, richness and top species.
+SITE_SCORECARD_SQL = f"""
+WITH fact AS ({FACT_TABLE_SQL}),
+o AS (SELECT site_code, count(*) AS total_rows, {_CAM} AS camera_rows,
+             {_DET} AS detection_rows FROM fact GROUP BY site_code),
+r AS (SELECT site_code, count(DISTINCT species) AS n_species FROM fact
+      WHERE is_animal_detection GROUP BY site_code),
+t AS (SELECT site_code, species AS top_species FROM (
+        SELECT site_code, species,
+               row_number() OVER (PARTITION BY site_code ORDER BY count(*) DESC, species) AS k
+        FROM fact WHERE is_animal_detection GROUP BY site_code, species) WHERE k = 1)
+SELECT m.site_code, m.site_name, m.estuary,
+       coalesce(o.total_rows, 0) AS total_rows, coalesce(o.camera_rows, 0) AS camera_rows,
+       coalesce(o.detection_rows, 0) AS detection_rows,
+       100.0 * (o.camera_rows::DOUBLE / o.total_rows) AS activity_pct,
+       CASE WHEN o.camera_rows > 0 THEN 100.0 * (o.detection_rows::DOUBLE / o.camera_rows) END
+         AS detection_pct_of_camera,
+       coalesce(r.n_species, 0) AS n_species, t.top_species
+FROM monitoring_sites m LEFT JOIN o USING (site_code) LEFT JOIN r USING (site_code)
+LEFT JOIN t USING (site_code)
+"""
+
+# Three hours of day with the highest activity rate per site.
+PEAK_HOURS_SQL = f"""
+SELECT site_code, rank, hour, activity_rate FROM (
+  SELECT site_code, CAST(row_number() OVER (PARTITION BY site_code
+                                            ORDER BY activity_rate DESC, value) AS INTEGER)
+           AS rank, value AS hour, activity_rate
+  FROM ({ACTIVITY_BY_TIME_SQL}) WHERE period = 'hour'
+) WHERE rank <= 3
+"""
+
+# Phase bin with the highest detection rate, for sites with detections.
+PEAK_PHASE_SQL = f"""
+SELECT site_code, phase_bin, detection_rate FROM (
+  SELECT *, row_number() OVER (PARTITION BY site_code ORDER BY detection_rate DESC, phase_bin)
+              AS k,
+         sum(detections) OVER (PARTITION BY site_code) AS d
+  FROM ({DETECTION_BY_PHASE_SQL})
+) WHERE k = 1 AND d > 0
+"""
+
+# Both species summaries side by side.
+SPECIES_METHOD_COMPARISON_SQL = f"""
+SELECT site_code, species, total_count AS total_count_camera_activity,
+       detection_events AS detection_events_camera_activity,
+       total_count AS total_count_detection_efficiency,
+       detection_events AS detection_events_detection_efficiency,
+       detection_rate_pct AS detection_rate_pct_detection_efficiency
+FROM ({SPECIES_DETECTION_RATES_SQL})
+"""
+
+# Eight most detected species per site plus 'Others', with shares.
+SPECIES_SHARE_WITH_OTHERS_SQL = f"""
+WITH e AS (
+  SELECT site_code, species, count(*) AS events,
+         row_number() OVER (PARTITION BY site_code ORDER BY count(*) DESC, species) AS k
+  FROM {_D} GROUP BY site_code, species
+), t AS (SELECT site_code, sum(events) AS total FROM e GROUP BY site_code)
+SELECT e.site_code, species, events, events::DOUBLE / total AS share
+FROM e JOIN t USING (site_code) WHERE k <= 8
+UNION ALL
+SELECT e.site_code, 'Others', CAST(sum(events) AS BIGINT), sum(events)::DOUBLE / any_value(total)
+FROM e JOIN t USING (site_code) WHERE k > 8 GROUP BY e.site_code HAVING sum(events) > 0
+"""
+
+# Detection rate among camera rows by tide level (quartiles of camera rows).
+DETECTION_BY_TIDE_LEVEL_SQL = f"""
+WITH c AS (SELECT * FROM ({FACT_TABLE_SQL}) WHERE has_camera_data),
+q AS (SELECT site_code, quantile_cont(depth, 0.25) AS q25, quantile_cont(depth, 0.75) AS q75
+      FROM c WHERE depth IS NOT NULL GROUP BY site_code HAVING q25 <> q75),
+l AS (
+  SELECT c.site_code, c.is_animal_detection,
+         CASE WHEN depth <= q25 THEN 'Low Tide' WHEN depth <= q75 THEN 'Mid Tide'
+              ELSE 'High Tide' END AS tide_level
+  FROM c JOIN q USING (site_code) WHERE depth IS NOT NULL
+)
+SELECT site_code, tide_level, count(*) AS observations, {_DET} AS detections,
+       {_DET}::DOUBLE / count(*) AS detection_rate,
+       100.0 * ({_DET}::DOUBLE / count(*)) AS detection_pct
+FROM l GROUP BY site_code, tide_level
+"""
+
+# Camera rows by hour, weekday (all seven, Monday first) and month.
+CAMERA_COUNTS_BY_CALENDAR_SQL = f"""
+WITH fact AS ({FACT_TABLE_SQL}),
+c AS (SELECT * FROM fact WHERE has_camera_data),
+days AS (SELECT * FROM (VALUES (1, 'Monday'), (2, 'Tuesday'), (3, 'Wednesday'),
+                               (4, 'Thursday'), (5, 'Friday'), (6, 'Saturday'), (7, 'Sunday'))
+         d(ordinal, label)),
+sites AS (SELECT DISTINCT site_code FROM fact),
+months AS (SELECT * FROM (VALUES (1, 'Jan'), (2, 'Feb'), (3, 'Mar'), (4, 'Apr'), (5, 'May'),
+                                 (6, 'Jun'), (7, 'Jul'), (8, 'Aug'), (9, 'Sep'), (10, 'Oct'),
+                                 (11, 'Nov'), (12, 'Dec')) m(ordinal, label))
+SELECT site_code, 'hour' AS period, CAST(hour(ts) AS INTEGER) AS ordinal,
+       CAST(hour(ts) AS VARCHAR) AS label, count(*) AS camera_rows
+FROM c GROUP BY site_code, hour(ts)
+UNION ALL
+SELECT s.site_code, 'weekday', d.ordinal, d.label, count(c.site_code)
+FROM sites s CROSS JOIN days d
+LEFT JOIN c ON c.site_code = s.site_code AND isodow(c.ts) = d.ordinal
+GROUP BY s.site_code, d.ordinal, d.label
+UNION ALL
+SELECT site_code, 'month', CAST(month(ts) AS INTEGER), m.label, count(*)
+FROM c JOIN months m ON m.ordinal = month(c.ts) GROUP BY site_code, month(ts), m.label
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "ingest_sensor_readings": SENSOR_READINGS_SQL,
     "build_fact_table": FACT_TABLE_SQL,
@@ -583,6 +713,15 @@ ORACLE_SQL: dict[str, str] = {
     "top_species_by_events": TOP_SPECIES_BY_EVENTS_SQL,
     "top_species_by_count": TOP_SPECIES_BY_COUNT_SQL,
     "species_richness": SPECIES_RICHNESS_SQL,
+    "multi_species_rows": MULTI_SPECIES_ROWS_SQL,
+    "estuary_species_summary": ESTUARY_SPECIES_SUMMARY_SQL,
+    "site_scorecard": SITE_SCORECARD_SQL,
+    "peak_hours": PEAK_HOURS_SQL,
+    "peak_phase": PEAK_PHASE_SQL,
+    "species_method_comparison": SPECIES_METHOD_COMPARISON_SQL,
+    "species_share_with_others": SPECIES_SHARE_WITH_OTHERS_SQL,
+    "detection_by_tide_level": DETECTION_BY_TIDE_LEVEL_SQL,
+    "camera_counts_by_calendar": CAMERA_COUNTS_BY_CALENDAR_SQL,
     "gate_impact": GATE_IMPACT_SQL,
     "camera_performance": CAMERA_PERFORMANCE_SQL,
     "compare_gate_rates": COMPARE_GATE_RATES_SQL,

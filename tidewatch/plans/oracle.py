@@ -697,6 +697,114 @@ SELECT site_code, 'month', CAST(month(ts) AS INTEGER), m.label, count(*)
 FROM c JOIN months m ON m.ordinal = month(c.ts) GROUP BY site_code, month(ts), m.label
 """
 
+
+# Each fact row's MTR and hinge classes and their named combination.
+SPECIFIC_GATE_COMBO_SQL = f"""
+SELECT site_code, seq, mtr_class, hinge_class, specific_gate_combo AS combo
+FROM ({ENRICHED_SQL})
+"""
+
+# Centred 25-row mean of depth; NULL unless all 25 rows exist with a depth.
+SMOOTH_DEPTH_SQL = f"""
+SELECT site_code, seq,
+       CASE WHEN count(depth) OVER w = 25 THEN avg(depth) OVER w END AS depth_smoothed
+FROM ({FACT_TABLE_SQL})
+WINDOW w AS (PARTITION BY site_code ORDER BY seq ROWS BETWEEN 12 PRECEDING AND 12 FOLLOWING)
+"""
+
+# Detection rate by phase bin as a closed loop of angles.
+PHASE_POLAR_SERIES_SQL = f"""
+WITH p AS (
+  SELECT site_code, CAST(row_number() OVER (PARTITION BY site_code ORDER BY phase_bin)
+                         AS INTEGER) AS point,
+         phase_bin, 360.0 * CAST(split_part(phase_bin, '-', 1) AS DOUBLE) AS angle,
+         detection_rate
+  FROM ({DETECTION_BY_PHASE_SQL})
+)
+SELECT * FROM p
+UNION ALL
+SELECT p.site_code, CAST(n.n + 1 AS INTEGER), p.phase_bin, p.angle, p.detection_rate
+FROM p JOIN (SELECT site_code, max(point) AS n FROM p GROUP BY site_code) n USING (site_code)
+WHERE p.point = 1
+"""
+
+# Share of each top-10 species' known-state detections in each tidal state.
+SPECIES_TIDE_PREFERENCES_SQL = f"""
+WITH p AS (SELECT * FROM ({ENRICHED_SQL})
+           WHERE is_animal_detection AND tidal_state <> 'Unknown'),
+top AS (SELECT site_code, species, total FROM (
+          SELECT site_code, species, count(*) AS total,
+                 row_number() OVER (PARTITION BY site_code ORDER BY count(*) DESC, species) AS k
+          FROM p GROUP BY site_code, species) WHERE k <= 10),
+states AS (SELECT * FROM (VALUES ('Rising'), ('Falling'), ('High Slack'), ('Low Slack')) s(tidal_state))
+SELECT t.site_code, t.species, s.tidal_state, count(p.site_code) AS events,
+       100.0 * count(p.site_code) / any_value(t.total) AS pct
+FROM top t CROSS JOIN states s
+LEFT JOIN p ON p.site_code = t.site_code AND p.species = t.species
+           AND p.tidal_state = s.tidal_state
+GROUP BY t.site_code, t.species, s.tidal_state
+"""
+
+# Fact-table counters per site, one row per metric.
+COMBINE_AUDIT_SQL = f"""
+WITH wide AS (
+  SELECT site_code, count(*)::DOUBLE AS "rows", count(DISTINCT ts)::DOUBLE AS distinct_times,
+         (count(*) FILTER (WHERE animal_detected))::DOUBLE AS camera_rows_with_animals,
+         (count(*) FILTER (WHERE has_camera_data AND NOT animal_detected))::DOUBLE
+           AS camera_rows_without_animals,
+         CASE WHEN {_CAM} > 0 THEN {_DET}::DOUBLE / {_CAM} END AS detection_rate,
+         (count(*) FILTER (WHERE depth IS NULL))::DOUBLE AS null_depth_rows,
+         (count(*) FILTER (WHERE tidal_state = 'Unknown'))::DOUBLE AS unknown_tidal_rows
+  FROM ({ENRICHED_SQL}) GROUP BY site_code
+)
+SELECT site_code, metric, value FROM (
+  UNPIVOT wide ON "rows", distinct_times, camera_rows_with_animals,
+  camera_rows_without_animals, detection_rate, null_depth_rows, unknown_tidal_rows
+  INTO NAME metric VALUE value)
+"""
+
+
+def _temperature_sql(population: str, num: str, den_name: str, num_name: str,
+                     rate_name: str, pct_name: str) -> str:
+    """Five equal-width right-closed air-temperature bins over a population."""
+    return f"""
+WITH c AS ({population}),
+mm AS (SELECT site_code, min(air_temp_c) AS lo, max(air_temp_c) AS hi FROM c
+       WHERE air_temp_c IS NOT NULL GROUP BY site_code),
+se AS (SELECT *, CASE WHEN lo = hi THEN (CASE WHEN lo = 0 THEN lo - 0.001
+                                              ELSE lo - abs(lo) * 0.001 END) ELSE lo END AS a,
+                 CASE WHEN lo = hi THEN (CASE WHEN hi = 0 THEN hi + 0.001
+                                              ELSE hi + abs(hi) * 0.001 END) ELSE hi END AS z
+       FROM mm),
+e AS (SELECT site_code,
+             CASE WHEN lo = hi THEN a ELSE 0.0 * ((z - a) / 5.0) + a - (hi - lo) * 0.001 END AS e0,
+             1.0 * ((z - a) / 5.0) + a AS e1, 2.0 * ((z - a) / 5.0) + a AS e2,
+             3.0 * ((z - a) / 5.0) + a AS e3, 4.0 * ((z - a) / 5.0) + a AS e4, z AS e5
+      FROM se),
+b AS (
+  SELECT c.*, CASE WHEN air_temp_c > e0 AND air_temp_c <= e1 THEN 1
+                   WHEN air_temp_c > e1 AND air_temp_c <= e2 THEN 2
+                   WHEN air_temp_c > e2 AND air_temp_c <= e3 THEN 3
+                   WHEN air_temp_c > e3 AND air_temp_c <= e4 THEN 4
+                   WHEN air_temp_c > e4 AND air_temp_c <= e5 THEN 5 END AS bin,
+         e0, e1, e2, e3, e4, e5
+  FROM c JOIN e USING (site_code) WHERE air_temp_c IS NOT NULL
+)
+SELECT site_code, bin, [e0, e1, e2, e3, e4][bin] AS bin_lo, [e1, e2, e3, e4, e5][bin] AS bin_hi,
+       count(*) AS {den_name}, count(*) FILTER (WHERE {num}) AS {num_name},
+       (count(*) FILTER (WHERE {num}))::DOUBLE / count(*) AS {rate_name},
+       100.0 * ((count(*) FILTER (WHERE {num}))::DOUBLE / count(*)) AS {pct_name}
+FROM b WHERE bin IS NOT NULL GROUP BY ALL
+"""
+
+
+ACTIVITY_BY_TEMPERATURE_SQL = _temperature_sql(
+    f"SELECT * FROM ({FACT_TABLE_SQL})", "has_camera_data", "rows", "camera_rows",
+    "activity_rate", "activity_pct")
+DETECTION_BY_TEMPERATURE_SQL = _temperature_sql(
+    f"SELECT * FROM ({FACT_TABLE_SQL}) WHERE has_camera_data AND air_temp_c IS NOT NULL",
+    "is_animal_detection", "observations", "detections", "detection_rate", "detection_pct")
+
 ORACLE_SQL: dict[str, str] = {
     "ingest_sensor_readings": SENSOR_READINGS_SQL,
     "build_fact_table": FACT_TABLE_SQL,
@@ -722,6 +830,13 @@ ORACLE_SQL: dict[str, str] = {
     "species_share_with_others": SPECIES_SHARE_WITH_OTHERS_SQL,
     "detection_by_tide_level": DETECTION_BY_TIDE_LEVEL_SQL,
     "camera_counts_by_calendar": CAMERA_COUNTS_BY_CALENDAR_SQL,
+    "specific_gate_combo": SPECIFIC_GATE_COMBO_SQL,
+    "smooth_depth": SMOOTH_DEPTH_SQL,
+    "phase_polar_series": PHASE_POLAR_SERIES_SQL,
+    "species_tide_preferences": SPECIES_TIDE_PREFERENCES_SQL,
+    "combine_audit": COMBINE_AUDIT_SQL,
+    "activity_by_temperature": ACTIVITY_BY_TEMPERATURE_SQL,
+    "detection_by_temperature": DETECTION_BY_TEMPERATURE_SQL,
     "gate_impact": GATE_IMPACT_SQL,
     "camera_performance": CAMERA_PERFORMANCE_SQL,
     "compare_gate_rates": COMPARE_GATE_RATES_SQL,

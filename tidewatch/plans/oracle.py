@@ -805,6 +805,88 @@ DETECTION_BY_TEMPERATURE_SQL = _temperature_sql(
     f"SELECT * FROM ({FACT_TABLE_SQL}) WHERE has_camera_data AND air_temp_c IS NOT NULL",
     "is_animal_detection", "observations", "detections", "detection_rate", "detection_pct")
 
+
+_SLOT_ROWS = f"""
+photos AS (
+  SELECT * FROM camera_photos QUALIFY row_number() OVER (PARTITION BY obs_id) = 1
+), v AS (
+  SELECT * FROM (SELECT *, {_ts('date_time', 'date', 'time')} AS ts FROM photos)
+  WHERE ts IS NOT NULL
+), slots AS (
+  SELECT *, 0 AS slot, NULL::VARCHAR AS raw, 0.0 AS cnt, 'No animals detected' AS nts
+  FROM v WHERE {_blank('species_1')}
+  UNION ALL
+  SELECT *, 1, {_present('species_1')}, coalesce({_num('species_1_count')}, 0),
+         {_present('notes_1')}
+  FROM v WHERE NOT {_blank('species_1')}
+  UNION ALL
+  SELECT *, 2, {_present('species_2')}, coalesce({_num('species_count_2')}, 0),
+         {_present('notes_2')}
+  FROM v WHERE NOT {_blank('species_1')}
+   AND (NOT {_blank('species_2')} OR coalesce({_num('species_count_2')}, 0) > 0)
+  UNION ALL
+  SELECT *, 3, {_present('species_3')}, coalesce({_num('species_3_count')}, 0), ''
+  FROM v WHERE NOT {_blank('species_1')}
+   AND (NOT {_blank('species_3')} OR coalesce({_num('species_3_count')}, 0) > 0)
+), named AS (
+  SELECT s.*, CASE WHEN s.slot = 0 THEN NULL
+                   WHEN {_blank('s.raw')} THEN 'Unknown'
+                   ELSE coalesce(a.canonical, {_title(_strip('s.raw'))}) END AS species
+  FROM slots s LEFT JOIN species_aliases a ON a.alias = lower({_strip('s.raw')})
+)"""
+
+# Typed observations: one row per kept slot or per empty photo.
+OBSERVATIONS_SQL = f"""
+WITH {_SLOT_ROWS}
+SELECT obs_id, slot, site_code, {_present('camera')} AS camera, ts, species, cnt AS count,
+       nts AS notes, {_num('water_temp_c')} AS water_temp_c, {_num('ph')} AS ph,
+       {_num('salinity_psu')} AS salinity_psu
+FROM named
+"""
+
+# Every raw spelling of kept slots with its standard name, rows and sites.
+SPECIES_NAME_MAP_SQL = f"""
+WITH {_SLOT_ROWS}
+SELECT CASE WHEN {_blank('raw')} THEN '' ELSE raw END AS raw_species,
+       any_value(species) AS species, count(*) AS rows, count(DISTINCT site_code) AS sites
+FROM named WHERE slot > 0 GROUP BY 1
+"""
+
+# Pairs among the top 20 species by count whose names differ only in case.
+CASE_DUPLICATE_SPECIES_SQL = f"""
+WITH t AS (
+  SELECT * FROM (
+    SELECT site_code, species,
+           CAST(row_number() OVER (PARTITION BY site_code
+                                   ORDER BY sum(coalesce(count, 1.0)) DESC, species)
+                AS INTEGER) AS rank
+    FROM {_D} GROUP BY site_code, species) WHERE rank <= 20
+)
+SELECT a.site_code, a.species AS species_a, b.species AS species_b, a.rank AS rank_a,
+       b.rank AS rank_b
+FROM t a JOIN t b ON a.site_code = b.site_code AND lower(a.species) = lower(b.species)
+WHERE a.rank < b.rank AND a.species <> b.species
+"""
+
+# Highest cell of each gate x tidal-state matrix per site, if above 0.
+PEAK_CONDITION_SQL = f"""
+WITH cells AS (
+  SELECT site_code, gate AS matrix, category, tidal_state, detection_pct,
+         CASE {" ".join(f"WHEN category = '{lab}' THEN {i + 1}"
+                        for spec in (_MTR, _HINGE) for i, lab in enumerate(spec[1]))} END AS o
+  FROM ({GATE_TIDE_MATRIX_SQL})
+  UNION ALL
+  SELECT site_code, grouping, gate_state, tidal_state, detection_pct, NULL
+  FROM ({GATE_COMBO_TIDE_MATRIX_SQL})
+)
+SELECT site_code, matrix, category, tidal_state, detection_pct FROM (
+  SELECT *, row_number() OVER (PARTITION BY site_code, matrix
+                               ORDER BY detection_pct DESC, o NULLS LAST, category, tidal_state)
+              AS k
+  FROM cells WHERE detection_pct > 0
+) WHERE k = 1
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "ingest_sensor_readings": SENSOR_READINGS_SQL,
     "build_fact_table": FACT_TABLE_SQL,
@@ -837,6 +919,10 @@ ORACLE_SQL: dict[str, str] = {
     "combine_audit": COMBINE_AUDIT_SQL,
     "activity_by_temperature": ACTIVITY_BY_TEMPERATURE_SQL,
     "detection_by_temperature": DETECTION_BY_TEMPERATURE_SQL,
+    "ingest_camera_photos": OBSERVATIONS_SQL,
+    "species_name_map": SPECIES_NAME_MAP_SQL,
+    "case_duplicate_species": CASE_DUPLICATE_SPECIES_SQL,
+    "peak_condition": PEAK_CONDITION_SQL,
     "gate_impact": GATE_IMPACT_SQL,
     "camera_performance": CAMERA_PERFORMANCE_SQL,
     "compare_gate_rates": COMPARE_GATE_RATES_SQL,

@@ -887,6 +887,30 @@ SELECT site_code, matrix, category, tidal_state, detection_pct FROM (
 ) WHERE k = 1
 """
 
+
+_PAIRS = (("ph", "salinity_psu"), ("ph", "water_temp_c"), ("salinity_psu", "water_temp_c"))
+
+# Pairwise-complete Pearson correlations of the sonde readings per site.
+WATER_QUALITY_CORRELATION_SQL = f"""
+WITH w AS (
+  PIVOT ({WATER_QUALITY_SERIES_SQL}) ON parameter IN ('ph', 'salinity_psu', 'water_temp_c')
+  USING any_value(value) GROUP BY site_code, obs_id
+), per AS (
+  SELECT site_code, count(ph) AS n_ph, count(salinity_psu) AS n_salinity_psu,
+         count(water_temp_c) AS n_water_temp_c,
+         {", ".join(f"count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n_{a}__{b}, "
+                    f"corr({a}, {b}) AS r_{a}__{b}, "
+                    f"stddev_samp({a}) FILTER (WHERE {b} IS NOT NULL) AS sa_{a}__{b}, "
+                    f"stddev_samp({b}) FILTER (WHERE {a} IS NOT NULL) AS sb_{a}__{b}"
+                    for a, b in _PAIRS)}
+  FROM w GROUP BY site_code
+)
+{" UNION ALL ".join(
+    f"SELECT site_code, '{a}' AS param_a, '{b}' AS param_b, n_{a}__{b} AS n, "
+    f"CASE WHEN n_{a}__{b} >= 2 AND sa_{a}__{b} > 0 AND sb_{a}__{b} > 0 THEN r_{a}__{b} END AS r "
+    f"FROM per WHERE n_{a} > 0 AND n_{b} > 0" for a, b in _PAIRS)}
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "ingest_sensor_readings": SENSOR_READINGS_SQL,
     "build_fact_table": FACT_TABLE_SQL,
@@ -923,6 +947,7 @@ ORACLE_SQL: dict[str, str] = {
     "species_name_map": SPECIES_NAME_MAP_SQL,
     "case_duplicate_species": CASE_DUPLICATE_SPECIES_SQL,
     "peak_condition": PEAK_CONDITION_SQL,
+    "water_quality_correlation": WATER_QUALITY_CORRELATION_SQL,
     "gate_impact": GATE_IMPACT_SQL,
     "camera_performance": CAMERA_PERFORMANCE_SQL,
     "compare_gate_rates": COMPARE_GATE_RATES_SQL,

@@ -911,6 +911,32 @@ WITH w AS (
     f"FROM per WHERE n_{a} > 0 AND n_{b} > 0" for a, b in _PAIRS)}
 """
 
+
+# Detection events of each site's eight most detected species by MTR class
+# (right-closed) and by tide level (quartiles of all the site's rows).
+SPECIES_CONDITION_CROSSTAB_SQL = f"""
+WITH fact AS ({FACT_TABLE_SQL}),
+q AS (SELECT site_code, quantile_cont(depth, 0.25) AS q25, quantile_cont(depth, 0.75) AS q75
+      FROM fact WHERE depth IS NOT NULL GROUP BY site_code HAVING q25 <> q75),
+top AS (SELECT site_code, species FROM (
+          SELECT site_code, species,
+                 row_number() OVER (PARTITION BY site_code ORDER BY count(*) DESC, species) AS k
+          FROM fact WHERE is_animal_detection GROUP BY site_code, species) WHERE k <= 8),
+d AS (SELECT f.*, q.q25, q.q75 FROM fact f JOIN top USING (site_code, species)
+      LEFT JOIN q USING (site_code) WHERE f.is_animal_detection),
+b AS (
+  SELECT site_code, species, 'gate' AS dimension,
+         {_bin_case('mtr_deg', *_MTR, 'right')} AS category FROM d
+  UNION ALL
+  SELECT site_code, species, 'tide',
+         CASE WHEN q25 IS NULL OR depth IS NULL THEN NULL
+              WHEN depth <= q25 THEN 'Low Tide' WHEN depth <= q75 THEN 'Mid Tide'
+              ELSE 'High Tide' END FROM d
+)
+SELECT site_code, species, dimension, category, count(*) AS events
+FROM b WHERE category IS NOT NULL GROUP BY site_code, species, dimension, category
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "ingest_sensor_readings": SENSOR_READINGS_SQL,
     "build_fact_table": FACT_TABLE_SQL,
@@ -948,6 +974,7 @@ ORACLE_SQL: dict[str, str] = {
     "case_duplicate_species": CASE_DUPLICATE_SPECIES_SQL,
     "peak_condition": PEAK_CONDITION_SQL,
     "water_quality_correlation": WATER_QUALITY_CORRELATION_SQL,
+    "species_condition_crosstab": SPECIES_CONDITION_CROSSTAB_SQL,
     "gate_impact": GATE_IMPACT_SQL,
     "camera_performance": CAMERA_PERFORMANCE_SQL,
     "compare_gate_rates": COMPARE_GATE_RATES_SQL,

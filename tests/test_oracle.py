@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from tidewatch.plans import oracle
+from tidewatch.plans import oracle, streams
 from tidewatch.plans import queries as q
 
 TABLES = ("camera_photos", "gate_sensor_readings", "species_aliases", "monitoring_sites")
@@ -28,7 +28,8 @@ def test_query_equals_sql(spark, data_dir, name, folder):
     cur = con.execute(oracle.ORACLE_SQL[name])
     cols = [d[0] for d in cur.description]
     want = sorted((tuple(_norm(v) for v in r) for r in cur.fetchall()), key=str)
-    got_df = getattr(q, name)(spark, base)
+    fn = getattr(q, name, None) or getattr(streams, name)
+    got_df = fn(spark, base)
     assert got_df.columns == cols
     got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=str)
     assert len(got) == len(want)

@@ -937,6 +937,23 @@ SELECT site_code, species, dimension, category, count(*) AS events
 FROM b WHERE category IS NOT NULL GROUP BY site_code, species, dimension, category
 """
 
+
+# Per (site, ts): mean of each measure over every valid-time reading.
+READING_MEANS_SQL = f"""
+SELECT site_code, ts, {", ".join(f"avg({m}) AS {m}" for m in _MEASURES)},
+       count(*) AS readings
+FROM ({SENSOR_READINGS_SQL}) GROUP BY site_code, ts
+"""
+
+# Detections per site, calendar day and species: rows and individuals.
+DAILY_DETECTIONS_SQL = f"""
+SELECT site_code, CAST(ts AS DATE) AS day, species, count(*) AS events,
+       sum(count) AS individuals
+FROM ({OBSERVATIONS_SQL})
+WHERE species IS NOT NULL AND (notes IS NULL OR notes <> 'No animals detected')
+GROUP BY site_code, CAST(ts AS DATE), species
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "ingest_sensor_readings": SENSOR_READINGS_SQL,
     "build_fact_table": FACT_TABLE_SQL,
@@ -975,6 +992,11 @@ ORACLE_SQL: dict[str, str] = {
     "peak_condition": PEAK_CONDITION_SQL,
     "water_quality_correlation": WATER_QUALITY_CORRELATION_SQL,
     "species_condition_crosstab": SPECIES_CONDITION_CROSSTAB_SQL,
+    "export_fact_csv": FACT_TABLE_SQL,
+    "refresh_fact_incremental": FACT_TABLE_SQL,
+    "stream_camera_ingest": OBSERVATIONS_SQL,
+    "stream_sensor_ingest": READING_MEANS_SQL,
+    "daily_detections_stream": DAILY_DETECTIONS_SQL,
     "gate_impact": GATE_IMPACT_SQL,
     "camera_performance": CAMERA_PERFORMANCE_SQL,
     "compare_gate_rates": COMPARE_GATE_RATES_SQL,

@@ -62,12 +62,11 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A unique sub-folder of the working folder for one run of one job."""
-    base = work_dir(spark)
-    path = f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """Name a new sub-folder of the working folder for one run of one job.
+
+    Spark creates it when it writes there, on whatever file system it lies.
+    """
+    return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set[int] = set()

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewatch.llm import line_runs, mixing, packing, sharding, tokens
+from tidewatch.llm import line_runs, mixing, packing, passages, sharding, tokens
 
 
 def _table(spark: SparkSession, base_dir: str, name: str, *columns: str) -> DataFrame:
@@ -37,8 +38,6 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shard and slot of each document in 24 shards of near equal bytes, equal texts together."""
-    from pyspark.sql import functions as F
-
     docs = _table(spark, base_dir, "documents", "doc_id", "text")
     return sharding.assign_shards(docs, 24).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
@@ -49,3 +48,10 @@ def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document without the line runs that an earlier document or line already has."""
     docs = _table(spark, base_dir, "documents", "doc_id", "text")
     return line_runs.drop_repeated_lines(docs)
+
+
+def deduplicated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without passages of 13 or more words from earlier documents."""
+    docs = _table(spark, base_dir, "documents", "doc_id", "text")
+    return passages.drop_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

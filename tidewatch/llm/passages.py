@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.llm.common import without
+from tidewatch.llm.common import saved, without
+from tidewatch.llm.texts import closed, opened
 from tidewatch.llm.words import WORDS, RangeHashes, Words, slices
 from tidewatch.session import ship_package
 
@@ -17,7 +19,10 @@ ADDED = ("n_words", "n_removed")
 KEY = ["_doc", "_text"]
 
 # Words in a seed.
-SEED = 5
+SEED = 4
+
+# Stands for a null doc_id, before all others.
+NO_ID = -2**63
 
 
 def window_seeds(words: Words, length: int, seed: int) -> tuple[np.ndarray, ...]:
@@ -49,61 +54,71 @@ def window_seeds(words: Words, length: int, seed: int) -> tuple[np.ndarray, ...]
     return text[start], start, count, least[start], ranges.of(start, start + count + length - 1)
 
 
-def _seeds(docs: DataFrame, length: int, whole: bool) -> DataFrame:
-    """Seeds of all windows: one row per stretch, or (``whole`` false) per batch and kind of stretch."""
+def _batch(names: str, *columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names.split())
+
+
+def _kinds(docs: DataFrame, length: int) -> DataFrame:
+    """Seed and hash of each kind of stretch, with the first and last document that a batch has it in."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 2):
-                words = Words(part.column(2))
-                text, start, count, seed, stretch = window_seeds(words, length, SEED)
+                text, _, _, seed, stretch = window_seeds(Words(part.column(2)), length, SEED)
                 doc = part.column(0).to_numpy()[text]
-                if whole:
-                    columns = [doc, part.column(1).to_numpy()[text], start - words.first[text], count,
-                               stretch.view(np.int64)]
-                    names = [*KEY, "start", "n", "stretch"]
-                else:
-                    order = np.lexsort((doc, stretch))
-                    kept = order[np.flatnonzero(np.append(True, np.diff(stretch[order]) != 0)[:len(order)])]
-                    last = order[np.append(np.flatnonzero(np.diff(stretch[order])), len(order) - 1)] if len(order) else kept
-                    columns = [seed[kept].view(np.int64), stretch[kept].view(np.int64), doc[kept], doc[last]]
-                    names = ["seed", "stretch", "low", "high"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
-
-    return docs.mapInArrow(find, "_doc long, _text long, start long, n long, stretch long" if whole
-                           else "seed long, stretch long, low long, high long")
+                order = np.lexsort((doc, stretch))
+                seed, stretch, doc = seed[order], stretch[order], doc[order]
+                new = np.append(True, stretch[1:] != stretch[:-1])[:len(doc)]
+                lowest = doc[new][np.cumsum(new) - 1]
+                ends = new | (np.append(new[1:], True)[:len(doc)] & (doc != lowest))
+                yield _batch("seed stretch _doc", seed[ends].view(np.int64), stretch[ends].view(np.int64), doc[ends])
 
+    return docs.mapInArrow(find, "seed long, stretch long, _doc long")
 
-def _windows(texts: DataFrame, length: int) -> DataFrame:
-    """Two hashes of each window in the given stretches of a text."""
+
+def _places(docs: DataFrame, length: int) -> DataFrame:
+    """Every stretch where it stands. ``place`` holds ``_text``, the first window and the number of windows."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 2):
                 words = Words(part.column(2))
-                some = part.column(3)
+                text, start, count, _, stretch = window_seeds(words, length, SEED)
+                place = (part.column(1).to_numpy()[text] << 38) + (start - words.first[text] << 8) + count
+                yield _batch("stretch _doc place", stretch.view(np.int64), part.column(0).to_numpy()[text], place)
+
+    return docs.mapInArrow(find, "stretch long, _doc long, place long")
+
+
+def _windows(texts: DataFrame, length: int) -> DataFrame:
+    """Hash of each window in the given stretches (``spans``) of a text."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            whole = pa.RecordBatch.from_arrays([
+                *batch.columns[:2], pa.array([opened(x.as_py()) for x in batch.column(2)], pa.binary()).cast(pa.string()),
+                batch.column(3)], names=batch.schema.names)
+            for part in slices(whole, 2):
+                words, some = Words(part.column(2)), part.column(3)
                 text = np.repeat(np.arange(len(part)), np.diff(some.offsets.to_numpy()))
-                spans = some.flatten()
-                start, count = (spans.field(i).to_numpy() for i in (0, 1))
+                start, count = (some.flatten().field(i).to_numpy() for i in (0, 1))
                 number = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 text, start = np.repeat(text, count), np.repeat(start, count) + number
                 at = start + words.first[text]
-                columns = [part.column(0).to_numpy()[text], part.column(1).to_numpy()[text], start,
-                           *(RangeHashes(h, WORDS).of(at, at + length).view(np.int64)
-                             for h in (words.hashes, words.hashes ^ (words.hashes >> np.uint64(17))))]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                                 names=[*KEY, "start", "a", "b"])
+                yield _batch("_doc _text start window", *(part.column(i).to_numpy()[text] for i in (0, 1)), start,
+                             RangeHashes(words.hashes, WORDS).of(at, at + length).view(np.int64))
 
-    return texts.mapInArrow(find, "_doc long, _text long, start long, a long, b long")
+    return texts.mapInArrow(find, "_doc long, _text long, start long, window long")
 
 
-def _kept_words(text: bytes, spans: list[dict], length: int) -> tuple[int, int, bytes]:
+def _kept_words(text: bytes, spans: list[dict], length: int) -> tuple[int, int, str]:
     words = text.split()
     gone = bytearray(len(words))
     for span in spans:
         n = span["n"] + length - 1
         gone[span["start"]:span["start"] + n] = b"\1" * n
-    return len(words), sum(gone), b" ".join(w for w, g in zip(words, gone) if not g) if spans else b" ".join(words)
+    kept = [w for w, g in zip(words, gone) if not g] if spans else words
+    return len(words), sum(gone), b" ".join(kept).decode()
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
@@ -118,39 +133,44 @@ def drop_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     repeats. Windows are judged on the input, not on what is left of it.
 
     Words are separated by blanks, tabs and line ends and compared unchanged.
-    ``doc_id`` must be an integer; null counts as the smallest. Documents that
+    ``length`` is at most 255. ``doc_id`` must be an integer; null counts as the smallest. Documents that
     share a ``doc_id`` don't remove each other's words. Returns the columns of
     ``docs`` (``doc_id``, ``text`` are needed), with the words that are left,
     joined by blanks, as ``text`` ("" for null), and ``n_words`` and ``n_removed``.
     Input columns named like an added one are replaced.
     """
     ship_package(docs.sparkSession)
+
+    @F.pandas_udf("n_words long, n_removed long, text string")
+    def left(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_kept_words(opened(t), [] if s is None else list(s), length)
+                             for t, s in zip(text, spans)], columns=["n_words", "n_removed", "text"])
+
+    crc = F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8"))
     rows = (without(docs, ADDED)
-            .withColumn("_doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)))
-            .withColumn("_text", F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8"))))
+            .withColumn("_doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
+            .withColumn("_text", F.coalesce(crc % (1 << 24), F.lit(0))))
     texts = rows.select(*KEY, "text")
-    # Batches send each kind of stretch once, so a frequent seed stays small; all of a seed's meet here.
-    met = (_seeds(texts, length, False).repartition("seed").groupBy("seed", "stretch")
-           .agg(F.min("low").alias("first"), F.max("high").alias("last")))
+    # Batches send each kind of stretch once or twice, so a frequent seed stays small; all of its kinds meet here.
+    met = (_kinds(texts, length).repartition("seed").groupBy("seed", "stretch")
+           .agg(F.min("_doc").alias("first"), F.max("_doc").alias("last")))
     kinds = F.count(F.lit(1)).over(Window.partitionBy("seed"))
     known = met.withColumn("differ", kinds > 1).where("differ or first < last").drop("seed", "last")
-    found = _seeds(texts, length, True).join(known, "stretch").where("_doc > first or differ")
-    copied = found.where("_doc > first").select(*KEY, "start", "n")
+    found = saved(_places(texts, length).join(known, "stretch").where("_doc > first or differ").select(
+        "_doc", F.shiftright("place", 38).alias("_text"),
+        F.shiftright("place", 8).bitwiseAND((1 << 30) - 1).alias("start"), F.col("place").bitwiseAND(255).alias("n"),
+        (F.col("_doc") > F.col("first")).alias("copied")), "stretches")
+    # Both joins below move the same texts, so Spark moves them once.
+    moved = rows.withColumn("_closed", closed(F.col("text"))).drop("doc_id", "text")
     span = F.struct("start", "n")
-    unsure = found.where("_doc = first").distinct().groupBy(*KEY).agg(F.collect_list(span).alias("spans"))
-    windows = _windows(texts.join(unsure, KEY), length)
-    first = windows.groupBy("a", "b").agg(F.min("_doc").alias("first"), F.max("_doc").alias("last")).where("first < last")
-    single = windows.join(first, ["a", "b"]).where("_doc > first").select(*KEY, "start", F.lit(1).cast("long").alias("n"))
-    gone = copied.union(single).groupBy(*KEY).agg(F.collect_list(span).alias("_spans"))
-
-    @F.pandas_udf("n_words long, n_removed long, text string")
-    def left(text, spans):
-        import pandas as pd
-        return pd.DataFrame(
-            [(n, g, t.decode()) for n, g, t in (
-                _kept_words((x or "").encode(), [] if s is None else list(s), length) for x, s in zip(text, spans))],
-            columns=["n_words", "n_removed", "text"])
-
-    result = rows.join(gone, KEY, "left").withColumn("_left", left("text", "_spans"))
-    return result.select(*[F.col("_left.text").alias(c) if c == "text" else F.col(f"`{c}`")
-                           for c in without(docs, ADDED).columns], "_left.n_words", "_left.n_removed")
+    unsure = found.where("not copied").distinct().groupBy(*KEY).agg(F.collect_list(span).alias("spans"))
+    windows = _windows(moved.join(unsure, KEY).select(*KEY, "_closed", "spans"), length)
+    first = windows.groupBy("window").agg(F.min("_doc").alias("first"), F.max("_doc").alias("last")).where("first < last")
+    single = windows.join(first, "window").where("_doc > first").select(*KEY, "start", F.lit(1).cast("long").alias("n"))
+    gone = (found.where("copied").select(*KEY, "start", "n").union(single)
+            .groupBy(*KEY).agg(F.collect_list(span).alias("_spans")))
+    result = moved.join(gone, KEY, "left").withColumn("_left", left("_closed", "_spans"))
+    doc_id = F.when(F.col("_doc") != NO_ID, F.col("_doc")).cast(docs.schema["doc_id"].dataType)
+    own = {"doc_id": doc_id, "text": F.col("_left.text")}
+    return result.select(*[own.get(c, F.col(f"`{c}`")).alias(c) for c in without(docs, ADDED).columns],
+                         "_left.n_words", "_left.n_removed")

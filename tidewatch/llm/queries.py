@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import line_runs, mixing, packing, passages, sharding, tokens
+from tidewatch.llm import (
+    line_runs,
+    mixing,
+    near_documents,
+    near_vectors,
+    nearest,
+    packing,
+    passages,
+    sharding,
+    tokens,
+    toxicity,
+)
+from tidewatch.session import ship_package
 
 
 def _table(spark: SparkSession, base_dir: str, name: str, *columns: str) -> DataFrame:
@@ -55,3 +67,31 @@ def deduplicated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents", "doc_id", "text")
     return passages.drop_repeated_passages(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of each document, by a model that learns from two thirds of the labels."""
+    docs = _table(spark, base_dir, "documents", "doc_id", "text")
+    ship_package(spark)
+    model = toxicity.train(docs, _table(spark, base_dir, "labels", "doc_id", "toxic"))
+    return (docs.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"),
+                        toxicity.toxicity(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group of each document among those that share four fifths of their word pairs."""
+    docs = _table(spark, base_dir, "documents", "doc_id", "text")
+    return near_documents.near_duplicates(docs, words=2).drop("_text")
+
+
+def near_vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and group of each embedding among those of its label with a cosine of 0.93 or more."""
+    return near_vectors.near_vectors(_table(spark, base_dir, "embeddings", "vec_id", "embedding", "label")).drop(
+        "embedding", "label")
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest others of every fiftieth embedding."""
+    rows = _table(spark, base_dir, "embeddings", "vec_id", "embedding")
+    return nearest.nearest_vectors(rows, F.col("vec_id") % 50 == 0)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.common import saved, without
+from tidewatch.llm.common import saved
 from tidewatch.llm.components import components
 from tidewatch.llm.texts import closed, opened
 from tidewatch.llm.words import WORDS, RangeHashes, Words, mixed, slices
@@ -21,7 +22,8 @@ BANDS, HEIGHT = 24, 5
 # Hashes compared at a time, and the chance at which a pair that is similar enough may be given up.
 STEP, MISS = 20, 1e-6
 
-ADDED = ("n_shingles", "component_id", "kept")
+# Sets that a task compares with each other at once.
+BLOCK = 1000
 
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,16 +122,44 @@ def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, n: int, p
     return saved(with_both(rest, texts, "closed").mapInArrow(similar, "a long, b long"), "similar")
 
 
+def _bridges(group: pd.DataFrame, bounds: list[tuple[int, int]], n: int, percent: int) -> pd.DataFrame:
+    """Links from the rows that ask to other components in their buckets, one for each component."""
+    group = group.sort_values(["bucket", "asks"], ignore_index=True)
+    least = np.frombuffer(b"".join(group["least"]), np.uint32).reshape(len(group), -1)
+    found, first = shingle_sets(pa.array([opened(t).decode() for t in group["closed"]], pa.large_string()), n)
+    names, found = np.unique(found, return_inverse=True)
+    size, bucket, component = np.diff(first), group["bucket"].to_numpy(), group["component"].to_numpy()
+    name, asks, links = group["name"].to_numpy(), group["asks"].to_numpy(), []
+    own = np.zeros(len(names), bool)
+    for u in np.flatnonzero(asks):
+        near = np.arange(np.searchsorted(bucket, bucket[u]), np.searchsorted(bucket, bucket[u], "right"))
+        near = near[~asks[near] & (component[near] != component[u])]
+        matches, start = np.zeros(len(near), int), 0
+        for stop, enough in bounds:
+            matches += (least[near, start:stop] == least[u, start:stop]).sum(1)
+            near, matches, start = near[matches >= enough], matches[matches >= enough], stop
+        if len(near):
+            own[found[first[u]:first[u + 1]]] = True
+            step = np.cumsum(size[near]) - size[near]
+            at = np.repeat(first[near] - step, size[near]) + np.arange(size[near].sum())
+            both = np.add.reduceat(own[found[at]].astype(int), step)
+            own[found[first[u]:first[u + 1]]] = False
+            good = near[100 * both >= percent * (size[u] + size[near] - both)]
+            links += [(name[u], name[v]) for v in good[np.unique(component[good], return_index=True)[1]]]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
     Sets of ``words``-word shingles (A-Z in lower case) that are equal count as
     one. Sets that share a band of minimum hashes are candidates. In each such
-    bucket all are compared with the first and the last; then, where a bucket still
-    holds several groups, those outside its largest with all others in it. So
-    every candidate pair is either compared or already connected, while a bucket
-    of thousands of copies costs little more than its size. Pairs are given up
-    early by their minimum hashes, and links are confirmed on the whole sets.
+    bucket all are compared with two: the one that shares most buckets, and the
+    first. Where a bucket then still holds several groups, those outside its
+    largest are compared with all others in it, block by block. So every candidate
+    pair is either compared or already connected, and no list of all pairs is
+    written. Pairs are given up early by their minimum hashes, and links are
+    confirmed on the whole sets.
 
     Returns ``doc_id``, ``_text`` (a hash of the text), ``n_shingles``, ``component_id``
     (the smallest ``doc_id`` reachable over links) and ``kept`` (whether it is the
@@ -143,8 +173,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         i, F.substring("least", i * (4 * HEIGHT) + 1, F.lit(4 * HEIGHT))))
     buckets = sets.select("name", F.explode(bands).alias("bucket"))
-    ends = buckets.groupBy("bucket").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low < high")
-    buckets = saved(buckets.join(ends, "bucket"), "buckets")
+    buckets = saved(buckets.join(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket"),
+                    "shared-buckets")
+    # The set that shares most buckets is likely the one that its copies were made from.
+    company = F.struct(F.sum("n").alias("company"), "name")
+    ends = (buckets.join(buckets.groupBy("name").agg(company.alias("most")), "name").groupBy("bucket")
+            .agg(F.min("name").alias("low"), F.max("most")["name"].alias("high")))
+    buckets = saved(buckets.drop("n").join(ends, "bucket"), "buckets")
     shared = buckets.select("name").distinct()
     sketches = saved(sets.join(shared, "name"), "candidates")
     texts = saved(rows.where("text is not null").select("_text", closed(F.col("text")).alias("closed"))
@@ -162,10 +197,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     split = parts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
                                         F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts")
     mixed_ = saved(placed.join(split, "bucket"), "split-buckets")
-    outside = mixed_.where("component != main").select("bucket", F.col("name").alias("a"), F.col("component").alias("_a"))
-    others = mixed_.select("bucket", F.col("name").alias("b"), F.col("component").alias("_b"))
-    more = outside.join(others, "bucket").where("_a != _b").select(*ordered).distinct().join(pairs, ["a", "b"], "anti")
-    group = components(links.union(_verified(more, sketches, texts, words, percent)))
+    sizes = mixed_.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    total = max(1, mixed_.count() // BLOCK)
+    rows_ = (mixed_.join(sizes.withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")), "bucket")
+             .withColumn("outside", F.col("component") != F.col("main"))
+             .withColumn("own", F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int"))
+             .withColumn("task", F.when(F.col("blocks") == 1, F.pmod("bucket", F.lit(total))).otherwise(F.col("bucket"))))
+    # Each block of those outside meets each block of the whole bucket.
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    asking = rows_.where("outside").withColumn("i", F.col("own")).withColumn("j", every).withColumn("asks", F.lit(True))
+    asked = rows_.withColumn("i", every).withColumn("j", F.col("own")).withColumn("asks", F.lit(False))
+    bounds = least_matches(percent / 100)
+    more = (asking.unionByName(asked).select("name", "bucket", "component", "task", "i", "j", "asks")
+            .join(sketches.select("name", "least").join(texts, "name"), "name").groupBy("task", "i", "j")
+            .applyInPandas(lambda g: _bridges(g, bounds, words, percent), "a long, b long"))
+    group = components(links.union(saved(more, "bridges")))
 
     found = all_.join(group.withColumnRenamed("node", "name"), "name", "left").withColumn(
         "component", F.when(F.col("size") > 0, F.coalesce("component", "name")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tidewatch.session import ship_package
 
 # Rows of the embedding table, numbers in each, distinct words in a stretch of text.
-BUCKETS, WIDTH, STRETCH = 1 << 18, 8, 25
+BUCKETS, WIDTH, STRETCH = 1 << 17, 8, 25
 
 # Texts that must have a subword before it gets a weight, and the pull of all weights towards zero.
 RARE, DECAY = 20, 1e-5
@@ -95,9 +96,11 @@ def fit(texts: list[str], toxic: np.ndarray, share: float, steps: int = 60, seed
     rng = np.random.default_rng(seed)
     ids: dict[str, int] = {}
     words = [np.array([ids.setdefault(w, len(ids)) for w in distinct_words(t)], np.int64) for t in texts]
-    parts = [subwords(w) for w in ids]
-    sizes = np.array([len(p) for p in parts])
-    rows, owner = np.concatenate(parts).astype(np.int32), np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+    packed, sizes = array("i"), np.zeros(len(ids), np.int64)
+    for i, word in enumerate(ids):
+        packed.extend(parts := subwords(word))
+        sizes[i] = len(parts)
+    rows, owner = np.frombuffer(packed, np.int32), np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
     counts = np.array([max(1, -(-len(w) // STRETCH)) for w in words])
     first = np.cumsum(counts) - counts
     used = np.concatenate(words)
@@ -105,7 +108,7 @@ def fit(texts: list[str], toxic: np.ndarray, share: float, steps: int = 60, seed
     often = np.bincount(rows, np.bincount(used, minlength=len(ids))[owner], BUCKETS) >= RARE
     rows, owner = rows[often[rows]], owner[often[rows]]
     stretch = np.concatenate([f + np.arange(len(w)) // STRETCH for f, w in zip(first, words)])
-    del parts, words
+    del words
     weight = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean())) / len(texts)
     apart = np.arange(len(texts)) % 5 == 0  # these only calibrate
     learned = np.where(apart, 0, weight) * 1.25
@@ -139,7 +142,7 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 8000, max_chars: int = 100_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, max_chars: int = 100_000) -> ToxicityModel:
     """Fit a model on at most ``sample`` labelled texts of at most ``max_chars`` characters.
 
     Half of the sample is toxic, as far as there are such rows; which rows take

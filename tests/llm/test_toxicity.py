@@ -27,7 +27,8 @@ def test_held_out_accuracy_and_odd_rows(spark):
     model = train(rows, marks, sample=1200)
     got = rows.join(marks, "doc_id").where(held_out(F.col("doc_id"))).select(
         (toxicity(F.col("text"), model) >= 0.7).cast("int").alias("said"), "toxic").collect()
-    assert sum(r.said == r.toxic for r in got) > 0.93 * len(got)
+    assert sum(r.said == r.toxic for r in got) > 0.93 * len(got), (
+        model.bias, [(a, b, sum((r.said, r.toxic) == (a, b) for r in got)) for a in (0, 1) for b in (0, 1)])
     kept = drop_toxic(rows, marks)
     assert kept.columns == rows.columns
     ids = {r.doc_id for r in kept.select("doc_id").collect()}

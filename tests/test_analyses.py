@@ -190,3 +190,18 @@ def test_sample_sizes_and_values(spark, fact, fact_pd):
     again = sampling.sample_per_key(fact.select("site_code", "seq", "depth"), ["site_code"],
                                     ["seq"], 37, seed=7).toPandas()
     assert sorted(again.seq) == sorted(small.seq)
+
+
+def test_logistic_fit_leaves_out_sites_without_a_maximum(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(400):
+        x = [1.0, *rng.normal(size=3).tolist(), float(i % 2)]
+        rows.append(("normal", float(rng.random() < 1 / (1 + np.exp(-x[1]))), *x))
+        rows.append(("separated", float(x[1] > 0), *x))
+        rows.append(("night only", float(i % 2 or rng.random() < 0.5), *x))
+        rows.append(("constant", float(rng.random() < 0.5), *x[:3], 7.0, x[4]))
+    frame = spark.createDataFrame(rows, "site_code string, y double, x0 double, x1 double, "
+                                        "x2 double, x3 double, x4 double")
+    got = statistics.fit_logistic(frame).select("site_code").distinct().collect()
+    assert [r.site_code for r in got] == ["normal"]

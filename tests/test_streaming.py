@@ -124,7 +124,7 @@ def test_fact_refresh_with_restart(spark, tables, tmp_path):
 
     def run():
         ingest.start_fact_refresh(spark, str(landing), "photos-*.parquet", photos.schema,
-                                  "readings-*.parquet", logger.schema, aliases, out,
+                                  str(landing), "readings-*.parquet", logger.schema, aliases, out,
                                   str(tmp_path / "ck"),
                                   max_files_per_trigger=1).awaitTermination()
     _arrive([p[0], r[0]], landing)
@@ -138,3 +138,12 @@ def test_fact_refresh_with_restart(spark, tables, tmp_path):
     want = build_fact(camera.observations(photos, aliases, dedupe=False),
                       sensors.readings(logger))
     assert _same(_rows(got), _rows(want))
+
+
+def test_stream_over_a_folder_of_parts(spark, data_dir, tmp_path):
+    from tidewatch.plans import queries, streams
+    logger = raw.read_table(spark, f"{data_dir}/sf0.001", raw.GATE_READINGS)
+    logger.repartition(3).write.parquet(str(tmp_path / streams.READING_FILE))
+    streamed = streams.stream_sensor_ingest(spark, str(tmp_path))
+    times = sensors.readings(queries.logger(spark, str(tmp_path))).select("site_code", "ts").distinct()
+    assert streamed.count() == times.count() > 0

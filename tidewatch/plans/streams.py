@@ -20,10 +20,17 @@ PHOTO_FILE = f"{raw.CAMERA_PHOTOS}.parquet"
 READING_FILE = f"{raw.GATE_READINGS}.parquet"
 
 
+def _landing(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
+    """Folder to watch and file names to take, for a table stored as one file or as a folder of parts."""
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base_dir}/{name}")
+    files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (f"{base_dir}/{name}", "*") if files.getFileStatus(table).isDirectory() else (base_dir, name)
+
+
 def _camera_run(spark: SparkSession, base_dir: str) -> str:
     out = new_run_dir(spark, "camera-stream")
     schema = q.photos(spark, base_dir).schema
-    job = ingest.start_camera_ingest(spark, base_dir, PHOTO_FILE, schema,
+    job = ingest.start_camera_ingest(spark, *_landing(spark, base_dir, PHOTO_FILE), schema,
                                      q.aliases(spark, base_dir), out, f"{out}/_checkpoint")
     job.awaitTermination()
     return out
@@ -42,7 +49,7 @@ def daily_detections_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_sensor_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_run_dir(spark, "sensor-stream")
     schema = q.logger(spark, base_dir).schema
-    job = ingest.start_sensor_ingest(spark, base_dir, READING_FILE, schema, out,
+    job = ingest.start_sensor_ingest(spark, *_landing(spark, base_dir, READING_FILE), schema, out,
                                      f"{out}/_checkpoint")
     job.awaitTermination()
     return ingest.current_readings(spark, f"{out}/readings")
@@ -51,8 +58,8 @@ def stream_sensor_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def refresh_fact_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_run_dir(spark, "fact-refresh")
     job = ingest.start_fact_refresh(
-        spark, base_dir, PHOTO_FILE, q.photos(spark, base_dir).schema, READING_FILE,
-        q.logger(spark, base_dir).schema, q.aliases(spark, base_dir), out,
+        spark, *_landing(spark, base_dir, PHOTO_FILE), q.photos(spark, base_dir).schema,
+        *_landing(spark, base_dir, READING_FILE), q.logger(spark, base_dir).schema, q.aliases(spark, base_dir), out,
         f"{out}/_checkpoint")
     job.awaitTermination()
     return ingest.current_fact(spark, f"{out}/fact")

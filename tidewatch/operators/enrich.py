@@ -3,7 +3,7 @@
 The only row-order dependency is the tidal change (depth minus the previous
 row's depth), computed within blocks of ``seq`` with a one-row halo so no
 window spans a whole site. Site statistics (median, minimum and maximum
-depth) are one row per site, joined back by site.
+depth) are one row per site, saved and joined back by a checked broadcast.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions import bins
+from tidewatch.operators.dims import join_per_key
 from tidewatch.operators.quantiles import exact_quantiles
 from tidewatch.operators.series import with_halo
+from tidewatch.session import saved
 
 # Rows per block for windows along ``seq``; the halo adds a few rows per block.
 DEFAULT_BLOCK_ROWS = 1_000_000
@@ -46,7 +48,7 @@ def depth_stats(fact: DataFrame) -> DataFrame:
 def enrich(fact: DataFrame, rows_per_block: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Fact rows plus tidal change and state, gate classes and tidal phase."""
     df = with_tidal_change(fact, rows_per_block)
-    df = df.join(depth_stats(fact), "site_code", "left")
+    df = join_per_key(df, saved(depth_stats(fact), "depth-stats"), ["site_code"], "left")
     mtr = bins.gate_class(bins.MTR_BINS, "right", plain=True)
     hinge = bins.gate_class(bins.HINGE_BINS, "right", plain=True)
     phase = bins.tidal_phase("depth", F.col("min_depth"), F.col("max_depth"))

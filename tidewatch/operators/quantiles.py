@@ -8,9 +8,13 @@ here narrows each target to a thin band of values first:
    values a few rank-errors below and above each target probability.
 2. A second pass counts, per key, the values below each band exactly and
    keeps only the values inside the band (about 8 / accuracy of them).
-3. Ranks inside the band come from a window over (key, target) - a small
-   partition - which yields the two order statistics around position
-   (n - 1) * p, interpolated linearly like the usual default.
+3. Inside the band, equal values are counted before anything is ordered.
+   Running totals over the distinct values of a (key, target) - a small
+   partition - give the two order statistics around position (n - 1) * p,
+   interpolated linearly like the usual default.
+
+The per-key tables between the passes are saved and joined by a checked
+broadcast, so the values themselves are never hashed by key.
 
 If the sketch ever misses a target the band widens to the key's whole range
 for that key and target only, so the answer stays exact.
@@ -21,6 +25,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.operators.dims import join_per_key
+from tidewatch.session import saved
+
 SKETCH_ACCURACY = 10_000
 # Sketch accuracy used to locate the exact band: about 8 / accuracy of a
 # key's values (0.008%) are ranked in one window partition.
@@ -52,10 +59,10 @@ def exact_quantiles(df: DataFrame, keys: list[str], col: str, probs: dict[str, f
         targets.append(F.struct(
             F.lit(name).alias("q"), k.alias("k"), (pos - k).alias("frac"),
             F.col("_band")[2 * i].alias("lo"), F.col("_band")[2 * i + 1].alias("hi")))
-    t = stats.select(*keys, "n", "_min", "_max", F.explode(F.array(*targets)).alias("t")) \
-        .select(*keys, "n", "_min", "_max", "t.*")
+    t = saved(stats.select(*keys, "n", "_min", "_max", F.explode(F.array(*targets)).alias("t"))
+              .select(*keys, "n", "_min", "_max", "t.*"), "quantile-bands")
     # Exact count below each band; verify the band holds ranks k and k+1.
-    joined = vals.join(t.select(*keys, "q", "lo", "hi"), keys)
+    joined = join_per_key(vals, t.select(*keys, "q", "lo", "hi"), keys)
     counts = joined.groupBy(*keys, "q").agg(
         F.count_if(F.col("_v") < F.col("lo")).alias("below"),
         F.count_if((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))).alias("inside"))
@@ -66,16 +73,15 @@ def exact_quantiles(df: DataFrame, keys: list[str], col: str, probs: dict[str, f
                  F.when(ok, F.col("lo")).otherwise(F.col("_min")).alias("lo"),
                  F.when(ok, F.col("hi")).otherwise(F.col("_max")).alias("hi"),
                  F.when(ok, F.col("below")).otherwise(F.lit(0)).alias("below"))
-    band = vals.join(t.select(*keys, "q", "lo", "hi", "below", "k"), keys) \
-        .filter((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
+    t = saved(t, "quantile-ranks")
+    band = join_per_key(vals, t.select(*keys, "q", "lo", "hi", "below", "k"), keys) \
+        .filter((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))) \
+        .groupBy(*keys, "q", "below", "k", "_v").agg(F.count(F.lit(1)).alias("_same"))
     w = Window.partitionBy(*keys, "q").orderBy("_v")
-    ranked = band.withColumn("_r", F.row_number().over(w) + F.col("below") - 1) \
-        .filter((F.col("_r") == F.col("k")) | (F.col("_r") == F.col("k") + 1))
-    pairs = ranked.groupBy(*keys, "q").agg(
-        F.min_by("_v", "_r").alias("a"), F.max_by("_v", "_r").alias("b"),
-        F.max("_r").alias("_rmax"), F.first("k").alias("_k"))
-    pairs = pairs.withColumn("b", F.when(F.col("_rmax") == F.col("_k"), F.col("a"))
-                             .otherwise(F.col("b")))
+    # Value _v takes the ranks from _end - _same to _end - 1; those of k and k + 1 are wanted.
+    pairs = (band.withColumn("_end", F.sum("_same").over(w) + F.col("below"))
+             .filter((F.col("_end") > F.col("k")) & (F.col("_end") - F.col("_same") <= F.col("k") + 1))
+             .groupBy(*keys, "q").agg(F.min("_v").alias("a"), F.max("_v").alias("b")))
     res = t.select(*keys, "n", "q", "frac").join(pairs, keys + ["q"])
     a, b, f = F.col("a"), F.col("b"), F.col("frac")
     # Same arithmetic as the common linear method (stable near both ends).

@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions import bins
+from tidewatch.operators.dims import join_per_key
 from tidewatch.operators.quantiles import exact_quantiles
+from tidewatch.session import saved
 
 
 def _pct(num: Column, den: Column) -> Column:
@@ -63,14 +65,14 @@ def activity_by_gate(fact: DataFrame) -> DataFrame:
 
 def tide_quartiles(df: DataFrame) -> DataFrame:
     """Per site: exact q25 and q75 of non-NULL depth over the given rows."""
-    return exact_quantiles(df, ["site_code"], "depth", {"q25": 0.25, "q75": 0.75}) \
-        .select("site_code", "q25", "q75")
+    return saved(exact_quantiles(df, ["site_code"], "depth", {"q25": 0.25, "q75": 0.75})
+                 .select("site_code", "q25", "q75"), "tide-quartiles")
 
 
 def with_tide_level(df: DataFrame, quartiles: DataFrame) -> DataFrame:
     """Add ``tide_ordinal`` and ``tide_level``; sites with q25 = q75 get none."""
     q = quartiles.filter(F.col("q25") != F.col("q75"))
-    out = df.join(q, "site_code", "left")
+    out = join_per_key(df, q, ["site_code"], "left")
     ordinal = F.when(F.col("q25").isNotNull(),
                      bins.tide_level_ordinal("depth", F.col("q25"), F.col("q75")))
     return (out.withColumn("tide_ordinal", ordinal)
@@ -89,11 +91,12 @@ def temperature_edges(df: DataFrame) -> DataFrame:
     mm = df.filter(F.col("air_temp_c").isNotNull()).groupBy("site_code").agg(
         F.min("air_temp_c").alias("_lo"), F.max("air_temp_c").alias("_hi"))
     edges = bins.equal_width_edges("_lo", "_hi", 5)
-    return mm.select("site_code", *[e.alias(f"e{i}") for i, e in enumerate(edges)])
+    return saved(mm.select("site_code", *[e.alias(f"e{i}") for i, e in enumerate(edges)]),
+                 "temperature-edges")
 
 
 def with_temperature_bin(df: DataFrame, edges: DataFrame) -> DataFrame:
-    out = df.join(edges, "site_code", "left")
+    out = join_per_key(df, edges, ["site_code"], "left")
     e = [F.col(f"e{i}") for i in range(6)]
     b = bins.bin_ordinal("air_temp_c", e, "right")
     lo = bins.pick(b, e[:5])

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tidewatch.functions import bins
 from tidewatch.functions.text import is_blank
 from tidewatch.operators import rates
+from tidewatch.operators.dims import join_per_key
+from tidewatch.session import saved
 
 
 def detections(fact: DataFrame) -> DataFrame:
@@ -104,8 +106,9 @@ def species_method_comparison(fact: DataFrame) -> DataFrame:
 def species_condition_crosstab(fact: DataFrame, k: int = 8) -> DataFrame:
     """Detection events of the top-k species per MTR class and tide level."""
     top = top_species_by_events(fact, k).select("site_code", "species")
-    leveled = rates.with_tide_level(fact, rates.tide_quartiles(fact))
-    d = leveled.filter(F.col("is_animal_detection")).join(top, ["site_code", "species"], "left_semi")
+    wanted = join_per_key(fact.filter(F.col("is_animal_detection")), saved(top, "top-species"),
+                          ["site_code", "species"], "left_semi")
+    d = rates.with_tide_level(wanted, rates.tide_quartiles(fact))
     dims = F.array(
         F.struct(F.lit("gate").alias("dimension"),
                  bins.gate_class(bins.MTR_BINS, "right").alias("category")),
@@ -143,7 +146,7 @@ def species_name_map(obs_rows: DataFrame) -> DataFrame:
 def estuary_species_summary(fact: DataFrame, sites: DataFrame) -> DataFrame:
     dim = sites.select("site_code", "estuary")
     per_estuary = sites.groupBy("estuary").agg(F.count(F.lit(1)).alias("_n_sites"))
-    d = detections(fact).join(dim, "site_code")
+    d = join_per_key(detections(fact), dim, ["site_code"])
     agg = d.groupBy("estuary", "species").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum(F.coalesce(F.col("count"), F.lit(1.0))).alias("individuals"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import bins
 from tidewatch.operators.series import block_of, ordered_scan, with_halo
-from tidewatch.session import ship_package, work_dir
+from tidewatch.session import saved, ship_package, work_dir
 
 
 def detection_by_tidal_state(enriched: DataFrame) -> DataFrame:
@@ -131,52 +131,63 @@ HYPOTHESIS_GROUPINGS = (("mtr", "_mtr_left"), ("hinge", "_hinge_left"),
 
 
 def peak_hypotheses(enriched: DataFrame) -> DataFrame:
-    """Per site and grouping: peak gate state and peak tidal state.
+    """Per site and grouping: gate state and tidal state of the highest detection rate.
 
-    Over rows in known tidal states, the gate state with the highest
-    detection rate and, separately, the tidal state with the highest rate
-    among rows with a gate state. When the specific-combination peak is
-    'Other', the (MTR class, hinge class) pair inside 'Other' with the
-    highest rate at the peak tidal state is added as a drill-down.
+    Each grouping forms a matrix of detection rates, gate state by known tidal
+    state; the peaks are the row and the column of its highest cell, ties going
+    to the first name. When the specific-combination peak is 'Other', the (MTR
+    class, hinge class) pair inside 'Other' with the highest rate at the peak
+    tidal state is added as a drill-down; rows lacking a class stay out of it.
     """
-    known = enriched.filter((F.col("tidal_state") != bins.UNKNOWN_STATE)).withColumn(
-        "_mtr_left", bins.gate_class(bins.MTR_BINS, "left")).withColumn(
-        "_hinge_left", bins.gate_class(bins.HINGE_BINS, "left"))
+    rate = (F.sum("_d") / F.sum("_n")).alias("rate")
+    # A few hundred rows per site carry all that follows.
+    counts = saved(
+        enriched.filter(F.col("tidal_state") != bins.UNKNOWN_STATE)
+        .withColumn("_mtr_left", bins.gate_class(bins.MTR_BINS, "left"))
+        .withColumn("_hinge_left", bins.gate_class(bins.HINGE_BINS, "left"))
+        .groupBy("site_code", "tidal_state", "mtr_class", "hinge_class", *[c for _, c in HYPOTHESIS_GROUPINGS])
+        .agg(F.count(F.lit(1)).alias("_n"), F.count_if("is_animal_detection").alias("_d")), "gate-tide-counts")
     arr = F.array(*[F.struct(F.lit(g).alias("grouping"), F.col(c).alias("gate_state"))
                     for g, c in HYPOTHESIS_GROUPINGS])
-    rows = (known.select("site_code", "tidal_state", "is_animal_detection", "mtr_class",
-                         "hinge_class", F.inline(arr))
-            .filter(F.col("gate_state").isNotNull()))
-    by_gate = rows.groupBy("site_code", "grouping", "gate_state").agg(
-        (F.count_if(F.col("is_animal_detection")) / F.count(F.lit(1))).alias("rate"))
-    by_tide = rows.groupBy("site_code", "grouping", "tidal_state").agg(
-        (F.count_if(F.col("is_animal_detection")) / F.count(F.lit(1))).alias("rate"))
-    wg = Window.partitionBy("site_code", "grouping").orderBy(F.col("rate").desc(), "gate_state")
-    wt = Window.partitionBy("site_code", "grouping").orderBy(F.col("rate").desc(), "tidal_state")
-    pg = by_gate.withColumn("_r", F.row_number().over(wg)).filter("_r = 1").select(
-        "site_code", "grouping", F.col("gate_state").alias("peak_gate_state"),
-        F.col("rate").alias("gate_state_rate"))
-    pt = by_tide.withColumn("_r", F.row_number().over(wt)).filter("_r = 1").select(
-        "site_code", "grouping", F.col("tidal_state").alias("peak_tidal_state"),
-        F.col("rate").alias("tidal_state_rate"))
-    peaks = pg.join(pt, ["site_code", "grouping"])
-    other = peaks.filter((F.col("grouping") == "specific")
-                         & (F.col("peak_gate_state") == "Other")).select(
-        "site_code", "peak_tidal_state")
-    inside = (known.filter(F.col("specific_gate_combo") == "Other")
-              .join(other, (known["site_code"] == other["site_code"])
-                    & (known["tidal_state"] == other["peak_tidal_state"]))
-              .drop(other["site_code"])
-              .groupBy("site_code", "mtr_class", "hinge_class")
-              .agg((F.count_if(F.col("is_animal_detection")) / F.count(F.lit(1))).alias("drill_rate")))
-    wd = Window.partitionBy("site_code").orderBy(
-        F.col("drill_rate").desc(), F.col("mtr_class").asc_nulls_last(),
-        F.col("hinge_class").asc_nulls_last())
-    drill = (inside.withColumn("_r", F.row_number().over(wd)).filter("_r = 1")
+    keys = ["site_code", "grouping"]
+    cells = (counts.select("site_code", "tidal_state", "_n", "_d", F.inline(arr))
+             .filter(F.col("gate_state").isNotNull())
+             .groupBy(*keys, "gate_state", "tidal_state").agg(rate))
+    top = cells.withColumn("_top", F.max("rate").over(Window.partitionBy(*keys))).filter("rate = _top")
+    peaks = top.groupBy(*keys).agg(F.min("gate_state").alias("peak_gate_state"),
+                                   F.min("tidal_state").alias("peak_tidal_state"),
+                                   F.first("rate").alias("peak_rate"))
+    other = peaks.filter((F.col("grouping") == "specific") & (F.col("peak_gate_state") == "Other")).select(
+        "site_code", F.col("peak_tidal_state").alias("tidal_state"))
+    inside = (counts.filter(F.col("specific_gate_combo") == "Other").dropna(subset=["mtr_class", "hinge_class"])
+              .join(other, ["site_code", "tidal_state"])
+              .groupBy("site_code", "mtr_class", "hinge_class").agg(rate))
+    order = Window.partitionBy("site_code").orderBy(F.col("rate").desc(), "mtr_class", "hinge_class")
+    drill = (inside.withColumn("_r", F.row_number().over(order)).filter("_r = 1")
              .select("site_code", F.lit("specific").alias("grouping"),
                      F.col("mtr_class").alias("drill_mtr_class"),
-                     F.col("hinge_class").alias("drill_hinge_class"), "drill_rate"))
-    return peaks.join(drill, ["site_code", "grouping"], "left")
+                     F.col("hinge_class").alias("drill_hinge_class"), F.col("rate").alias("drill_rate")))
+    return peaks.join(drill, keys, "left")
+
+
+def activity_by_gate_combo(enriched: DataFrame) -> DataFrame:
+    """How often cameras were active in each simple and each specific gate state."""
+    arr = F.array(F.struct(F.lit("simple").alias("grouping"), F.col("simple_gate_state").alias("gate_state")),
+                  F.struct(F.lit("specific").alias("grouping"), F.col("specific_gate_combo").alias("gate_state")))
+    per = (enriched.select("site_code", "has_camera_data", F.inline(arr))
+           .groupBy("site_code", "grouping", "gate_state")
+           .agg(F.count(F.lit(1)).alias("rows"), F.count_if("has_camera_data").alias("camera_rows")))
+    rate = F.col("camera_rows") / F.col("rows")
+    return per.withColumn("activity_rate", rate).withColumn("activity_pct", F.lit(100.0) * rate)
+
+
+def hourly_detection_profile(enriched: DataFrame) -> DataFrame:
+    """Detection efficiency by hour of day and tidal state, to tell night effects from tide effects."""
+    known = enriched.filter(F.col("has_camera_data") & (F.col("tidal_state") != bins.UNKNOWN_STATE))
+    per = (known.groupBy("site_code", F.hour("ts").alias("hour"), "tidal_state")
+           .agg(F.count(F.lit(1)).alias("observations"), F.count_if("is_animal_detection").alias("detections")))
+    rate = F.col("detections") / F.col("observations")
+    return per.withColumn("detection_rate", rate).withColumn("detection_pct", F.lit(100.0) * rate)
 
 
 # ------------------------------------------------------ smoothing, extrema

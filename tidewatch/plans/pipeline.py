@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions import bins
-from tidewatch.operators import rates, species, tides
+from tidewatch.operators import audits, rates, sampling, species, statistics, tides
 from tidewatch.operators.combine import build_fact
 from tidewatch.operators.enrich import enrich
 from tidewatch.plans import queries as q
@@ -40,7 +40,9 @@ def dual_framework_report(fact: DataFrame) -> DataFrame:
     detection rows by camera rows, per factor (MTR and hinge class, tide
     level, temperature bin, species) and category; framework 'overview'
     holds the site totals of both (activity share of all rows, detection
-    share of all rows and of camera rows).
+    share of all rows and of camera rows). Factor 'mtr_compared' has both rates
+    over the same right-closed MTR classes, so that they can be set against
+    each other.
     """
     def gate_ord(spec):
         return F.coalesce(*[F.when(F.col("category") == lbl, F.lit(i + 1))
@@ -69,6 +71,11 @@ def dual_framework_report(fact: DataFrame) -> DataFrame:
         rates.site_counts(fact).select("site_code", "camera_rows"), "site_code")
     parts.append(_framework_rows(sp, "detection", "species", "species", None, "camera_rows",
                                  "detection_events"))
+    parts.append(_framework_rows(sp.join(rates.site_counts(fact).select("site_code", "total_rows"), "site_code"),
+                                 "activity", "species", "species", None, "total_rows", "detection_events"))
+    both = rates.compare_gate_rates(fact)
+    for framework, den, num in (("activity", "rows", "camera_rows"), ("detection", "camera_rows", "detections")):
+        parts.append(_framework_rows(both, framework, "mtr_compared", "category", gate_ord(bins.MTR_BINS), den, num))
     ov = rates.site_counts(fact)
     parts.append(_framework_rows(ov.withColumn("category", F.lit("camera rows / all rows")),
                                  "overview", "site", "category", F.lit(1), "total_rows",
@@ -86,7 +93,7 @@ def dual_framework_report(fact: DataFrame) -> DataFrame:
     return out.select(*REPORT_COLUMNS)
 
 
-# Result tables written by the full run: name -> function of (fact, enriched).
+# Result tables written by the full run: name -> function of (fact, enriched fact).
 RESULT_TABLES = {
     "species_summary": lambda f, e: species.species_summary(f),
     "species_detection_rates": lambda f, e: species.species_detection_rates(f),
@@ -110,6 +117,15 @@ RESULT_TABLES = {
     "peak_phase": lambda f, e: tides.peak_phase(tides.detection_by_phase(e)),
     "species_tide_preferences": lambda f, e: tides.species_tide_preferences(e),
     "tide_extrema": lambda f, e: tides.tide_extrema(f),
+    "chi_square_gate": lambda f, e: statistics.chi_square_gate(f),
+    "chi_square_tide": lambda f, e: statistics.chi_square_tide(e),
+    "peak_hypotheses": lambda f, e: tides.peak_hypotheses(e),
+    "phase_polar_series": lambda f, e: tides.phase_polar_series(tides.detection_by_phase(e)),
+    "camera_counts_by_condition": lambda f, e: rates.camera_counts_by_condition(f),
+    "camera_counts_by_calendar": lambda f, e: rates.camera_counts_by_calendar(f),
+    "camera_performance": lambda f, e: rates.camera_performance(f),
+    "species_share_with_others": lambda f, e: species.species_share_with_others(f, 8),
+    "sample_rows": lambda f, e: sampling.sample_rows(f),
 }
 
 
@@ -127,9 +143,11 @@ def run_full_analysis(spark: SparkSession, photos: DataFrame, logger: DataFrame,
     enrich(fact).write.mode("errorifexists").parquet(enriched_path)
     enriched = spark.read.parquet(enriched_path)
     written = [("fact", fact_path), ("enriched", enriched_path)]
-    for name, make in RESULT_TABLES.items():
+    tables = {name: make(fact, enriched) for name, make in RESULT_TABLES.items()}
+    tables["water_quality_series"] = audits.water_quality_series(photos)
+    for name, table in tables.items():
         path = f"{out_dir}/{name}"
-        make(fact, enriched).write.mode("errorifexists").parquet(path)
+        table.write.mode("errorifexists").parquet(path)
         written.append((name, path))
     rows = [(name, path, spark.read.parquet(path).count()) for name, path in written]
     return spark.createDataFrame(rows, "table string, path string, rows long")

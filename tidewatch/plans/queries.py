@@ -9,7 +9,9 @@ table and the enriched fact table are materialized once per session (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.operators import (audits, rates, sampling, species, statistics,
@@ -21,6 +23,8 @@ from tidewatch.plans.store import materialized
 from tidewatch.sources import camera, raw, sensors, sinks
 from tidewatch.session import new_run_dir
 
+log = logging.getLogger(__name__)
+
 
 # ------------------------------------------------------------------ inputs
 
@@ -47,9 +51,7 @@ def _inputs(base_dir: str, *names: str) -> list[str]:
 def fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact table, materialized once per session and inputs."""
     def build():
-        obs = camera.observations(photos(spark, base_dir), aliases(spark, base_dir),
-                                  dedupe=False)
-        return build_fact(obs, sensors.readings(logger(spark, base_dir)))
+        return build_fact(ingest_camera_photos(spark, base_dir), ingest_sensor_readings(spark, base_dir))
     t = materialized(spark, "fact", _inputs(base_dir, raw.CAMERA_PHOTOS, raw.GATE_READINGS,
                                             raw.SPECIES_ALIASES), build)
     return t.select(*FACT_COLUMNS)
@@ -66,15 +68,30 @@ def enriched(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ ingest
 
 def ingest_camera_photos(spark: SparkSession, base_dir: str) -> DataFrame:
-    return camera.observations(photos(spark, base_dir), aliases(spark, base_dir))
+    """The written observations table; photos dropped for want of a valid time are logged."""
+    report = Observation("photos")
+
+    def build():
+        return camera.observations(photos(spark, base_dir), aliases(spark, base_dir), report=report)
+
+    def tell():
+        log.warning("%d photos without a valid time dropped", report.get["dropped"])
+
+    return materialized(spark, "observations", _inputs(base_dir, raw.CAMERA_PHOTOS, raw.SPECIES_ALIASES),
+                        build, tell)
 
 
 def ingest_sensor_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sensors.readings(logger(spark, base_dir))
+    """The written table of typed readings."""
+    return materialized(spark, "readings", _inputs(base_dir, raw.GATE_READINGS),
+                        lambda: sensors.readings(logger(spark, base_dir)))
 
 
 def build_fact_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fact(spark, base_dir)
+    """The fact table, written partitioned by site and date and read back."""
+    path = new_run_dir(spark, "fact-by-date") + "/table"
+    sinks.write_fact_table(fact(spark, base_dir), path)
+    return sinks.read_fact_table(spark, path)
 
 
 def enrich_fact_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,7 +110,10 @@ def export_fact_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repair_blank_species(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sinks.repair_blank_species(photos(spark, base_dir))
+    """The repaired sheet, written to a new path; the number of changed rows is logged."""
+    path = new_run_dir(spark, "repaired-sheet") + "/table"
+    log.warning("%d rows repaired", sinks.write_repaired_sheet(photos(spark, base_dir), path))
+    return spark.read.parquet(path)
 
 
 def species_name_map(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -194,6 +214,14 @@ def peak_condition(spark, base_dir):
     return tides.peak_condition(tides.gate_tide_matrix(e), tides.gate_combo_tide_matrix(e))
 
 
+def activity_by_gate_combo(spark, base_dir):
+    return tides.activity_by_gate_combo(enriched(spark, base_dir))
+
+
+def hourly_detection_profile(spark, base_dir):
+    return tides.hourly_detection_profile(enriched(spark, base_dir))
+
+
 def species_tide_preferences(spark, base_dir):
     return tides.species_tide_preferences(enriched(spark, base_dir))
 
@@ -286,19 +314,11 @@ def water_quality_correlation(spark, base_dir):
 # -------------------------------------------------------------- statistics
 
 def chi_square_gate(spark, base_dir):
-    from tidewatch.functions import bins
-    f = fact(spark, base_dir).withColumn("_bin", bins.gate_class(bins.MTR_IMPACT_BINS, "right"))
-    return statistics.chi_square(f.filter(F.col("_bin").isNotNull()), ["site_code"],
-                                 "has_camera_data", "_bin")
+    return statistics.chi_square_gate(fact(spark, base_dir))
 
 
 def chi_square_tide(spark, base_dir):
-    e = enriched(spark, base_dir).filter(F.col("tidal_state") != "Unknown")
-    enough = e.groupBy("site_code").agg(F.count_if("is_animal_detection").alias("_d")) \
-        .filter(F.col("_d") > 20)
-    res = statistics.chi_square(e.join(enough, "site_code", "left_semi"), ["site_code"],
-                                "is_animal_detection", "tidal_state")
-    return res.withColumn("significant", F.col("p_value") < 0.05)
+    return statistics.chi_square_tide(enriched(spark, base_dir))
 
 
 def activity_glm(spark, base_dir):

@@ -12,7 +12,6 @@ table. Writing a table also cuts the lineage of the plans built on it.
 from __future__ import annotations
 
 import hashlib
-import os
 import threading
 from collections.abc import Callable
 
@@ -24,30 +23,33 @@ _LOCK = threading.RLock()
 _TABLES: dict[tuple, str] = {}
 
 
-def _fingerprint(paths: list[str]) -> str:
-    h = hashlib.sha1()
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Hash of the tables' paths and of their files' names, sizes and times, on any file system.
+
+    A table is a file or a flat folder of files.
+    """
+    found = []
     for p in sorted(paths):
-        h.update(p.encode())
-        local = p.replace("file:", "", 1)
-        if os.path.exists(local):
-            for root, _, files in os.walk(local):
-                for f in sorted(files):
-                    st = os.stat(os.path.join(root, f))
-                    h.update(f"{f}:{st.st_size}:{st.st_mtime_ns}".encode())
-    return h.hexdigest()
-
-
-def materialized(spark: SparkSession, name: str, inputs: list[str],
-                 build: Callable[[], DataFrame], partition_by: tuple = ()) -> DataFrame:
-    """Return table ``name`` built from ``inputs``, writing it once per session."""
-    key = (id(spark._jsparkSession), name, _fingerprint(inputs))
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p)
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found += [p, *(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}"
+                       for f in files.listStatus(path))]
+    return hashlib.sha1("\n".join(found).encode()).hexdigest()
+
+
+def materialized(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame],
+                 written: Callable[[], None] | None = None) -> DataFrame:
+    """Return table ``name`` built from ``inputs``, writing it once per session.
+
+    ``written`` is called after the table has been written.
+    """
+    key = (id(spark._jsparkSession), name, fingerprint(spark, inputs))
     with _LOCK:
         path = _TABLES.get(key)
         if path is None:
             path = new_run_dir(spark, name) + "/table"
-            writer = build().write.mode("errorifexists")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(path)
+            build().write.mode("errorifexists").parquet(path)
             _TABLES[key] = path
+            if written:
+                written()
     return spark.read.parquet(path)

@@ -2,22 +2,27 @@
 
 Each function starts its stream over the table file in ``base_dir`` with an
 ``availableNow`` trigger, waits until every available row is processed and
-returns the resulting table. State and checkpoints go to a fresh folder
-under the session's working folder. Run continuously, the same jobs use a
+returns the resulting table. State and checkpoints go to a folder under the
+session's working folder that belongs to the job and its input, so a second call
+resumes where the first one stopped. Run continuously, the same jobs use a
 processing-time trigger over a landing folder that receives new files.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.plans import queries as q
-from tidewatch.session import new_run_dir
+from tidewatch.plans.store import fingerprint
+from tidewatch.session import work_dir
 from tidewatch.sources import raw
 from tidewatch.streaming import ingest
 
 PHOTO_FILE = f"{raw.CAMERA_PHOTOS}.parquet"
 READING_FILE = f"{raw.GATE_READINGS}.parquet"
+ALIAS_FILE = f"{raw.SPECIES_ALIASES}.parquet"
 
 
 def _landing(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
@@ -27,8 +32,19 @@ def _landing(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
     return (f"{base_dir}/{name}", "*") if files.getFileStatus(table).isDirectory() else (base_dir, name)
 
 
+def _job_dir(spark: SparkSession, label: str, base_dir: str, *names: str) -> str:
+    """Folder of a job's results and progress, the same on every call.
+
+    A table folder may receive further files; a table stored as one file counts as
+    another input once that file is replaced.
+    """
+    single = [f"{base_dir}/{n}" for n in names if _landing(spark, base_dir, n)[1] != "*"]
+    key = hashlib.sha1(f"{base_dir} {names} {fingerprint(spark, single)}".encode()).hexdigest()[:16]
+    return f"{work_dir(spark)}/{label}-{key}"
+
+
 def _camera_run(spark: SparkSession, base_dir: str) -> str:
-    out = new_run_dir(spark, "camera-stream")
+    out = _job_dir(spark, "camera-stream", base_dir, PHOTO_FILE, ALIAS_FILE)
     schema = q.photos(spark, base_dir).schema
     job = ingest.start_camera_ingest(spark, *_landing(spark, base_dir, PHOTO_FILE), schema,
                                      q.aliases(spark, base_dir), out, f"{out}/_checkpoint")
@@ -47,7 +63,7 @@ def daily_detections_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_sensor_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "sensor-stream")
+    out = _job_dir(spark, "sensor-stream", base_dir, READING_FILE)
     schema = q.logger(spark, base_dir).schema
     job = ingest.start_sensor_ingest(spark, *_landing(spark, base_dir, READING_FILE), schema, out,
                                      f"{out}/_checkpoint")
@@ -56,7 +72,7 @@ def stream_sensor_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def refresh_fact_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "fact-refresh")
+    out = _job_dir(spark, "fact-refresh", base_dir, PHOTO_FILE, READING_FILE, ALIAS_FILE)
     job = ingest.start_fact_refresh(
         spark, *_landing(spark, base_dir, PHOTO_FILE), q.photos(spark, base_dir).schema,
         *_landing(spark, base_dir, READING_FILE), q.logger(spark, base_dir).schema, q.aliases(spark, base_dir), out,

@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidewatch.functions.text import (is_blank, null_if_missing, strip_ws,
@@ -91,7 +91,9 @@ def parsed_photos(photos: DataFrame, dedupe: bool = True) -> DataFrame:
              for c in SONDE_COLUMNS]
     camera = (null_if_missing("camera") if "camera" in photos.columns
               else F.lit(None).cast("string"))
-    df = photos.select(
+    if dedupe:  # before parsing, which then runs in as many tasks as the shuffle has
+        photos = photos.dropDuplicates(["obs_id"])
+    return photos.select(
         F.col("obs_id").cast("bigint").alias("obs_id"),
         F.col("site_code"),
         camera.alias("camera"),
@@ -99,7 +101,6 @@ def parsed_photos(photos: DataFrame, dedupe: bool = True) -> DataFrame:
         *sonde,
         F.array(*[_slot_struct(s) for s in slots]).alias("slots"),
     )
-    return df.dropDuplicates(["obs_id"]) if dedupe else df
 
 
 def species_rows(df: DataFrame) -> DataFrame:
@@ -140,16 +141,20 @@ def standardize_species(df: DataFrame, aliases: DataFrame | None,
 
 
 def observation_rows(photos: DataFrame, aliases: DataFrame | None,
-                     dedupe: bool = True) -> DataFrame:
+                     dedupe: bool = True, report: Observation | None = None) -> DataFrame:
     """Observation rows with the helper columns ``raw`` and ``empty_photo``.
 
-    Photos without a valid time are dropped here.
+    Photos without a valid time are dropped here; ``report`` gets their number as
+    ``dropped`` when the rows are computed.
     """
-    parsed = parsed_photos(photos, dedupe=dedupe).filter(F.col("ts").isNotNull())
+    parsed = parsed_photos(photos, dedupe=dedupe)
+    if report is not None:
+        parsed = parsed.observe(report, F.count_if(F.col("ts").isNull()).alias("dropped"))
+    parsed = parsed.filter(F.col("ts").isNotNull())
     return standardize_species(species_rows(parsed), aliases)
 
 
 def observations(photos: DataFrame, aliases: DataFrame | None,
-                 dedupe: bool = True) -> DataFrame:
+                 dedupe: bool = True, report: Observation | None = None) -> DataFrame:
     """The typed observations table, keyed by (obs_id, slot)."""
-    return observation_rows(photos, aliases, dedupe).select(*OBSERVATION_COLUMNS)
+    return observation_rows(photos, aliases, dedupe, report).select(*OBSERVATION_COLUMNS)

@@ -4,7 +4,8 @@ Camera and logger sheets are read with every field as a string, exactly as
 exported; the ingest steps cast them. Parquet inputs keep their stored
 schema (string fields plus the typed ``ingested_at``); CSV inputs are read
 with a header and no type inference, and their headers are normalised to
-snake case so "Species 1 Count" and "species_1_count" mean the same column.
+snake case so "Species 1 Count" and "species_1_count" mean the same column;
+the loggers' own export headers get the names of the stored table.
 """
 
 from __future__ import annotations
@@ -20,6 +21,17 @@ MONITORING_SITES = "monitoring_sites"
 SPECIES_ALIASES = "species_aliases"
 
 
+# Headers of exported CSV sheets, in snake case, and the names that the jobs use.
+EXPORT_HEADERS = {
+    "datetime": "date_time",
+    "gate_opening_mtr_degrees": "gate_mtr_deg",
+    "gate_opening_top_hinge_degrees": "gate_hinge_deg",
+    "tidal_level_outside_tidegate_m": "level_outside_m",
+    "tidal_level_inside_tidegate_m": "level_inside_m",
+    "wind_speed_km_h": "wind_kmh",
+}
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of one named table stored as ``<base_dir>/<name>.parquet``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -35,27 +47,14 @@ def read_sheet(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     if fmt == "csv":
         df = (spark.read.option("header", True).option("inferSchema", False)
               .option("multiLine", True).option("escape", '"').csv(path))
-        return df.toDF(*[snake_case(c) for c in df.columns])
+        names = [snake_case(c) for c in df.columns]
+        return df.toDF(*[EXPORT_HEADERS.get(n, n) for n in names])
     return spark.read.format(fmt).load(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster runs.
-
-    A single unsplittable file would otherwise put every row's parsing in
-    one task. Large inputs already arrive in many splits and pass through
-    unchanged, so the extra shuffle only ever moves small inputs.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet``; sheets are spread for parallel parsing."""
-    df = spark.read.parquet(table_path(base_dir, name))
-    return spread(df) if name in (CAMERA_PHOTOS, GATE_READINGS) else df
+    """Read ``<base_dir>/<name>.parquet``."""
+    return spark.read.parquet(table_path(base_dir, name))
 
 
 def require_columns(df: DataFrame, *groups, what: str = "input") -> None:

@@ -24,6 +24,7 @@ MEASURES = (
     ("level_inside_m", "depth_inside"),
     ("wind_kmh", "wind_kmh"),
 )
+OTHER_FIELDS = ("site_code", "date_time", "date", "time", "ingested_at")
 MEASURE_NAMES = tuple(m for _, m in MEASURES)
 ZERO_MEANS_MISSING = ("depth", "depth_inside")
 
@@ -39,9 +40,17 @@ def reading_time(raw: DataFrame):
 
 
 def readings(raw: DataFrame) -> DataFrame:
-    """Typed readings: one row per raw row with a valid time."""
+    """Typed readings: one row per raw row with a valid time.
+
+    A measure that the sheet lacks is null. A column that is neither a measure nor
+    known otherwise raises an error, as a measure under an unknown header would
+    be lost.
+    """
     require_columns(raw, ("date_time", ("date", "time")), what="logger sheet")
     cols = set(raw.columns)
+    unknown = sorted(cols - {f for f, _ in MEASURES} - set(OTHER_FIELDS))
+    if unknown:
+        raise ValueError(f"logger sheet has unknown column(s): {', '.join(unknown)}")
     measures = []
     for field, name in MEASURES:
         value = to_number(field) if field in cols else F.lit(None).cast("double")

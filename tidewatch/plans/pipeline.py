@@ -1,8 +1,8 @@
 """Whole-analysis jobs: the dual-framework report and the full run.
 
 ``run_full_analysis`` builds the fact table once from the raw sheets,
-writes it partitioned by site and date, reads it back (cutting the
-lineage) and writes every result table from that one copy.
+writes it partitioned by site and date, and writes every result table
+from one saved copy of it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from tidewatch.operators import audits, rates, sampling, species, statistics, ti
 from tidewatch.operators.combine import build_fact
 from tidewatch.operators.enrich import enrich
 from tidewatch.plans import queries as q
-from tidewatch.session import new_run_dir
+from tidewatch.session import new_run_dir, saved
 from tidewatch.sources import camera, sensors, sinks
 
 REPORT_COLUMNS = ("site_code", "framework", "factor", "category", "ordinal", "denominator",
@@ -137,8 +137,9 @@ def run_full_analysis(spark: SparkSession, photos: DataFrame, logger: DataFrame,
     """
     obs = camera.observations(photos, aliases, dedupe=False)
     fact_path = f"{out_dir}/fact"
-    sinks.write_fact_table(build_fact(obs, sensors.readings(logger)), fact_path)
-    fact = sinks.read_fact_table(spark, fact_path)
+    # The analyses scan every site and day, so they read a copy in few large files.
+    fact = saved(build_fact(obs, sensors.readings(logger)), "fact")
+    sinks.write_fact_table(fact, fact_path)
     enriched_path = f"{out_dir}/enriched"
     enrich(fact).write.mode("errorifexists").parquet(enriched_path)
     enriched = spark.read.parquet(enriched_path)

@@ -143,6 +143,24 @@ def test_tide_extrema_match_greedy(fact, fact_pd, block):
             assert mine == want, (site, kind)
 
 
+def test_tide_extrema_of_noisy_and_rising_series(spark):
+    # Made-up depths: noise alone, and noise on a rise, where every peak tops the one before.
+    rng = np.random.default_rng(8)
+    noise = rng.normal(size=(2, 3000))
+    series = {"noisy": noise[0], "rising": noise[1] + 0.1 * np.arange(3000)}
+    frame = pd.DataFrame([(s, i + 1, pd.Timestamp("2024-01-01") + pd.Timedelta(minutes=30 * i), d)
+                          for s, v in series.items() for i, d in enumerate(v)],
+                         columns=["site_code", "seq", "ts", "depth"])
+    fact = spark.createDataFrame(frame, "site_code string, seq long, ts timestamp_ntz, depth double")
+    got = tides.tide_extrema(fact, rows_per_block=500).toPandas()
+    for site, v in series.items():
+        # The smoothing has its own test; ties after rounding must come out alike here.
+        s = np.array([round(x, 6) for x in pd.Series(v).rolling(25, center=True).mean().fillna(0)])
+        for kind, sign in (("high", 1), ("low", -1)):
+            mine = sorted(got[(got.site_code == site) & (got.kind == kind)].seq)
+            assert mine == [p + 1 for p in _brute_extrema(sign * s, 20)], (site, kind)
+
+
 def test_chi_square_hand_case_and_tail():
     chi2, dof, p = statistics._chi2_table(np.array([[10.0, 20.0], [20.0, 10.0]]))
     assert dof == 1 and close(chi2, 5.4) and abs(p - 0.020137) < 1e-6

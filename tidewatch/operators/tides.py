@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import bins
 from tidewatch.operators.series import block_of, ordered_scan, with_halo
-from tidewatch.session import saved, ship_package, work_dir
+from tidewatch.session import saved, ship_package
 
 
 def detection_by_tidal_state(enriched: DataFrame) -> DataFrame:
@@ -208,28 +208,25 @@ def smooth_depth(fact: DataFrame, window: int = SMOOTH_WINDOW,
             .select("site_code", "seq", "ts", "depth_smoothed"))
 
 
-def _greedy_keep(pdf: pd.DataFrame, distance: int) -> pd.DataFrame:
-    """Per cluster: keep peaks highest first; each removes others < distance away."""
-    out = []
-    for _, g in pdf.groupby("cluster", sort=False):
-        g = g.sort_values(["height", "seq"], ascending=[False, True])
-        seqs = g["seq"].to_numpy()
-        alive = np.ones(len(seqs), dtype=bool)
-        keep = np.zeros(len(seqs), dtype=bool)
-        for i in range(len(seqs)):
-            if not alive[i]:
-                continue
+def _greedy_keep(peaks: pd.DataFrame, distance: int) -> pd.DataFrame:
+    """Keep peaks highest first; each removes the others less than ``distance`` rows away."""
+    peaks = peaks.sort_values("seq", ignore_index=True)
+    seqs = peaks["seq"].to_numpy()
+    first, last = np.searchsorted(seqs, seqs - distance, "right"), np.searchsorted(seqs, seqs + distance)
+    open_, keep = np.ones(len(seqs), dtype=bool), np.zeros(len(seqs), dtype=bool)
+    for i in np.argsort(-peaks["height"].to_numpy(), kind="stable"):
+        if open_[i]:
             keep[i] = True
-            alive &= np.abs(seqs - seqs[i]) >= distance
-        out.append(g[keep])
-    return pd.concat(out) if out else pdf.iloc[0:0]
+            open_[first[i]:last[i]] = False
+    return peaks[keep]
 
 
-def _peaks(series: DataFrame, value: str, rows_per_block: int) -> DataFrame:
-    """Plateau peaks of ``value`` along ``seq``: runs with lower neighbours.
+def _turns(series: DataFrame, value: str, rows_per_block: int) -> DataFrame:
+    """Highs and lows of ``value`` along ``seq``: runs with two lower or two higher neighbours.
 
     Runs of equal values may cross block edges, so run boundaries are found
-    with an ordered scan (nearest change before and after each row).
+    with an ordered scan (nearest change before and after each row). ``height``
+    is the value, negative for lows, so that both kinds are peaks.
     """
     ext = with_halo(series, "seq", rows_per_block, before=1, after=1)
     w = Window.partitionBy("site_code", "_block").orderBy("seq")
@@ -250,65 +247,52 @@ def _peaks(series: DataFrame, value: str, rows_per_block: int) -> DataFrame:
                              F.when(has_next, F.col("_next")).alias("nb"))).alias("_end"))
     scanned = ordered_scan(marked, ["site_code"], "_block", ["seq"],
                            carries={"start": F.col("_start"), "end": F.col("_end")})
-    a = scanned["prev_start"]["v"]
-    b = scanned["next_end"]["v"]
-    mid = F.floor((a["s"] + b["s"]) / 2)
-    is_peak = ((F.col("seq") == mid) & a["nb"].isNotNull() & b["nb"].isNotNull()
-               & (a["nb"] < F.col("_v")) & (b["nb"] < F.col("_v")))
-    return scanned.filter(is_peak).select("site_code", "seq", "ts", F.col("_v").alias("height"))
+    a, b, v = scanned["prev_start"]["v"], scanned["next_end"]["v"], F.col("_v")
+    kind = (F.when((a["nb"] < v) & (b["nb"] < v), "high")
+            .when((a["nb"] > v) & (b["nb"] > v), "low"))
+    return (scanned.filter(F.col("seq") == F.floor((a["s"] + b["s"]) / 2))
+            .select("site_code", "seq", "ts", kind.alias("kind"),
+                    F.when(kind == "high", v).otherwise(-v).alias("height"))
+            .filter("kind is not null"))
 
 
 def _suppress(peaks: DataFrame, distance: int, rows_per_block: int) -> DataFrame:
     """Greedy suppression of peaks closer than ``distance`` rows, per (site, kind).
 
-    Peaks are numbered along each series with an ordered scan; neighbours
-    come from an equi-join on position +/- 1. A peak with no neighbour
-    within ``distance`` is kept without further work. The others form
-    clusters (a new cluster starts at a gap of ``distance`` or more);
-    clusters are independent, and each (site, kind, block of the cluster
-    start) is resolved in one grouped pandas call.
+    A peak above all others within ``distance`` stays, and those others go.
+    Only peaks near no such winner are left to decide. They form short
+    clusters, at least ``distance`` apart and so independent; the clusters that
+    start in one block of rows are resolved in one grouped pandas call.
     """
-    keys = ["site_code", "kind"]
-    pk = peaks.withColumn("_blk", block_of("seq", rows_per_block))
-    pk = ordered_scan(pk, keys, "_blk", ["seq"], position="_p").withColumn(
-        "_blk", block_of("seq", rows_per_block))
-    prev = pk.select(*keys, (F.col("_p") + 1).alias("_p"), F.col("seq").alias("_prev"))
-    nxt = pk.select(*keys, (F.col("_p") - 1).alias("_p"), F.col("seq").alias("_next"))
-    pk = pk.join(prev, keys + ["_p"], "left").join(nxt, keys + ["_p"], "left")
-    starts = F.col("_prev").isNull() | (F.col("seq") - F.col("_prev") >= distance)
-    alone = starts & (F.col("_next").isNull() | (F.col("_next") - F.col("seq") >= distance))
-    pk = pk.withColumn("_start", starts).withColumn("_alone", alone)
-    isolated = pk.filter("_alone").select(*keys, "seq", "ts", "height")
-    grouped = pk.filter(~F.col("_alone"))
-    grouped = ordered_scan(grouped, keys, "_blk", ["seq"],
-                           carries={"st": F.when(F.col("_start"), F.col("seq"))})
-    grouped = grouped.select(*keys, "seq", "ts", "height",
-                             F.col("prev_st")["v"].alias("cluster"))
-    grouped = grouped.withColumn("_cb", block_of("cluster", rows_per_block))
-    schema = ("site_code string, kind string, seq long, ts timestamp_ntz, height double, "
-              "cluster long, _cb long")
-    kept = grouped.groupBy(*keys, "_cb").applyInPandas(
-        lambda pdf: _greedy_keep(pdf, distance), schema)
-    return isolated.unionByName(kept.select(*keys, "seq", "ts", "height"))
+    keys, near = ["site_code", "kind"], distance - 1
+    order = F.struct(F.col("height"), (-F.col("seq")).alias("first"))
+    w = Window.partitionBy(*keys, "_block").orderBy("seq")
+    around = w.rangeBetween(-near, near)
+    # Each of the three steps looks ``near`` rows further.
+    marked = (with_halo(peaks, "seq", rows_per_block, before=3 * near, after=3 * near)
+              .withColumn("wins", F.max(order).over(around) == order)
+              .withColumn("open", ~F.max("wins").over(around))
+              .withColumn("starts", F.coalesce(~F.max("open").over(w.rangeBetween(-near, -1)), F.lit(True)))
+              .filter("_core and (wins or open)"))
+    marked = saved(marked.select(*keys, "seq", "ts", "height", "wins", "starts"), "peaks")
+    rest = ordered_scan(marked.filter("not wins").withColumn("_block", block_of("seq", rows_per_block)),
+                        keys, "_block", ["seq"], carries={"start": F.when(F.col("starts"), F.col("seq"))})
+    columns = [*keys, "seq", "ts", "height"]
+    rest = rest.select(*columns, F.col("prev_start")["v"].alias("cluster"))
+    kept = (rest.withColumn("_block", block_of("cluster", rows_per_block)).groupBy(*keys, "_block")
+            .applyInPandas(lambda group: _greedy_keep(group[columns], distance), marked.select(*columns).schema))
+    return marked.filter("wins").select(*columns).unionByName(kept)
 
 
 def tide_extrema(fact: DataFrame, distance: int = PEAK_DISTANCE,
                  rows_per_block: int = 1_000_000) -> DataFrame:
     """High and low tides as separated peaks of the rounded smoothed depth."""
     ship_package(fact.sparkSession)
-    sm = smooth_depth(fact, rows_per_block=rows_per_block)
-    s = F.coalesce(F.round("depth_smoothed", 6), F.lit(0.0))
-    base = sm.select("site_code", "seq", "ts", s.alias("s"))
-    peaks = None
-    for kind, expr in (("high", F.col("s")), ("low", -F.col("s"))):
-        found = _peaks(base.withColumn("_x", expr), "_x", rows_per_block) \
-            .withColumn("kind", F.lit(kind))
-        peaks = found if peaks is None else peaks.unionByName(found)
-    # Peaks are few; writing them to the checkpoint folder cuts the long
-    # lineage (fact build, smoothing, run scans) before the suppression scans.
-    work_dir(fact.sparkSession)
-    peaks = peaks.checkpoint()
-    kept = _suppress(peaks, distance, rows_per_block)
+    depth = F.coalesce(F.round("depth_smoothed", 6), F.lit(0.0))
+    smooth = smooth_depth(fact, rows_per_block=rows_per_block).select("site_code", "seq", "ts", depth.alias("depth"))
+    # Saved, because the halo below reads a table several times.
+    smooth = saved(smooth, "smooth-depth")
+    turns = saved(_turns(smooth, "depth", rows_per_block), "turns")
     sign = F.when(F.col("kind") == "high", F.lit(1.0)).otherwise(F.lit(-1.0))
-    return kept.select("site_code", "kind", "seq", "ts",
-                       (F.col("height") * sign).alias("depth_smoothed"))
+    return _suppress(turns, distance, rows_per_block).select(
+        "site_code", "kind", "seq", "ts", (F.col("height") * sign).alias("depth_smoothed"))

@@ -7,6 +7,8 @@ from one saved copy of it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tidewatch.operators import audits, rates, sampling, species, statistics, ti
 from tidewatch.operators.combine import build_fact
 from tidewatch.operators.enrich import enrich
 from tidewatch.plans import queries as q
-from tidewatch.session import new_run_dir, saved
+from tidewatch.session import new_run_dir, saved, ship_package
 from tidewatch.sources import camera, sensors, sinks
 
 REPORT_COLUMNS = ("site_code", "framework", "factor", "category", "ordinal", "denominator",
@@ -129,6 +131,10 @@ RESULT_TABLES = {
 }
 
 
+# Result tables written at the same time; most are small and leave a cluster idle alone.
+AT_ONCE = 6
+
+
 def run_full_analysis(spark: SparkSession, photos: DataFrame, logger: DataFrame,
                       aliases: DataFrame | None, out_dir: str) -> DataFrame:
     """Build and write the fact table, then write every result table.
@@ -143,13 +149,17 @@ def run_full_analysis(spark: SparkSession, photos: DataFrame, logger: DataFrame,
     enriched_path = f"{out_dir}/enriched"
     enrich(fact).write.mode("errorifexists").parquet(enriched_path)
     enriched = spark.read.parquet(enriched_path)
-    written = [("fact", fact_path), ("enriched", enriched_path)]
-    tables = {name: make(fact, enriched) for name, make in RESULT_TABLES.items()}
-    tables["water_quality_series"] = audits.water_quality_series(photos)
-    for name, table in tables.items():
+    tables = {name: lambda make=make: make(fact, enriched) for name, make in RESULT_TABLES.items()}
+    tables["water_quality_series"] = lambda: audits.water_quality_series(photos)
+
+    def write(name: str) -> tuple[str, str]:
         path = f"{out_dir}/{name}"
-        table.write.mode("errorifexists").parquet(path)
-        written.append((name, path))
+        tables[name]().write.mode("errorifexists").parquet(path)
+        return name, path
+
+    ship_package(spark)
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        written = [("fact", fact_path), ("enriched", enriched_path), *pool.map(write, tables)]
     rows = [(name, path, spark.read.parquet(path).count()) for name, path in written]
     return spark.createDataFrame(rows, "table string, path string, rows long")
 

@@ -1,6 +1,9 @@
 import random
 
-from tidewatch.llm.near_documents import drop_near_duplicates, near_duplicates
+import pyarrow as pa
+
+from tidewatch.llm import words
+from tidewatch.llm.near_documents import drop_near_duplicates, near_duplicates, shingle_sets
 
 
 def expected(docs, n):
@@ -40,6 +43,12 @@ def test_matches_brute_force(spark):
     assert got == expected(docs, 2)
 
 
+def test_first_texts_of_a_worker_are_empty(monkeypatch):
+    monkeypatch.setattr(words, "_POWERS", {})
+    found, first = shingle_sets(pa.array(["", None]), 5)
+    assert len(found) == 0 and list(first) == [0, 0, 0]
+
+
 def test_odd_rows(spark):
     same = " ".join(f"w{i}" for i in range(40))
     rows = spark.createDataFrame(

@@ -28,7 +28,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def powers(base: int, n: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for ``i`` below ``n``."""
-    if len(_POWERS.get(base, ())) < n:
+    if base not in _POWERS or len(_POWERS[base]) < n:
         steps = np.full(max(n, SLICE + 1), base, np.uint64)
         steps[0] = 1
         _POWERS[base] = np.multiply.accumulate(steps)

@@ -10,6 +10,8 @@ from tests import bruteforce as bf
 from tidewatch.operators import audits, rates, species, statistics, tides
 from tidewatch.operators.combine import build_fact
 from tidewatch.operators.enrich import enrich
+from tidewatch.operators.quantiles import approx_quantiles
+from tidewatch.plans import queries
 from tidewatch.sources import camera, raw, sensors
 
 
@@ -143,3 +145,66 @@ def test_audits_match_rules(spark, inputs):
         assert sg.loc[(site, "non_numeric_air_temp_c")].value == bad
         zero = sum(1 for v in g.level_outside_m if bf.number(v) == 0)
         assert sg.loc[(site, "zero_depth")].value == zero
+
+
+def test_camera_counts_by_condition(fact, fpd):
+    got = _by(rates.camera_counts_by_condition(fact).toPandas(), ["site_code", "dimension", "ordinal"])
+    for site, g in fpd[fpd.has_camera_data].groupby("site_code"):
+        low, high = g.depth.quantile([0.25, 0.75])
+        want = {"gate": pd.cut(g.mtr_deg, [-1, 5, 39, 63, 88], labels=False) + 1,
+                "tide": (1 + (g.depth > low) + (g.depth > high))[g.depth.notna()],
+                "temperature": pd.cut(g.air_temp_c, 5, labels=False) + 1,
+                "month": pd.to_datetime(g.ts).dt.month}
+        for dimension, ordinal in want.items():
+            mine = got.loc[(site, dimension)].camera_rows
+            assert {i: n for i, n in mine.items() if n} == dict(ordinal.value_counts()), (site, dimension)
+        assert list(got.loc[(site, "temperature")].index) == [1, 2, 3, 4, 5]
+
+
+def _chi2(one, two):
+    seen = pd.crosstab(one, two).to_numpy(float)
+    dof = (seen.shape[0] - 1) * (seen.shape[1] - 1)
+    due = np.outer(seen.sum(1), seen.sum(0)) / seen.sum()
+    return (np.maximum(abs(seen - due) - 0.5 * (dof == 1), 0) ** 2 / due).sum() if dof else 0.0, dof
+
+
+def test_chi_square_tables(fact, fpd):
+    gate = statistics.chi_square_gate(fact).toPandas().set_index("site_code")
+    for site, g in fpd.groupby("site_code"):
+        chi2, dof = _chi2(g.has_camera_data, pd.cut(g.mtr_deg, [-1, 5, 30, 60, 90], labels=False))
+        assert gate.loc[site, "dof"] == dof and abs(gate.loc[site, "chi2"] - chi2) < 1e-6 * max(1, chi2)
+    enriched = enrich(fact)
+    known = enriched.filter("tidal_state != 'Unknown'").toPandas()
+    detections = known.groupby("site_code").is_animal_detection.sum()
+    fewest = int(detections.min())
+    tide = statistics.chi_square_tide(enriched, more_than=fewest).toPandas().set_index("site_code")
+    assert set(tide.index) == set(detections.index[detections > fewest])
+    for site, row in tide.iterrows():
+        g = known[known.site_code == site]
+        chi2, dof = _chi2(g.is_animal_detection, g.tidal_state)
+        assert row.dof == dof and abs(row.chi2 - chi2) < 1e-6 * max(1, chi2)
+        assert row.significant == (row.p_value < 0.05)
+
+
+def test_approximate_quartiles_are_near_in_rank(fact, fpd):
+    got = approx_quantiles(fact, ["site_code"], "depth", {"q25": 0.25, "q75": 0.75}).toPandas().set_index("site_code")
+    for site, g in fpd.groupby("site_code"):
+        depth = g.depth.dropna()
+        assert got.loc[site, "n"] == len(depth)
+        for name, p in (("q25", 0.25), ("q75", 0.75)):
+            value, rank = got.loc[site, name], p * len(depth)
+            assert (depth == value).any()
+            off = max((depth < value).sum() + 1 - rank, rank - (depth <= value).sum())
+            assert off <= max(1, 0.001 * len(depth))
+
+
+def test_approximate_species_tables(spark, data_dir, fpd):
+    base = os.path.join(data_dir, "sf0.001")
+    seen = fpd[fpd.is_animal_detection]
+    events = seen.species.value_counts()
+    top = queries.approx_top_species(spark, base).toPandas().set_index("species").events
+    assert dict(top) == dict(events[events > 0.01 * len(seen)])
+    months = pd.to_datetime(seen.ts).dt.to_period("M").dt.start_time.dt.date
+    want = seen.groupby(["site_code", months]).species.nunique()
+    got = queries.approx_species_richness(spark, base).toPandas().set_index(["site_code", "month"]).n_species
+    assert dict(got) == dict(want)

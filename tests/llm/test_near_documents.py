@@ -59,3 +59,11 @@ def test_odd_rows(spark):
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted(
         [(1, same + " more", None), (None, "all alone", "r"), (5, None, "s"), (6, "", "t")], key=repr)
     assert near_duplicates(rows.where("doc_id > 9")).count() == 0
+
+
+def test_unrelated_texts_without_or_with_one_doc_id_all_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])]
+    copies = [(None, texts[0].upper()), (7, texts[2] + " more"), (8, texts[3])]
+    kept = drop_near_duplicates(spark.createDataFrame(rows + copies, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.lower().removesuffix(" more")) for r in kept) == [(d or 0, t) for d, t in rows]

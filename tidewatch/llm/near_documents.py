@@ -161,7 +161,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     written. Pairs are given up early by their minimum hashes, and links are
     confirmed on the whole sets.
 
-    Returns ``doc_id``, ``_text`` (a hash of the text), ``n_shingles``, ``component_id``
+    Returns ``doc_id``, ``_text`` (a hash of the text), ``_group`` (a number of the group's
+    own; null for documents without words), ``n_shingles``, ``component_id``
     (the smallest ``doc_id`` reachable over links) and ``kept`` (whether it is the
     document's own). Documents without words are linked with nothing. Null
     ``doc_id`` counts only where a group has no other.
@@ -217,7 +218,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "component", F.when(F.col("size") > 0, F.coalesce("component", "name")))
     first = found.where("size > 0").groupBy("component").agg(F.min("_doc").alias("_first"))
     return found.join(first, "component", "left").select(
-        F.col("_doc").alias("doc_id"), "_text", F.col("size").alias("n_shingles"),
+        F.col("_doc").alias("doc_id"), "_text", F.col("component").alias("_group"), F.col("size").alias("n_shingles"),
         F.coalesce("_first", "_doc").alias("component_id"),
         F.coalesce(F.col("_doc") == F.coalesce("_first", "_doc"), F.col("_first").isNull()).alias("kept"))
 
@@ -226,10 +227,12 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """One document of each group of near duplicates, with all its columns.
 
     The one with the smallest ``doc_id`` stays; documents without words all stay,
-    except repeated rows. See :func:`near_duplicates`.
+    except repeated rows. Groups stay apart even if they share a ``doc_id`` or have
+    none. See :func:`near_duplicates`.
     """
+    # Those kept of one group agree in doc_id.
     kept = near_duplicates(docs, words, percent).where("kept").groupBy(
-        F.struct("doc_id").alias("_id"), F.when(F.col("n_shingles") == 0, F.col("_text")).alias("_empty")).agg(
-        F.min("_text").alias("_text")).drop("_empty")
+        "_group", F.when(F.col("_group").isNull(), F.struct("doc_id", "_text")).alias("_empty")).agg(
+        F.min("doc_id").alias("doc_id"), F.min("_text").alias("_text")).select(F.struct("doc_id").alias("_id"), "_text")
     rows = docs.withColumn("_id", F.struct("doc_id")).withColumn("_text", F.xxhash64("text"))
     return rows.join(kept, ["_id", "_text"], "semi").dropDuplicates(["_id", "_text"]).select(*docs.columns)

@@ -82,7 +82,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group of each document among those that share four fifths of their word pairs."""
     docs = _table(spark, base_dir, "documents", "doc_id", "text")
-    return near_documents.near_duplicates(docs, words=2).drop("_text")
+    return near_documents.near_duplicates(docs, words=2).drop("_text", "_group")
 
 
 def near_vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -41,3 +41,10 @@ def test_odd_rows(spark):
                           (None, "other words in a line", "r", 1, 0), (3, None, "s", 0, 0),
                           (4, "", None, 1, 0)], key=repr)
     assert drop_repeated_lines(rows.where("doc_id > 9")).count() == 0
+
+
+def test_repeated_rows_lose_lines_alike(spark):
+    first, second = "first line with words\nsecond line with words", "own line\nfirst line with words\nsecond line with words"
+    rows = spark.createDataFrame([(1, first), *[(2, second)] * 3, *[(None, "x")] * 2], "doc_id long, text string")
+    got = sorted((tuple(r) for r in drop_repeated_lines(rows).collect()), key=repr)
+    assert got == sorted([(1, first, 2, 0), *[(2, "own line", 3, 2)] * 3, *[(None, "x", 1, 0)] * 2], key=repr)

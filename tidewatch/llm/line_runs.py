@@ -51,6 +51,7 @@ def _first_places(runs: DataFrame, keys: list[str]) -> DataFrame:
 def repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
     """Lines (``_doc``, ``_text``, ``line``) covered by a run that also begins earlier.
 
+    ``docs`` has one row for each ``_doc`` and ``_text``.
     A suffix is a document from one line on. Suffixes are ranked by their first
     line, then by two, four and more: the rank of a run of 2n lines follows from
     the ranks of its two halves. Here the rank of a run is the first place where
@@ -108,7 +109,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 4) -> DataFrame:
     rows = (without(docs, ADDED).withColumn("_doc", F.col("doc_id"))
             .withColumn("_text", F.xxhash64("text")))
     gone = repeated_lines(rows.where("text is not null").select(*ROW, "text").withColumn(
-        "_doc", F.struct("_doc")), min_words)
+        "_doc", F.struct("_doc")).dropDuplicates(ROW), min_words)
     gone = gone.groupBy(*ROW).agg(F.sort_array(F.collect_list("line")).alias("_gone"))
     lines = F.split("text", "\n")
     # What is kept lies between two deleted lines, or between one and an end of the text.

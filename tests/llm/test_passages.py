@@ -1,4 +1,5 @@
 import random
+from zlib import crc32
 
 from tidewatch.llm.passages import drop_repeated_passages
 
@@ -54,3 +55,16 @@ def test_odd_rows(spark):
     assert got == sorted([(1, "", "p", 20, 20), (1, "", "q", 20, 20), (1, "", "q", 21, 21),
                           (None, "x " + same, None, 21, 0), (4, "", "r", 0, 0)], key=repr)
     assert drop_repeated_passages(rows.where("doc_id > 9")).count() == 0
+
+
+def test_texts_of_one_doc_id_with_like_checksums_stay_apart(spark):
+    same, seen, i = " ".join(f"w{i}" for i in range(20)), {}, 0
+    while True:  # until a text without the passage agrees with one that has it in 24 bits of the checksum
+        copy, other = f"{same} {i}", f"{i} " + " ".join(f"v{i}" for i in range(25))
+        seen[crc32(copy.encode()) % (1 << 24)] = copy
+        if copy := seen.get(crc32(other.encode()) % (1 << 24)):
+            break
+        i += 1
+    rows = spark.createDataFrame([(1, same), (2, copy), (2, other)], "doc_id long, text string")
+    got = {(r.doc_id, r.text) for r in drop_repeated_passages(rows).collect()}
+    assert got == {(1, same), (2, copy.split()[-1]), (2, other)}

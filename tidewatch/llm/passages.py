@@ -77,17 +77,18 @@ def _kinds(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _places(docs: DataFrame, length: int) -> DataFrame:
-    """Every stretch where it stands. ``place`` holds ``_text``, the first window and the number of windows."""
+    """Every stretch where it stands. ``place`` holds the first window and the number of windows."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 2):
                 words = Words(part.column(2))
                 text, start, count, _, stretch = window_seeds(words, length, SEED)
-                place = (part.column(1).to_numpy()[text] << 38) + (start - words.first[text] << 8) + count
-                yield _batch("stretch _doc place", stretch.view(np.int64), part.column(0).to_numpy()[text], place)
+                place = (start - words.first[text] << 8) + count
+                yield _batch("stretch _doc _text place", stretch.view(np.int64),
+                             *(part.column(i).to_numpy()[text] for i in (0, 1)), place)
 
-    return docs.mapInArrow(find, "stretch long, _doc long, place long")
+    return docs.mapInArrow(find, "stretch long, _doc long, _text long, place long")
 
 
 def _windows(texts: DataFrame, length: int) -> DataFrame:
@@ -146,10 +147,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
         return pd.DataFrame([_kept_words(opened(t), [] if s is None else list(s), length)
                              for t, s in zip(text, spans)], columns=["n_words", "n_removed", "text"])
 
-    crc = F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8"))
     rows = (without(docs, ADDED)
             .withColumn("_doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
-            .withColumn("_text", F.coalesce(crc % (1 << 24), F.lit(0))))
+            .withColumn("_text", F.xxhash64("text")))
     texts = rows.select(*KEY, "text")
     # Batches send each kind of stretch once or twice, so a frequent seed stays small; all of its kinds meet here.
     met = (_kinds(texts, length).repartition("seed").groupBy("seed", "stretch")
@@ -157,8 +157,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     kinds = F.count(F.lit(1)).over(Window.partitionBy("seed"))
     known = met.withColumn("differ", kinds > 1).where("differ or first < last").drop("seed", "last")
     found = saved(_places(texts, length).join(known, "stretch").where("_doc > first or differ").select(
-        "_doc", F.shiftright("place", 38).alias("_text"),
-        F.shiftright("place", 8).bitwiseAND((1 << 30) - 1).alias("start"), F.col("place").bitwiseAND(255).alias("n"),
+        *KEY, F.shiftright("place", 8).alias("start"), F.col("place").bitwiseAND(255).alias("n"),
         (F.col("_doc") > F.col("first")).alias("copied")), "stretches")
     # Both joins below move the same texts, so Spark moves them once.
     moved = rows.withColumn("_closed", closed(F.col("text"))).drop("doc_id", "text")

@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from tidewatch.llm import nearest
 from tidewatch.llm.near_vectors import near_vectors
 from tidewatch.llm.nearest import hilbert, nearest_vectors
 
@@ -58,3 +59,23 @@ def test_hilbert_steps_to_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     path = cells[np.argsort(hilbert(cells, 3))]
     assert (np.abs(np.diff(path, axis=0)).sum(1) == 1).all()
+
+
+def test_many_equal_vectors_are_searched_in_blocks(spark, monkeypatch):
+    top = nearest._top
+
+    def bounded(queries, rows, k):
+        assert len(rows) <= 3 * nearest.STRETCH
+        return top(queries, rows, k)
+
+    monkeypatch.setattr(nearest, "_top", bounded)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, 1000)
+    try:
+        rows = spark.range(8000).selectExpr("id AS vec_id", "array(1f, 2f, 3f, if(id < 7000, 4f, -id)) AS embedding")
+        found = nearest_vectors(rows, F.col("vec_id").isin(2, 6000)).collect()
+    finally:
+        spark.conf.set(batch, before)
+    assert {(r.query_id, r.rank, r.vec_id) for r in found} == {
+        (q, i + 1, v) for q, near in ((2, (0, 1, 3, 4, 5)), (6000, range(5))) for i, v in enumerate(near)}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tidewatch.llm.common import saved
@@ -129,8 +129,19 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
                 .withColumn("range", F.explode(F.sequence(first, last))).drop("at"))
 
     at = F.col("at")
-    asked = on_curves(queries, F.greatest(at - reach, F.lit(0)), F.least(at + reach, F.lit(ranges - 1)))
-    there = on_curves(placed.select("vec_id", "embedding", "ranges"), at, at)
-    found = asked.groupBy("curve", "range").cogroup(there.groupBy("curve", "range")).applyInPandas(
+    # Equal vectors share a range, however many they are; a long range is dealt into blocks that all its queries meet.
+    blocks = F.broadcast(on_curves(placed.select("ranges"), at, at).groupBy("curve", "range").agg(
+        F.ceil(F.count(F.lit(1)) / (2 * STRETCH)).cast("int").alias("blocks")))
+
+    def in_blocks(frame: DataFrame, block: Column) -> GroupedData:
+        rows = frame.join(blocks, ["curve", "range"]).withColumn("block", block).drop("blocks")
+        # Both sides come from one table; new columns keep Spark from mixing them up.
+        return rows.toDF(*rows.columns).groupBy("curve", "range", "block")
+
+    asked = in_blocks(on_curves(queries, F.greatest(at - reach, F.lit(0)), F.least(at + reach, F.lit(ranges - 1))),
+                      F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    there = in_blocks(on_curves(placed.select("vec_id", "embedding", "ranges"), at, at),
+                      F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
+    found = asked.cogroup(there).applyInPandas(
         lambda q, r: _top(q, r, k), "query_id long, vec_id long, score double")
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")

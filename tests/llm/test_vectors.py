@@ -79,3 +79,13 @@ def test_many_equal_vectors_are_searched_in_blocks(spark, monkeypatch):
         spark.conf.set(batch, before)
     assert {(r.query_id, r.rank, r.vec_id) for r in found} == {
         (q, i + 1, v) for q, near in ((2, (0, 1, 3, 4, 5)), (6000, range(5))) for i, v in enumerate(near)}
+
+
+def test_each_length_is_compared_within_itself(spark):
+    rows = spark.createDataFrame(
+        [(i, [float(i), 1.0, 2.0], 1, "x") for i in range(6)] + [(i, [1.0, 5.0], 1, "x") for i in (10, 11)], SCHEMA)
+    links = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(rows).collect()}
+    assert (links[10], links[11]) == ((1, 10, True), (1, 10, False))
+    found = nearest_vectors(rows, F.col("vec_id").isin(0, 11)).collect()
+    assert {r.vec_id for r in found if r.query_id == 0} == {1, 2, 3, 4, 5}
+    assert [(r.rank, r.vec_id) for r in found if r.query_id == 11] == [(1, 10)]

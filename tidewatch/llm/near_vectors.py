@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.common import saved, without
 from tidewatch.llm.components import components
-from tidewatch.llm.vectors import directions, usable
+from tidewatch.llm.vectors import by_length, directions, usable
 from tidewatch.session import ship_package
 
 ADDED = ("n_links", "component_id", "kept")
@@ -94,7 +94,7 @@ def _linked(group: pd.DataFrame, least: float) -> pd.DataFrame:
 
 
 def near_vectors(vectors: DataFrame, similarity: float = 0.93) -> DataFrame:
-    """Link vectors of one label whose cosine is at least ``similarity``, and group them.
+    """Link vectors of one label and length whose cosine is at least ``similarity``, and group them.
 
     Equal vectors of one label count as one with copies. The others meet in the
     buckets of ``TABLES`` cross-polytope hashes after fast Hadamard rotations, each
@@ -119,11 +119,11 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.93) -> DataFrame:
 
     @F.pandas_udf("array<long>")
     def hashed(embedding: pd.Series) -> pd.Series:
-        return pd.Series(list(polytope_codes(directions(embedding)))) if len(embedding) else pd.Series([], dtype=object)
+        return by_length(embedding, polytope_codes)
 
     coded = saved(sets.withColumn("codes", hashed("embedding")), "codes")
-    met = (coded.select("name", "label", F.explode("codes").alias("code"))
-           .withColumn("bucket", F.xxhash64("label", "code")).drop("label"))
+    met = (coded.select("name", "label", F.size("embedding").alias("size"), F.explode(F.array_distinct("codes")).alias("code"))
+           .withColumn("bucket", F.xxhash64("label", "size", "code")).drop("label"))
     sizes = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     total = max(1, (sizes.agg(F.sum("n")).first()[0] or 0) // BLOCK)
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
@@ -135,9 +135,9 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.93) -> DataFrame:
     met = (met.withColumn("other", other).withColumn("task", task)
            .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
            .withColumn("side", F.when(F.col("i") == F.col("j"), 2).otherwise((F.col("own") == F.col("j")).cast("int"))))
-    found = saved(met.select("name", "code", "bucket", "task", "i", "j", "side")
+    found = saved(met.select("name", "size", "code", "bucket", "task", "i", "j", "side")
                   .join(coded.select("name", "embedding", "codes", "copies"), "name")
-                  .groupBy("task", "i", "j").applyInPandas(lambda g: _linked(g, similarity), "name long, links long, least long"),
+                  .groupBy("size", "task", "i", "j").applyInPandas(lambda g: _linked(g, similarity), "name long, links long, least long"),
                   "vector-links")
     group = components(found.select("name", "least")).withColumnRenamed("node", "name")
     known = (sets.select("name", "copies", "first").join(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -78,30 +80,13 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
-    """The ``k`` nearest others (largest cosine) of each vector that ``is_query`` names.
-
-    Vectors are projected onto a few dimensions and ordered along ``CURVES``
-    Hilbert curves, each with its own projection and shift. Marks cut each curve
-    into ranges of about ``STRETCH`` vectors. A query looks through its own range
-    and as many on either side as ``PILOTS`` queries, answered exactly over all
-    rows, need for ``REACH`` of their neighbours; what it finds on all curves is
-    merged and ranked by the exact cosine. Where vectors have no structure, near
-    ones lie far apart on every curve, and the search widens accordingly.
-
-    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the
-    smaller ``vec_id``. Vectors without a direction, or without ``vec_id``, take no
-    part; other columns are not used.
-    """
-    spark = vectors.sparkSession
-    ship_package(spark)
+def _candidates(rows: DataFrame, k: int) -> DataFrame:
+    """What the queries among vectors of one length find on all curves, not yet merged."""
 
     @F.pandas_udf("array<long>")
     def keys(embedding: pd.Series) -> pd.Series:
         return pd.Series(list(curve_keys(directions(embedding)))) if len(embedding) else pd.Series([], dtype=object)
 
-    rows = usable(vectors.where(F.col("vec_id").isNotNull()).withColumn("query", is_query)
-                  .select("vec_id", "embedding", "query"))
     rows = saved(rows.withColumn("keys", keys("embedding")), "curves")
     ranges = max(1, rows.count() // STRETCH)
     steps = [i / ranges for i in range(1, ranges)]
@@ -142,6 +127,29 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
                       F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     there = in_blocks(on_curves(placed.select("vec_id", "embedding", "ranges"), at, at),
                       F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-    found = asked.cogroup(there).applyInPandas(
+    return asked.cogroup(there).applyInPandas(
         lambda q, r: _top(q, r, k), "query_id long, vec_id long, score double")
+
+
+def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
+    """The ``k`` nearest others (largest cosine) of each vector that ``is_query`` names.
+
+    Vectors are projected onto a few dimensions and ordered along ``CURVES``
+    Hilbert curves, each with its own projection and shift. Marks cut each curve
+    into ranges of about ``STRETCH`` vectors. A query looks through its own range
+    and as many on either side as ``PILOTS`` queries, answered exactly over all
+    rows, need for ``REACH`` of their neighbours; what it finds on all curves is
+    merged and ranked by the exact cosine. Where vectors have no structure, near
+    ones lie far apart on every curve, and the search widens accordingly.
+
+    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the
+    smaller ``vec_id``. Vectors are compared with those of their own length only. Those
+    without a direction, or without ``vec_id``, take no part; other columns are not used.
+    """
+    ship_package(vectors.sparkSession)
+    rows = usable(vectors.where(F.col("vec_id").isNotNull()).withColumn("query", is_query)
+                  .select("vec_id", "embedding", "query"))
+    size = F.size("embedding")
+    sizes = sorted(r[0] for r in rows.where("query").select(size).distinct().collect())
+    found = reduce(DataFrame.union, [_candidates(rows.where(size == n), k) for n in sizes or [0]])
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")

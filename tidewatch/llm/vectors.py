@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -9,15 +11,12 @@ from pyspark.sql import functions as F
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Rows whose ``embedding`` has a direction and the table's most common length.
+    """Rows whose ``embedding`` has a direction.
 
     Null and zero vectors and those with null or non-finite components drop out.
     """
-    sound = vectors.where(F.exists("embedding", lambda x: x != 0) & F.forall(
+    return vectors.where(F.exists("embedding", lambda x: x != 0) & F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-    sizes = sound.groupBy(F.size("embedding").alias("n")).agg(F.count(F.lit(1)).alias("rows"))
-    most = sizes.orderBy(F.desc("rows"), "n").first()
-    return sound.where(F.size("embedding") == (most["n"] if most else 0))
 
 
 def directions(embeddings: pd.Series) -> np.ndarray:
@@ -25,3 +24,9 @@ def directions(embeddings: pd.Series) -> np.ndarray:
     rows = np.stack(embeddings.to_numpy()).astype(np.float64)
     rows /= np.abs(rows).max(1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def by_length(embeddings: pd.Series, find: Callable[[np.ndarray], np.ndarray]) -> pd.Series:
+    """The row that ``find`` gives for each vector's direction; it gets vectors of one length at a time."""
+    parts = [pd.Series(list(find(directions(some))), some.index) for _, some in embeddings.groupby(embeddings.map(len))]
+    return pd.concat(parts).sort_index() if parts else pd.Series([], dtype=object)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.session import ship_package
@@ -19,8 +20,8 @@ BUCKETS, WIDTH, STRETCH = 1 << 17, 8, 25
 # Texts that must have a subword before it gets a weight, and the pull of all weights towards zero.
 RARE, DECAY = 20, 1e-5
 
-# Words whose weights a worker keeps at most.
-KEPT = 1_000_000
+# Words whose weights a task keeps at most.
+KEPT = 100_000
 
 
 def subwords(word: str) -> list[int]:
@@ -142,10 +143,11 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, max_chars: int = 100_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, max_chars: int = 100_000,
+          total_chars: int = 20_000_000) -> ToxicityModel:
     """Fit a model on at most ``sample`` labelled texts of at most ``max_chars`` characters.
 
-    Half of the sample is toxic, as far as there are such rows; which rows take
+    Together they have at most ``total_chars`` characters, as the driver holds them. Half of the sample is toxic, as far as there are such rows; which rows take
     part depends on a hash of ``doc_id`` alone. Rows that are held out, or lack
     a label, text or ``doc_id``, are left out. With labels of one kind only,
     every text gets the share of that kind as its score, just off 0 or 1.
@@ -156,8 +158,12 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, max_chars: int
     picked = [r for y in found for r in known.where(F.col("toxic") == y).select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2).collect()]
     chosen = docs.sparkSession.createDataFrame(picked, labels.select("doc_id", "toxic").schema)
+    so_far = F.sum(F.length("text")).over(Window.orderBy(F.xxhash64("doc_id", "text")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
     rows = (docs.select("doc_id", "text").where(F.length("text").between(1, max_chars))
-            .join(F.broadcast(chosen), "doc_id").select("text", "toxic").limit(sample).collect())
+            .join(F.broadcast(chosen), "doc_id").limit(sample)
+            .withColumn("_chars", so_far).where(F.col("_chars") <= total_chars)
+            .select("text", "toxic").collect())
     toxic = np.array([r["toxic"] == 1 for r in rows], bool)
     if not toxic.any() or toxic.all():
         return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
@@ -165,17 +171,14 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, max_chars: int
     return fit([rows[i]["text"] for i in order], toxic[order], share)
 
 
-_KNOWN: dict[int, _Known] = {}
-
-
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """Toxicity of whole texts from 0 to 1; null and blank texts get what no words are worth."""
-    key = crc32(model.weights.tobytes())
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        known = _KNOWN.setdefault(key, _Known(model.weights))
-        return pd.Series([model.score(t, known) for t in texts], dtype=float)
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = _Known(model.weights)  # belongs to the task, so a worker keeps nothing of it afterwards
+        for texts in batches:
+            yield pd.Series([model.score(t, known) for t in texts], dtype=float)
 
     return score(text)
 

@@ -13,7 +13,7 @@ BYTES, WORDS = 0x9E3779B97F4A7C15, 0xD1B54A32D192ED03
 _POWERS: dict[int, np.ndarray] = {}
 
 # Bytes of text worked on at once; a longer text is worked on alone.
-SLICE = 1 << 21
+SLICE = 1 << 18
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
@@ -27,12 +27,18 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for ``i`` below ``n``."""
-    if base not in _POWERS or len(_POWERS[base]) < n:
-        steps = np.full(max(n, SLICE + 1), base, np.uint64)
-        steps[0] = 1
-        _POWERS[base] = np.multiply.accumulate(steps)
-    return _POWERS[base][:n]
+    """``base ** i`` modulo 2**64 for ``i`` below ``n``.
+
+    A worker keeps them for one slice of text; those for a longer text are made anew.
+    """
+    if base in _POWERS and n <= len(_POWERS[base]):
+        return _POWERS[base][:n]
+    steps = np.full(max(n, SLICE + 1), base, np.uint64)
+    steps[0] = 1
+    found = np.multiply.accumulate(steps)
+    if n <= SLICE + 1:
+        _POWERS[base] = found
+    return found[:n]
 
 
 class RangeHashes:

@@ -223,3 +223,37 @@ def test_logistic_fit_leaves_out_sites_without_a_maximum(spark):
                                         "x2 double, x3 double, x4 double")
     got = statistics.fit_logistic(frame).select("site_code").distinct().collect()
     assert [r.site_code for r in got] == ["normal"]
+
+
+def test_logistic_fit_does_not_depend_on_a_predictor_s_unit(spark):
+    """Nearly constant and huge predictors have the same fit as the scaled ones."""
+    rng = np.random.default_rng(8)
+    units = {"tiny": 1e-5, "tinier": 1e-7, "plain": 1.0, "huge": 1e6}
+    rows = []
+    for _ in range(500):
+        x = rng.normal(size=3)
+        y, night = float(rng.random() < 1 / (1 + np.exp(-x[2]))), float(rng.random() < 0.5)
+        rows += [(site, y, 1.0, float(x[0]), float(x[1]), float(5 + x[2] * unit), night) for site, unit in units.items()]
+    frame = spark.createDataFrame(rows, "site_code string, y double, x0 double, x1 double, "
+                                        "x2 double, x3 double, x4 double")
+    got = statistics.fit_logistic(frame).toPandas().pivot(index="site_code", columns="term", values="z")
+    assert set(got.index) == set(units)
+    for site in units:
+        assert np.allclose(got.loc[site, ["air_temp_c", "mtr_deg", "wind_kmh", "is_night"]],
+                           got.loc["plain", ["air_temp_c", "mtr_deg", "wind_kmh", "is_night"]], rtol=1e-5)
+
+
+def test_one_row_against_the_rule_keeps_a_finite_maximum(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(400):
+        x = rng.normal(size=3).tolist()
+        y = x[0] > 0 if i else x[0] <= 0  # the first row contradicts the others
+        rows.append(("nearly separated", float(y), 1.0, *x, float(rng.random() < 0.5)))
+    frame = spark.createDataFrame(rows, "site_code string, y double, x0 double, x1 double, "
+                                        "x2 double, x3 double, x4 double")
+    got = statistics.fit_logistic(frame).toPandas().set_index("term")
+    data = np.array([r[1:] for r in rows], float)
+    b, se = _newton_logit(data[:, 1:], data[:, 0])
+    assert np.allclose(got.loc[list(statistics.GLM_TERMS), "estimate"], b, rtol=1e-5)
+    assert np.allclose(got.loc[list(statistics.GLM_TERMS), "std_error"], se, rtol=1e-5)

@@ -58,23 +58,28 @@ def averaged_readings(readings: DataFrame, measures=MEASURE_NAMES) -> DataFrame:
         *[F.avg(m).alias(m) for m in measures])
 
 
-def interpolate_measure(m: str, limit_rows: int) -> Column:
+def interpolate_measure(m: str, limit_rows: int, limit_minutes: float | None = None) -> Column:
     """Linear-in-time fill of ``m`` from its ``prev_``/``next_`` anchors.
 
     A NULL is filled when it lies within ``limit_rows`` timeline rows of the
-    earlier or the later anchor; with both anchors the value is linear in
+    earlier or the later anchor, or within ``limit_minutes`` if that is given,
+    whatever the number of rows between; with both anchors the value is linear in
     time between them, with one anchor it is that anchor's value.
     """
     p, n = F.col(f"prev_{m}"), F.col(f"next_{m}")
     g = F.col("_g")
-    near = ((p.isNotNull() & (g - p["pos"] <= limit_rows))
-            | (n.isNotNull() & (n["pos"] - g <= limit_rows)))
+    if limit_minutes is None:
+        near = ((p.isNotNull() & (g - p["pos"] <= limit_rows))
+                | (n.isNotNull() & (n["pos"] - g <= limit_rows)))
+    else:
+        near = ((p.isNotNull() & (F.col("_t") - p["v"]["t"] <= limit_minutes * 60))
+                | (n.isNotNull() & (n["v"]["t"] - F.col("_t") <= limit_minutes * 60)))
     both = ((n["v"]["y"] - p["v"]["y"]) / (n["v"]["t"] - p["v"]["t"])
             * (F.col("_t") - p["v"]["t"]) + p["v"]["y"])
     fill = (F.when(p.isNotNull() & n.isNotNull(), both)
             .when(p.isNotNull(), p["v"]["y"])
             .otherwise(n["v"]["y"]))
-    if limit_rows <= 0:
+    if limit_minutes is None and limit_rows <= 0:
         return F.col(m)
     return F.when(F.col(m).isNotNull(), F.col(m)).when(near, fill)
 
@@ -82,11 +87,11 @@ def interpolate_measure(m: str, limit_rows: int) -> Column:
 def timeline(obs_ranked: DataFrame, readings: DataFrame,
              limit_rows: int = DEFAULT_LIMIT_ROWS,
              chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-             measures=MEASURE_NAMES) -> DataFrame:
+             measures=MEASURE_NAMES, limit_minutes: float | None = None) -> DataFrame:
     """One row per distinct (site, ts) with interpolated measures.
 
-    Columns: site_code, ts, n_obs, fact_start (seq of the first fact row at
-    this ts), the measures.
+    Columns: site_code, ts, n_obs, place (number of the row in its site),
+    fact_start (seq of the first fact row at this ts), the measures.
     """
     obs_ts = obs_ranked.groupBy("site_code", "ts").agg(F.count(F.lit(1)).alias("n_obs"))
     tl = (obs_ts.join(averaged_readings(readings, measures), ["site_code", "ts"], "full")
@@ -100,9 +105,9 @@ def timeline(obs_ranked: DataFrame, readings: DataFrame,
         tl, ["site_code"], "_chunk", ["ts"],
         sums={"fact": F.greatest(F.col("n_obs"), F.lit(1))},
         carries=carries, position="_g")
-    cols = [F.col("site_code"), F.col("ts"), F.col("n_obs"),
+    cols = [F.col("site_code"), F.col("ts"), F.col("n_obs"), F.col("_g").alias("place"),
             (F.col("fact_before") + 1).cast("long").alias("fact_start")]
-    cols += [interpolate_measure(m, limit_rows).alias(m) for m in measures]
+    cols += [interpolate_measure(m, limit_rows, limit_minutes).alias(m) for m in measures]
     return scanned.select(*cols)
 
 
@@ -118,14 +123,17 @@ def flag_rows(df: DataFrame) -> DataFrame:
 
 def build_fact(obs: DataFrame, readings: DataFrame,
                limit_rows: int = DEFAULT_LIMIT_ROWS,
-               chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+               chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+               limit_minutes: float | None = None) -> DataFrame:
     """Fact table: ``obs`` (observations, copies allowed) on ``readings``.
 
-    ``seq`` numbers rows per site from 1 by (ts, obs_id, slot).
+    ``seq`` numbers rows per site from 1 by (ts, obs_id, slot). With
+    ``limit_minutes``, measures are filled only that near to a reading in time;
+    otherwise within ``limit_rows`` rows of one, however long an outage lasted.
     """
     ranked = ranked_observations(obs.select(
         "site_code", "ts", "obs_id", "slot", "species", "count", "notes"))
-    tl = timeline(ranked, readings, limit_rows, chunk_seconds)
+    tl = timeline(ranked, readings, limit_rows, chunk_seconds, limit_minutes=limit_minutes)
     joined = tl.join(ranked, ["site_code", "ts"], "left")
     seq = (F.col("fact_start") + F.coalesce(F.col("pos_in_ts"), F.lit(1)) - 1)
     fact = joined.withColumn("seq", seq.cast("long"))

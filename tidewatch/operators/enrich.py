@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions import bins
+from tidewatch.functions.timefmt import epoch_seconds
+from tidewatch.operators.combine import timeline
 from tidewatch.operators.dims import join_per_key
 from tidewatch.operators.quantiles import exact_quantiles
 from tidewatch.operators.series import with_halo
@@ -62,3 +64,24 @@ def enrich(fact: DataFrame, rows_per_block: int = DEFAULT_BLOCK_ROWS) -> DataFra
           .withColumn("tidal_phase", phase)
           .withColumn("phase_bin", bins.phase_bin("tidal_phase")))
     return df.drop("median_depth", "min_depth", "max_depth")
+
+
+def true_tidal_states(observations: DataFrame, readings: DataFrame, near_minutes: float = 15,
+                      rows_per_block: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Tidal rate in metres per hour and tidal state at each distinct time of a site.
+
+    Depth is filled only within ``near_minutes`` of a reading. The rate divides by
+    the time since the previous row, so photos between two readings don't make
+    the tide look slack. Without a depth here or there, the state is unknown.
+    """
+    times = saved(timeline(observations, readings, measures=("depth",), limit_minutes=near_minutes)
+                  .select("site_code", "place", "ts", "depth"), "depth-timeline")
+    order = Window.partitionBy("site_code", "_block").orderBy("place")
+    hours = (epoch_seconds("ts") - epoch_seconds(F.lag("ts").over(order))) / 3600
+    rated = (with_halo(times, "place", rows_per_block, before=1, after=0)
+             .withColumn("change_m_per_hour", F.round((F.col("depth") - F.lag("depth").over(order)) / hours, 6))
+             .filter("_core"))
+    median = saved(exact_quantiles(times, ["site_code"], "depth", {"median": 0.5}).select("site_code", "median"), "median-depth")
+    return join_per_key(rated, median, ["site_code"], "left").select(
+        "site_code", "ts", "depth", "change_m_per_hour",
+        bins.tidal_state("change_m_per_hour", "depth", F.col("median")).alias("tidal_state"))

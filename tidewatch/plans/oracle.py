@@ -954,6 +954,129 @@ WHERE species IS NOT NULL AND (notes IS NULL OR notes <> 'No animals detected')
 GROUP BY site_code, CAST(ts AS DATE), species
 """
 
+_ANIMALS = f"""
+animals AS (
+  SELECT * FROM ({OBSERVATIONS_SQL})
+  WHERE species IS NOT NULL AND notes IS DISTINCT FROM 'No animals detected')
+"""
+
+# Photos of one species at one camera, merged unless 30 minutes passed without one.
+INDEPENDENT_VISITS_SQL = f"""
+WITH {_ANIMALS},
+marked AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER w < INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM animals WINDOW w AS (PARTITION BY site_code, camera, species ORDER BY ts, obs_id, slot)),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY site_code, camera, species ORDER BY ts, obs_id, slot
+                              ROWS UNBOUNDED PRECEDING) AS visit
+  FROM marked),
+photos AS (
+  SELECT site_code, camera, species, visit, obs_id, min(ts) AS ts, sum(count) AS seen
+  FROM numbered GROUP BY ALL)
+SELECT site_code, camera, species, min(ts) AS started_at, max(ts) AS ended_at,
+       count(*) AS photos, max(seen) AS individuals
+FROM photos GROUP BY site_code, camera, species, visit
+"""
+
+# Surveyed site-weeks (from Monday) by all species detected anywhere.
+DETECTION_HISTORY_SQL = f"""
+WITH {_ANIMALS},
+surveyed AS (
+  SELECT site_code, date_trunc('week', ts)::DATE AS week_start, count(DISTINCT ts::DATE) AS survey_days
+  FROM ({OBSERVATIONS_SQL}) GROUP BY ALL),
+events AS (
+  SELECT site_code, date_trunc('week', ts)::DATE AS week_start, species, count(*) AS events
+  FROM animals GROUP BY ALL)
+SELECT s.site_code, s.week_start, p.species, s.survey_days, coalesce(e.events, 0) AS events,
+       e.events IS NOT NULL AS detected
+FROM surveyed s CROSS JOIN (SELECT DISTINCT species FROM animals) p
+LEFT JOIN events e USING (site_code, week_start, species)
+"""
+
+# Longest runs of fact rows with one combined gate state.
+GATE_EPISODES_SQL = f"""
+WITH marked AS (
+  SELECT *, CASE WHEN simple_gate_state = lag(simple_gate_state) OVER w THEN 0 ELSE 1 END AS starts
+  FROM ({ENRICHED_SQL}) WINDOW w AS (PARTITION BY site_code ORDER BY seq)),
+numbered AS (
+  SELECT *, (sum(starts) OVER (PARTITION BY site_code ORDER BY seq))::BIGINT AS episode FROM marked)
+SELECT site_code, episode, min(simple_gate_state) AS gate_state, min(ts) AS started_at, max(ts) AS ended_at,
+       count(*) AS observations, {_CAM} AS camera_rows, {_DET} AS detections,
+       min(ts) FILTER (WHERE is_animal_detection) AS first_detection_at
+FROM numbered GROUP BY site_code, episode
+"""
+
+# Times between readings of a deployed logger that exceed its interval.
+LOGGER_GAPS_SQL = f"""
+WITH marks AS (
+  SELECT site_code, deployed_from AS ts FROM monitoring_sites
+  UNION SELECT site_code, deployed_to FROM monitoring_sites WHERE deployed_to IS NOT NULL
+  UNION SELECT r.site_code, r.ts FROM ({SENSOR_READINGS_SQL}) r JOIN monitoring_sites s USING (site_code)
+        WHERE r.ts >= s.deployed_from AND (s.deployed_to IS NULL OR r.ts <= s.deployed_to)),
+steps AS (
+  SELECT site_code, lag(ts) OVER (PARTITION BY site_code ORDER BY ts) AS gap_start, ts AS gap_end FROM marks),
+gaps AS (
+  SELECT g.*, epoch(g.gap_end - g.gap_start) / 60 AS minutes
+  FROM steps g JOIN monitoring_sites s USING (site_code)
+  WHERE (s.deployed_to IS NULL OR s.deployed_to >= s.deployed_from)
+    AND g.gap_end - g.gap_start > to_minutes(s.logger_interval_min)),
+photos AS (
+  SELECT DISTINCT site_code, obs_id, {_ts('date_time', 'date', 'time')} AS ts FROM camera_photos)
+SELECT g.site_code, g.gap_start, g.gap_end, g.minutes, count(p.obs_id) AS photos
+FROM gaps g LEFT JOIN photos p ON p.site_code = g.site_code AND p.ts > g.gap_start AND p.ts < g.gap_end
+GROUP BY ALL
+"""
+
+# Tidal rate per hour, from depths filled within 15 minutes of a reading.
+TRUE_TIDAL_STATES_SQL = f"""
+WITH means AS (
+  SELECT site_code, ts, avg(depth) AS depth FROM ({SENSOR_READINGS_SQL}) GROUP BY ALL),
+times AS (
+  SELECT site_code, ts FROM means UNION SELECT site_code, ts FROM ({OBSERVATIONS_SQL})),
+known AS (SELECT * FROM means WHERE depth IS NOT NULL),
+near AS (
+  SELECT t.site_code, t.ts, m.depth, p.ts AS pt, p.depth AS pd, n.ts AS nt, n.depth AS nd
+  FROM times t LEFT JOIN known m ON m.site_code = t.site_code AND m.ts = t.ts
+  ASOF LEFT JOIN known p ON p.site_code = t.site_code AND t.ts >= p.ts
+  ASOF LEFT JOIN known n ON n.site_code = t.site_code AND t.ts <= n.ts),
+filled AS (
+  SELECT site_code, ts, CASE
+    WHEN depth IS NOT NULL THEN depth
+    WHEN NOT coalesce(ts - pt <= INTERVAL 15 MINUTE, false) AND NOT coalesce(nt - ts <= INTERVAL 15 MINUTE, false) THEN NULL
+    WHEN pt IS NULL THEN nd WHEN nt IS NULL THEN pd
+    ELSE (nd - pd) / (epoch(nt) - epoch(pt)) * (epoch(ts) - epoch(pt)) + pd END AS depth
+  FROM near),
+rated AS (
+  SELECT *, round((depth - lag(depth) OVER w) / (epoch(ts - lag(ts) OVER w) / 3600), 6) AS change_m_per_hour
+  FROM filled WINDOW w AS (PARTITION BY site_code ORDER BY ts))
+SELECT site_code, ts, depth, change_m_per_hour, CASE
+  WHEN change_m_per_hour IS NULL THEN 'Unknown' WHEN change_m_per_hour > 0.05 THEN 'Rising'
+  WHEN change_m_per_hour < -0.05 THEN 'Falling'
+  WHEN depth >= quantile_cont(depth, 0.5) OVER (PARTITION BY site_code) THEN 'High Slack' ELSE 'Low Slack' END AS tidal_state
+FROM rated
+"""
+
+_PHOTO_NUMBERS = ("species_1_count", "species_count_2", "species_3_count", "water_temp_c", "ph", "salinity_psu")
+
+
+def _errors(table: str, rows: str, obs_id: str, fields: tuple[str, ...]) -> str:
+    """One row per unreadable time or number of a sheet's rows."""
+    place = f"'{table}' AS source, site_code, {obs_id} AS obs_id, date_time, date, time"
+    parts = [f"SELECT {place}, 'invalid_time' AS reason, NULL::VARCHAR AS field, NULL::VARCHAR AS value FROM {rows} "
+             f"WHERE ({_ts('date_time', 'date', 'time')}) IS NULL"]
+    parts += [f"SELECT {place}, 'not_a_number', '{f}', {f} FROM {rows} "
+              f"WHERE ({_present(f)}) IS NOT NULL AND {_num(f)} IS NULL" for f in fields]
+    return " UNION ALL ".join(parts)
+
+
+# Unreadable entries of both sheets; a photo that was uploaded again counts once.
+QUARANTINE_SHEET_ERRORS_SQL = f"""
+WITH photos AS (SELECT DISTINCT ON (obs_id) * FROM camera_photos),
+errors AS ({_errors('camera_photos', 'photos', 'obs_id', _PHOTO_NUMBERS)}
+  UNION ALL {_errors('gate_sensor_readings', 'gate_sensor_readings', 'NULL::BIGINT', _LOGGER_FIELDS)})
+SELECT *, count(*) AS occurrences FROM errors GROUP BY ALL
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "ingest_sensor_readings": SENSOR_READINGS_SQL,
     "build_fact_table": FACT_TABLE_SQL,
@@ -1005,4 +1128,10 @@ ORACLE_SQL: dict[str, str] = {
     "water_quality_series": WATER_QUALITY_SERIES_SQL,
     "sensor_ingest_audit": SENSOR_INGEST_AUDIT_SQL,
     "repair_blank_species": REPAIR_BLANK_SPECIES_SQL,
+    "independent_visits": INDEPENDENT_VISITS_SQL,
+    "detection_history": DETECTION_HISTORY_SQL,
+    "gate_episodes": GATE_EPISODES_SQL,
+    "logger_gaps": LOGGER_GAPS_SQL,
+    "true_tidal_states": TRUE_TIDAL_STATES_SQL,
+    "quarantine_sheet_errors": QUARANTINE_SHEET_ERRORS_SQL,
 }

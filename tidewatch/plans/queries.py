@@ -14,13 +14,14 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewatch.operators import (audits, rates, sampling, species, statistics,
-                                 tides)
+from tidewatch.operators import (audits, cycles, gaps, mixed, names, rates, sampling, species,
+                                 statistics, tides, visits)
 from tidewatch.operators.combine import FACT_COLUMNS, build_fact
 from tidewatch.operators.enrich import ENRICH_COLUMNS, enrich
+from tidewatch.operators.enrich import true_tidal_states as tidal_rates
 from tidewatch.operators.quantiles import approx_quantiles
 from tidewatch.plans.store import materialized
-from tidewatch.sources import camera, raw, sensors, sinks
+from tidewatch.sources import camera, quarantine, raw, sensors, sinks
 from tidewatch.session import new_run_dir
 
 log = logging.getLogger(__name__)
@@ -125,6 +126,33 @@ def multi_species_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return species.multi_species_rows(ingest_camera_photos(spark, base_dir))
 
 
+def quarantine_sheet_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The written table of sheet entries that ingest can't read, for the field crews to correct."""
+    return materialized(spark, "quarantine", _inputs(base_dir, raw.CAMERA_PHOTOS, raw.GATE_READINGS),
+                        lambda: quarantine.sheet_errors(photos(spark, base_dir), logger(spark, base_dir)))
+
+
+def logger_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods without logger readings, with the photos taken meanwhile."""
+    taken = camera.parsed_photos(photos(spark, base_dir)).filter("ts is not null")
+    return gaps.logger_gaps(sites(spark, base_dir), ingest_sensor_readings(spark, base_dir), taken)
+
+
+def species_name_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Likely species of the typed names that the alias list doesn't know."""
+    return names.species_name_suggestions(species_name_map(spark, base_dir), aliases(spark, base_dir))
+
+
+def independent_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Photos merged into visits, so that bursts and lingering animals count once."""
+    return visits.independent_visits(ingest_camera_photos(spark, base_dir))
+
+
+def detection_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Detections and absences per site, week and species, as occupancy models need them."""
+    return visits.detection_history(ingest_camera_photos(spark, base_dir))
+
+
 # ---------------------------------------------------------------- activity
 
 def activity_by_gate(spark, base_dir):
@@ -238,6 +266,22 @@ def tide_extrema(spark, base_dir):
     return tides.tide_extrema(fact(spark, base_dir))
 
 
+def gate_episodes(spark, base_dir):
+    """Periods in which the gates stayed in one state."""
+    return cycles.gate_episodes(enriched(spark, base_dir))
+
+
+def detection_by_cycle_position(spark, base_dir):
+    """Rates along the tidal cycle, telling flood from ebb."""
+    rows = fact(spark, base_dir)
+    return cycles.detection_by_cycle_position(rows, tides.tide_extrema(rows))
+
+
+def true_tidal_states(spark, base_dir):
+    """Tidal rate per hour and tidal state, from depths near readings only."""
+    return tidal_rates(ingest_camera_photos(spark, base_dir), ingest_sensor_readings(spark, base_dir))
+
+
 # ------------------------------------------------------------------ species
 
 def species_summary(spark, base_dir):
@@ -325,6 +369,11 @@ def activity_glm(spark, base_dir):
     return statistics.fit_logistic(statistics.glm_frame(fact(spark, base_dir)))
 
 
+def detection_mixed_model(spark, base_dir):
+    """Detection against tide, gate, temperature and night, with cameras as random intercepts."""
+    return mixed.detection_mixed_model(enriched(spark, base_dir), ingest_camera_photos(spark, base_dir))
+
+
 # ------------------------------------------------------------- approximate
 
 def approx_tide_quartiles(spark, base_dir):

@@ -25,7 +25,7 @@ READING_FILE = f"{raw.GATE_READINGS}.parquet"
 ALIAS_FILE = f"{raw.SPECIES_ALIASES}.parquet"
 
 
-def _landing(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
+def landing(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
     """Folder to watch and file names to take, for a table stored as one file or as a folder of parts."""
     table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base_dir}/{name}")
     files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -38,7 +38,7 @@ def _job_dir(spark: SparkSession, label: str, base_dir: str, *names: str) -> str
     A table folder may receive further files; a table stored as one file counts as
     another input once that file is replaced.
     """
-    single = [f"{base_dir}/{n}" for n in names if _landing(spark, base_dir, n)[1] != "*"]
+    single = [f"{base_dir}/{n}" for n in names if landing(spark, base_dir, n)[1] != "*"]
     key = hashlib.sha1(f"{base_dir} {names} {fingerprint(spark, single)}".encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/{label}-{key}"
 
@@ -46,7 +46,7 @@ def _job_dir(spark: SparkSession, label: str, base_dir: str, *names: str) -> str
 def _camera_run(spark: SparkSession, base_dir: str) -> str:
     out = _job_dir(spark, "camera-stream", base_dir, PHOTO_FILE, ALIAS_FILE)
     schema = q.photos(spark, base_dir).schema
-    job = ingest.start_camera_ingest(spark, *_landing(spark, base_dir, PHOTO_FILE), schema,
+    job = ingest.start_camera_ingest(spark, *landing(spark, base_dir, PHOTO_FILE), schema,
                                      q.aliases(spark, base_dir), out, f"{out}/_checkpoint")
     job.awaitTermination()
     return out
@@ -65,7 +65,7 @@ def daily_detections_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_sensor_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     out = _job_dir(spark, "sensor-stream", base_dir, READING_FILE)
     schema = q.logger(spark, base_dir).schema
-    job = ingest.start_sensor_ingest(spark, *_landing(spark, base_dir, READING_FILE), schema, out,
+    job = ingest.start_sensor_ingest(spark, *landing(spark, base_dir, READING_FILE), schema, out,
                                      f"{out}/_checkpoint")
     job.awaitTermination()
     return ingest.current_readings(spark, f"{out}/readings")
@@ -74,8 +74,8 @@ def stream_sensor_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def refresh_fact_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     out = _job_dir(spark, "fact-refresh", base_dir, PHOTO_FILE, READING_FILE, ALIAS_FILE)
     job = ingest.start_fact_refresh(
-        spark, *_landing(spark, base_dir, PHOTO_FILE), q.photos(spark, base_dir).schema,
-        *_landing(spark, base_dir, READING_FILE), q.logger(spark, base_dir).schema, q.aliases(spark, base_dir), out,
+        spark, *landing(spark, base_dir, PHOTO_FILE), q.photos(spark, base_dir).schema,
+        *landing(spark, base_dir, READING_FILE), q.logger(spark, base_dir).schema, q.aliases(spark, base_dir), out,
         f"{out}/_checkpoint")
     job.awaitTermination()
     return ingest.current_fact(spark, f"{out}/fact")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm import (
+    exact_copies,
     line_runs,
     mixing,
     near_documents,
@@ -15,6 +16,7 @@ from tidewatch.llm import (
     nearest,
     packing,
     passages,
+    ranked_search,
     sharding,
     tokens,
     toxicity,
@@ -95,3 +97,14 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five nearest others of every fiftieth embedding."""
     rows = _table(spark, base_dir, "embeddings", "vec_id", "embedding")
     return nearest.nearest_vectors(rows, F.col("vec_id") % 50 == 0)
+
+
+def exact_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group of each document among those with equal texts, and which one stays."""
+    return exact_copies.exact_copies(spark, base_dir, "documents.parquet")
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    docs = _table(spark, base_dir, "documents", "doc_id", "text")
+    return ranked_search.rank_documents(docs, _table(spark, base_dir, "benchmark", "item_id", "text"))

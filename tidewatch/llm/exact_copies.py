@@ -17,8 +17,13 @@ from tidewatch.plans.streams import landing
 from tidewatch.session import new_run_dir
 
 BLANKS = r"[\x20\x09-\x0D]+"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# State on disk, without space set aside in advance for each of many small parts.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 # A group with more than this share of all rows is joined by broadcast; there can be no more such groups than this.
 LARGE_GROUPS = 20_000
@@ -51,15 +56,17 @@ def update_groups(spark: SparkSession, folder: str, table: str, state: str,
     files = (spark.readStream.schema(spark.read.parquet(f"{folder}/{table}").schema)
              .option("pathGlobFilter", names).option("maxBytesPerTrigger", batch_bytes).parquet(watched))
     groups = _keyed(files, digest).groupBy("digest").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ON_DISK)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         (groups.writeStream.outputMode("update").format("noop").option("checkpointLocation", state)
          .trigger(availableNow=True).start().awaitTermination())
         return saved(spark.read.format("statestore").load(state).select(
             F.col("key.*"), F.col("value.*")).toDF("digest", "first", "n"), "text-groups")
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def _matched(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:

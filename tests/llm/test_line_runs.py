@@ -48,3 +48,12 @@ def test_repeated_rows_lose_lines_alike(spark):
     rows = spark.createDataFrame([(1, first), *[(2, second)] * 3, *[(None, "x")] * 2], "doc_id long, text string")
     got = sorted((tuple(r) for r in drop_repeated_lines(rows).collect()), key=repr)
     assert got == sorted([(1, first, 2, 0), *[(2, "own line", 3, 2)] * 3, *[(None, "x", 1, 0)] * 2], key=repr)
+
+
+def test_long_text_that_repeats_itself(spark):
+    """Ten thousand lines, every second one a copy, are worked on in one go."""
+    lines = [f"number {i // 2} of the long list" if i % 2 else f"own line {i} of this text" for i in range(10_000)]
+    lines += [x for x in lines if x.startswith("number")]
+    (row,) = drop_repeated_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).collect()
+    assert (row.n_lines, row.n_removed) == (15_000, 5_000)
+    assert row.text == "\n".join(lines[:10_000])

@@ -31,14 +31,15 @@ def _line_suffixes(docs: DataFrame, min_words: int) -> DataFrame:
                                 F.struct((s["words"] + x["words"]).alias("words"), (s["n"] + 1).alias("n"))))
         return F.when(found["words"] >= min_words, found["n"]).otherwise(0)
 
-    rows = docs.select(*ROW, filled.alias("lines")).select(*ROW, "lines", F.posexplode("lines").alias("at", "x"))
-    single = F.col("x.words") >= min_words
-    start = F.greatest(F.col("at") - min_words + 2, F.lit(1))
-    return rows.select(
-        *ROW, "at", "x.line", "x.a", "x.b",
-        F.when(single, 1).otherwise(enough(F.slice("lines", F.col("at") + 1, F.lit(min_words)))).alias("ahead"),
-        F.when(single, 1).otherwise(enough(F.reverse(
-            F.slice("lines", start, F.col("at") + 2 - start)))).alias("back"))
+    def suffix(x: Column, at: Column) -> Column:
+        single, start = x["words"] >= min_words, F.greatest(at - min_words + 2, F.lit(1))
+        ahead = enough(F.slice("lines", at + 1, F.lit(min_words)))
+        back = enough(F.reverse(F.slice("lines", start, at + 2 - start)))
+        return F.struct(at.alias("at"), x["line"].alias("line"), x["a"].alias("a"), x["b"].alias("b"),
+                        F.when(single, 1).otherwise(ahead).alias("ahead"), F.when(single, 1).otherwise(back).alias("back"))
+
+    # Only the finished entries are exploded, so no line carries its whole document along.
+    return docs.select(*ROW, filled.alias("lines")).select(*ROW, F.inline(F.transform("lines", suffix)))
 
 
 def _first_places(runs: DataFrame, keys: list[str]) -> DataFrame:
@@ -112,10 +113,11 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 4) -> DataFrame:
         "_doc", F.struct("_doc")).dropDuplicates(ROW), min_words)
     gone = gone.groupBy(*ROW).agg(F.sort_array(F.collect_list("line")).alias("_gone"))
     lines = F.split("text", "\n")
-    # What is kept lies between two deleted lines, or between one and an end of the text.
-    edges = F.concat(F.array(F.lit(-1)), F.col("_gone"), F.array(F.size(lines)))
-    kept = F.flatten(F.transform(F.sequence(F.lit(1), F.size("_gone") + 1), lambda i: F.slice(
-        lines, F.get(edges, i - 1) + 2, F.get(edges, i) - F.get(edges, i - 1) - 1)))
+    # One mark per line up to the last deleted one, from the gaps between deleted lines.
+    stays = F.flatten(F.transform("_gone", lambda line, i: F.concat(
+        F.array_repeat(F.lit(True), line - F.coalesce(F.get("_gone", i - 1), F.lit(-1)) - 1), F.array(F.lit(False)))))
+    marked = F.arrays_zip(lines.alias("line"), stays.alias("stays"))
+    kept = F.transform(F.filter(marked, lambda x: F.coalesce(x["stays"], F.lit(True))), lambda x: x["line"])
     joined = rows.withColumn("_doc", F.struct("_doc")).join(gone, ROW, "left")
     return joined.select(
         *[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias(c)

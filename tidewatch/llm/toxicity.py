@@ -21,7 +21,7 @@ BUCKETS, WIDTH, STRETCH = 1 << 17, 8, 25
 RARE, DECAY = 20, 1e-5
 
 # Words whose weights a task keeps at most.
-KEPT = 100_000
+KEPT = 200_000
 
 
 def subwords(word: str) -> list[int]:
@@ -56,10 +56,11 @@ class _Known(dict):
 
     def __init__(self, weights: np.ndarray):
         super().__init__()
-        self.weights = weights
+        self.weights = weights.tolist()  # quicker than an array for a few entries at a time
 
     def __missing__(self, word: str) -> float:
-        value = float(self.weights[subwords(word)].mean())
+        parts = subwords(word)
+        value = sum(map(self.weights.__getitem__, parts)) / len(parts)
         if len(self) >= KEPT:
             self.clear()
         self[word] = value

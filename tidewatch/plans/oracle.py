@@ -1077,6 +1077,23 @@ errors AS ({_errors('camera_photos', 'photos', 'obs_id', _PHOTO_NUMBERS)}
 SELECT *, count(*) AS occurrences FROM errors GROUP BY ALL
 """
 
+# Share of rows with an active camera, per simple and per specific gate state.
+ACTIVITY_BY_GATE_COMBO_SQL = f"""
+WITH e AS MATERIALIZED ({ENRICHED_SQL}),
+states AS (
+  SELECT site_code, 'simple' AS grouping, simple_gate_state AS gate_state, has_camera_data FROM e
+  UNION ALL SELECT site_code, 'specific', specific_gate_combo, has_camera_data FROM e)
+SELECT *, camera_rows / rows AS activity_rate, 100.0 * (camera_rows / rows) AS activity_pct
+FROM (SELECT site_code, grouping, gate_state, count(*) AS rows, {_CAM} AS camera_rows FROM states GROUP BY ALL)
+"""
+
+# Share of camera rows with an animal, per hour of day and known tidal state.
+HOURLY_DETECTION_PROFILE_SQL = f"""
+SELECT *, detections / observations AS detection_rate, 100.0 * (detections / observations) AS detection_pct
+FROM (SELECT site_code, hour(ts) AS hour, tidal_state, count(*) AS observations, {_DET} AS detections
+      FROM ({ENRICHED_SQL}) WHERE has_camera_data AND tidal_state <> 'Unknown' GROUP BY ALL)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "ingest_sensor_readings": SENSOR_READINGS_SQL,
     "build_fact_table": FACT_TABLE_SQL,
@@ -1134,4 +1151,6 @@ ORACLE_SQL: dict[str, str] = {
     "logger_gaps": LOGGER_GAPS_SQL,
     "true_tidal_states": TRUE_TIDAL_STATES_SQL,
     "quarantine_sheet_errors": QUARANTINE_SHEET_ERRORS_SQL,
+    "activity_by_gate_combo": ACTIVITY_BY_GATE_COMBO_SQL,
+    "hourly_detection_profile": HOURLY_DETECTION_PROFILE_SQL,
 }

@@ -57,3 +57,25 @@ def detection_history(observations: DataFrame) -> DataFrame:
     return (surveyed.crossJoin(species).join(events, keys, "left")
             .select(*keys, "survey_days", F.coalesce("events", F.lit(0)).cast("long").alias("events"),
                     F.col("events").isNotNull().alias("detected")))
+
+
+def species_accumulation(observations: DataFrame) -> DataFrame:
+    """Number of species to expect at a site after 1, 2, ... survey days, averaged over all choices of days.
+
+    A species found on f of T days is missed by n days with probability
+    C(T - f, n) / C(T, n): a running product over n. Species with equal f share it, so
+    the work depends on the days that a site was watched, not on its photos.
+    """
+    rows = observations.withColumn("_day", F.to_date("ts"))
+    watched = rows.groupBy("site_code").agg(F.count_distinct("_day").alias("_total"))
+    found = (detections(rows).groupBy("site_code", "species").agg(F.count_distinct("_day").alias("_found"))
+             .groupBy("site_code", "_found").agg(F.count(F.lit(1)).alias("_species")))
+    steps = (watched.join(found, "site_code", "left")
+             .withColumn("days", F.explode(F.sequence(F.lit(1).cast("long"), "_total"))))
+    left = F.col("_total") - F.col("days") + 1
+    order = Window.partitionBy("site_code", "_found").orderBy("days")
+    # From the first choice on that leaves no day without the species, it can't be missed.
+    missed = F.when(left > F.col("_found"), F.exp(F.sum(F.when(
+        left > F.col("_found"), F.log1p(-F.col("_found") / left))).over(order))).otherwise(0.0)
+    return steps.withColumn("_missed", missed).groupBy("site_code", "days").agg(
+        F.coalesce(F.sum(F.col("_species") * (1 - F.col("_missed"))), F.lit(0.0)).alias("expected_species"))

@@ -993,6 +993,38 @@ FROM surveyed s CROSS JOIN (SELECT DISTINCT species FROM animals) p
 LEFT JOIN events e USING (site_code, week_start, species)
 """
 
+# Expected number of species after each number of survey days: each further day misses a species less likely.
+SPECIES_ACCUMULATION_SQL = f"""
+WITH {_ANIMALS},
+watched AS (SELECT site_code, count(DISTINCT ts::DATE) AS total FROM ({OBSERVATIONS_SQL}) GROUP BY ALL),
+found AS (SELECT site_code, species, count(DISTINCT ts::DATE) AS f FROM animals GROUP BY ALL),
+steps AS (SELECT site_code, total, unnest(range(1, total + 1)) AS days FROM watched),
+missed AS (
+  SELECT site_code, days, species, product(greatest(total - days + 1 - f, 0)::DOUBLE / (total - days + 1))
+           OVER (PARTITION BY site_code, species ORDER BY days) AS p
+  FROM steps LEFT JOIN found USING (site_code))
+SELECT site_code, days, coalesce(sum(1 - p), 0)::DOUBLE AS expected_species FROM missed GROUP BY site_code, days
+"""
+
+# Detection rate within 50 km of each site against that of all sites, with every distance worked out.
+DETECTION_HOT_SPOTS_SQL = f"""
+WITH {_ANIMALS},
+placed AS (
+  SELECT site_code, radians(latitude) AS lat, radians(longitude) AS lon, 100.0::DOUBLE * coalesce(events, 0) / n AS pct
+  FROM monitoring_sites JOIN (SELECT site_code, count(*) AS n FROM ({OBSERVATIONS_SQL}) GROUP BY ALL) USING (site_code)
+  LEFT JOIN (SELECT site_code, count(*) AS events FROM animals GROUP BY ALL) USING (site_code)
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+overall AS (SELECT count(*) AS n, avg(pct) AS m, stddev_pop(pct) AS s, max(pct) > min(pct) AS differ FROM placed),
+near AS (
+  SELECT a.site_code, a.pct, count(*) AS w, avg(b.pct) AS around
+  FROM placed a JOIN placed b ON a.site_code = b.site_code OR 6371.0088 * acos(least(1, greatest(-1,
+    sin(a.lat) * sin(b.lat) + cos(a.lat) * cos(b.lat) * cos(a.lon - b.lon)))) <= 50
+  GROUP BY ALL)
+SELECT site_code, pct AS detection_pct, w - 1 AS neighbours, around AS neighbourhood_pct,
+       CASE WHEN differ AND w < n THEN w * (around - m) / (s * sqrt((n * w - w * w)::DOUBLE / (n - 1))) END AS z_score
+FROM near, overall
+"""
+
 # Longest runs of fact rows with one combined gate state.
 GATE_EPISODES_SQL = f"""
 WITH marked AS (
@@ -1147,6 +1179,8 @@ ORACLE_SQL: dict[str, str] = {
     "repair_blank_species": REPAIR_BLANK_SPECIES_SQL,
     "independent_visits": INDEPENDENT_VISITS_SQL,
     "detection_history": DETECTION_HISTORY_SQL,
+    "species_accumulation": SPECIES_ACCUMULATION_SQL,
+    "detection_hot_spots": DETECTION_HOT_SPOTS_SQL,
     "gate_episodes": GATE_EPISODES_SQL,
     "logger_gaps": LOGGER_GAPS_SQL,
     "true_tidal_states": TRUE_TIDAL_STATES_SQL,

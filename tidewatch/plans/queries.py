@@ -14,8 +14,8 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewatch.operators import (audits, cycles, gaps, mixed, names, rates, sampling, species,
-                                 statistics, tides, visits)
+from tidewatch.operators import (audits, cycles, daytimes, gaps, harmonics, mixed, names, occupancy, rates, regions,
+                                 sampling, species, statistics, tides, visits)
 from tidewatch.operators.combine import FACT_COLUMNS, build_fact
 from tidewatch.operators.enrich import ENRICH_COLUMNS, enrich
 from tidewatch.operators.enrich import true_tidal_states as tidal_rates
@@ -153,6 +153,32 @@ def detection_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return visits.detection_history(ingest_camera_photos(spark, base_dir))
 
 
+def occupancy_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of sites that each species uses, allowing for animals that no camera caught."""
+    return occupancy.occupancy_model(detection_history(spark, base_dir))
+
+
+def species_accumulation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Species to expect after any number of survey days, to compare sites of unequal effort."""
+    return visits.species_accumulation(ingest_camera_photos(spark, base_dir))
+
+
+def species_activity_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the active hours of every two species coincide."""
+    return daytimes.species_activity_overlap(independent_visits(spark, base_dir))
+
+
+def detection_hot_spots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites whose surroundings detect animals unusually often or rarely."""
+    return regions.detection_hot_spots(sites(spark, base_dir), ingest_camera_photos(spark, base_dir))
+
+
+def predict_photo_tides(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Modelled water level and direction at every photo, also where the logger failed."""
+    return harmonics.predict_tides(camera.parsed_photos(photos(spark, base_dir)),
+                                   ingest_sensor_readings(spark, base_dir))
+
+
 # ---------------------------------------------------------------- activity
 
 def activity_by_gate(spark, base_dir):

@@ -147,3 +147,30 @@ def test_stream_over_a_folder_of_parts(spark, data_dir, tmp_path):
     streamed = streams.stream_sensor_ingest(spark, str(tmp_path))
     times = sensors.readings(queries.logger(spark, str(tmp_path))).select("site_code", "ts").distinct()
     assert streamed.count() == times.count() > 0
+
+
+def test_rewritten_folders_start_afresh(spark, data_dir, tmp_path):
+    from tidewatch.plans import queries, streams
+    base = str(tmp_path)
+    logger, photos, aliases = (raw.read_table(spark, f"{data_dir}/sf0.001", t) for t in (
+        raw.GATE_READINGS, raw.CAMERA_PHOTOS, raw.SPECIES_ALIASES))
+
+    def readings():
+        want = sensors.readings(queries.logger(spark, base)).groupBy("site_code", "ts").agg(F.count(F.lit(1)).alias("readings"))
+        return _rows(streams.stream_sensor_ingest(spark, base).select("site_code", "ts", "readings")) == _rows(want)
+
+    half = F.xxhash64(*logger.columns) % 2 == 0
+    early = logger.filter(half)
+    early.repartition(2).write.parquet(f"{base}/{streams.READING_FILE}")
+    assert readings()
+    logger.filter(~half).write.mode("append").parquet(f"{base}/{streams.READING_FILE}")
+    assert readings()
+    early.repartition(3).write.mode("overwrite").parquet(f"{base}/{streams.READING_FILE}")
+    assert readings()
+
+    photos.write.parquet(f"{base}/{streams.PHOTO_FILE}")
+    for names in (aliases, aliases.withColumn("canonical", F.concat(F.lit("New "), "canonical"))):
+        names.write.mode("overwrite").parquet(f"{base}/{streams.ALIAS_FILE}")
+        got = streams.stream_camera_ingest(spark, base)
+        want = camera.observations(photos, names)
+        assert _rows(got.select("obs_id", "slot", "species")) == _rows(want.select("obs_id", "slot", "species"))

@@ -23,17 +23,17 @@ _LOCK = threading.RLock()
 _TABLES: dict[tuple, str] = {}
 
 
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Hash of the tables' paths and of their files' names, sizes and times, on any file system.
+def table_files(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and time of each data file of a table, which is a file or a flat folder of files."""
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(table)
+    return [f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files
+            if not f.getPath().getName().startswith(("_", "."))]
 
-    A table is a file or a flat folder of files.
-    """
-    found = []
-    for p in sorted(paths):
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p)
-        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        found += [p, *(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}"
-                       for f in files.listStatus(path))]
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Hash of the tables' paths and of their files' names, sizes and times, on any file system."""
+    found = [x for p in sorted(paths) for x in (p, *table_files(spark, p))]
     return hashlib.sha1("\n".join(found).encode()).hexdigest()
 
 

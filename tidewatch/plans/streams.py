@@ -11,11 +11,14 @@ processing-time trigger over a landing folder that receives new files.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.plans import queries as q
-from tidewatch.plans.store import fingerprint
+from tidewatch.plans.store import fingerprint, table_files
 from tidewatch.session import work_dir
 from tidewatch.sources import raw
 from tidewatch.streaming import ingest
@@ -32,24 +35,38 @@ def landing(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
     return (f"{base_dir}/{name}", "*") if files.getFileStatus(table).isDirectory() else (base_dir, name)
 
 
-def _job_dir(spark: SparkSession, label: str, base_dir: str, *names: str) -> str:
-    """Folder of a job's results and progress, the same on every call.
+def _finish(spark: SparkSession, label: str, base_dir: str, streamed: list[str], fixed: list[str],
+            start: Callable[[str], StreamingQuery]) -> str:
+    """Run a job over all files that it hasn't seen; returns the folder of its results and progress.
 
-    A table folder may receive further files; a table stored as one file counts as
-    another input once that file is replaced.
+    The ``streamed`` tables may receive further files, which later calls add. If a
+    file that the job has seen is gone or replaced, or one of the ``fixed`` tables has
+    changed, earlier results no longer hold, and the job starts afresh in a new folder.
     """
-    single = [f"{base_dir}/{n}" for n in names if landing(spark, base_dir, n)[1] != "*"]
-    key = hashlib.sha1(f"{base_dir} {names} {fingerprint(spark, single)}".encode()).hexdigest()[:16]
-    return f"{work_dir(spark)}/{label}-{key}"
+    tables = fingerprint(spark, [f"{base_dir}/{n}" for n in fixed])
+    key = hashlib.sha1(f"{base_dir} {streamed} {tables}".encode()).hexdigest()[:16]
+
+    def files() -> DataFrame:
+        return spark.createDataFrame([(n, f) for n in streamed for f in table_files(spark, f"{base_dir}/{n}")],
+                                     "table string, file string")
+
+    present = files()
+    for attempt in count():
+        out = f"{work_dir(spark)}/{label}-{key}-{attempt}"
+        seen = ingest.rows_so_far(spark, f"{out}/inputs")
+        if seen is None or seen.join(present, ["table", "file"], "left_anti").isEmpty():
+            break
+    present.write.mode("append").parquet(f"{out}/inputs")
+    start(out).awaitTermination()
+    # Files may have come between the first look and the start.
+    files().join(present, ["table", "file"], "left_anti").write.mode("append").parquet(f"{out}/inputs")
+    return out
 
 
 def _camera_run(spark: SparkSession, base_dir: str) -> str:
-    out = _job_dir(spark, "camera-stream", base_dir, PHOTO_FILE, ALIAS_FILE)
-    schema = q.photos(spark, base_dir).schema
-    job = ingest.start_camera_ingest(spark, *landing(spark, base_dir, PHOTO_FILE), schema,
-                                     q.aliases(spark, base_dir), out, f"{out}/_checkpoint")
-    job.awaitTermination()
-    return out
+    return _finish(spark, "camera-stream", base_dir, [PHOTO_FILE], [ALIAS_FILE], lambda out: ingest.start_camera_ingest(
+        spark, *landing(spark, base_dir, PHOTO_FILE), q.photos(spark, base_dir).schema, q.aliases(spark, base_dir), out,
+        f"{out}/_checkpoint"))
 
 
 def stream_camera_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,19 +80,15 @@ def daily_detections_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_sensor_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = _job_dir(spark, "sensor-stream", base_dir, READING_FILE)
-    schema = q.logger(spark, base_dir).schema
-    job = ingest.start_sensor_ingest(spark, *landing(spark, base_dir, READING_FILE), schema, out,
-                                     f"{out}/_checkpoint")
-    job.awaitTermination()
+    out = _finish(spark, "sensor-stream", base_dir, [READING_FILE], [], lambda out: ingest.start_sensor_ingest(
+        spark, *landing(spark, base_dir, READING_FILE), q.logger(spark, base_dir).schema, out, f"{out}/_checkpoint"))
     return ingest.current_readings(spark, f"{out}/readings")
 
 
 def refresh_fact_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = _job_dir(spark, "fact-refresh", base_dir, PHOTO_FILE, READING_FILE, ALIAS_FILE)
-    job = ingest.start_fact_refresh(
-        spark, *landing(spark, base_dir, PHOTO_FILE), q.photos(spark, base_dir).schema,
-        *landing(spark, base_dir, READING_FILE), q.logger(spark, base_dir).schema, q.aliases(spark, base_dir), out,
-        f"{out}/_checkpoint")
-    job.awaitTermination()
+    out = _finish(spark, "fact-refresh", base_dir, [PHOTO_FILE, READING_FILE], [ALIAS_FILE],
+                  lambda out: ingest.start_fact_refresh(
+                      spark, *landing(spark, base_dir, PHOTO_FILE), q.photos(spark, base_dir).schema,
+                      *landing(spark, base_dir, READING_FILE), q.logger(spark, base_dir).schema,
+                      q.aliases(spark, base_dir), out, f"{out}/_checkpoint"))
     return ingest.current_fact(spark, f"{out}/fact")

@@ -68,3 +68,11 @@ def test_texts_of_one_doc_id_with_like_checksums_stay_apart(spark):
     rows = spark.createDataFrame([(1, same), (2, copy), (2, other)], "doc_id long, text string")
     got = {(r.doc_id, r.text) for r in drop_repeated_passages(rows).collect()}
     assert got == {(1, same), (2, copy.split()[-1]), (2, other)}
+
+
+def test_spans_of_repeated_rows_count_once(spark):
+    rng = random.Random(8)
+    first, second = (" ".join(f"{x}{rng.randrange(10**6)}" for _ in range(300)) for x in "ab")
+    rows = [(1, first), (2, second)] + [(3, f"{first} own {second}")] * 2000
+    got = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).groupBy("doc_id", "text", "n_removed").count()
+    assert {tuple(r) for r in got.collect()} == {(1, first, 0, 1), (2, second, 0, 1), (3, "own", 600, 2000)}

@@ -166,8 +166,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     windows = _windows(moved.join(unsure, KEY).select(*KEY, "_closed", "spans"), length)
     first = windows.groupBy("window").agg(F.min("_doc").alias("first"), F.max("_doc").alias("last")).where("first < last")
     single = windows.join(first, "window").where("_doc > first").select(*KEY, "start", F.lit(1).cast("long").alias("n"))
+    # Repeated rows find the same spans, which count once.
     gone = (found.where("copied").select(*KEY, "start", "n").union(single)
-            .groupBy(*KEY).agg(F.collect_list(span).alias("_spans")))
+            .groupBy(*KEY).agg(F.collect_set(span).alias("_spans")))
     result = moved.join(gone, KEY, "left").withColumn("_left", left("_closed", "_spans"))
     doc_id = F.when(F.col("_doc") != NO_ID, F.col("_doc")).cast(docs.schema["doc_id"].dataType)
     own = {"doc_id": doc_id, "text": F.col("_left.text")}

@@ -89,3 +89,26 @@ def test_each_length_is_compared_within_itself(spark):
     found = nearest_vectors(rows, F.col("vec_id").isin(0, 11)).collect()
     assert {r.vec_id for r in found if r.query_id == 0} == {1, 2, 3, 4, 5}
     assert [(r.rank, r.vec_id) for r in found if r.query_id == 11] == [(1, 10)]
+
+
+def test_clustered_vectors_are_found_in_few_of_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "STRETCH", 50)
+    widths, width = [], nearest.search_width
+    monkeypatch.setattr(nearest, "search_width", lambda *a: widths.append((*width(*a), a[1])) or widths[-1][:2])
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(60, 32))[rng.integers(0, 60, 6000)] + 0.2 * rng.normal(size=(6000, 32))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors(rows, F.col("vec_id") % 50 == 0).collect()}
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    near = {(q, int(v)) for q in range(0, 6000, 50) for v in np.argsort(-(x @ x[q]))[1:6]}
+    assert len(found & near) >= 0.9 * len(near)
+    (curves, reach, ranges), = widths
+    assert ranges == 120 and curves * (2 * reach + 1) < ranges / 2
+
+
+def test_search_never_meets_more_than_the_table():
+    rng = np.random.default_rng(3)
+    for ranges in (1, 2, 50, 4000):
+        curves, reach = nearest.search_width(rng.integers(0, ranges, (500, 4)), ranges)
+        assert curves * min(2 * reach + 1, ranges) <= ranges
+    assert nearest.search_width(np.zeros((0, 4), int), 9) == (4, 0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 import numpy as np
@@ -13,8 +14,13 @@ from tidewatch.llm.common import saved
 from tidewatch.llm.vectors import directions, usable
 from tidewatch.session import ship_package
 
-# Curves, dimensions and bits per dimension of each, vectors between two marks on a curve.
-CURVES, DIMENSIONS, BITS, STRETCH = 4, 6, 10, 1000
+log = logging.getLogger(__name__)
+
+# Curves, dimensions and bits per dimension of each.
+CURVES, DIMENSIONS, BITS = 4, 6, 10
+
+# Vectors in a range of a curve, and the most ranges; beyond that, ranges grow with the table.
+STRETCH, RANGES = 1000, 4096
 
 # Queries that are also answered exactly, to learn how far to look, and the share of neighbours to reach.
 PILOTS, REACH = 100, 0.97
@@ -80,6 +86,21 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def search_width(away: np.ndarray, ranges: int) -> tuple[int, int]:
+    """Number of curves to search and of ranges on either side, to meet the fewest vectors.
+
+    ``away`` holds how many ranges each known neighbour lies from its query, one
+    column per curve. More curves need less width each where near vectors are near
+    on some curve; where they are not, further curves only repeat comparisons.
+    """
+    if not len(away):
+        return away.shape[1], 0
+    width = np.quantile(np.minimum.accumulate(away, 1), REACH, axis=0, method="higher").astype(int)
+    met = np.minimum(2 * width + 1, ranges) * np.arange(1, len(width) + 1)
+    best = int(met.argmin())
+    return best + 1, int(width[best])
+
+
 def _candidates(rows: DataFrame, k: int) -> DataFrame:
     """What the queries among vectors of one length find on all curves, not yet merged."""
 
@@ -88,7 +109,7 @@ def _candidates(rows: DataFrame, k: int) -> DataFrame:
         return pd.Series(list(curve_keys(directions(embedding)))) if len(embedding) else pd.Series([], dtype=object)
 
     rows = saved(rows.withColumn("keys", keys("embedding")), "curves")
-    ranges = max(1, rows.count() // STRETCH)
+    ranges = min(max(1, rows.count() // STRETCH), RANGES)
     steps = [i / ranges for i in range(1, ranges)]
     marks = rows.agg(*[F.percentile_approx(F.col("keys")[c], steps or [0.5], 100 * ranges).alias(str(c))
                        for c in range(CURVES)]).first()
@@ -106,11 +127,12 @@ def _candidates(rows: DataFrame, k: int) -> DataFrame:
         lambda parts: (_top(pilots, p, k) for p in parts), "query_id long, vec_id long, score double"), k)
     away = (exact.join(placed.select("vec_id", F.col("ranges").alias("there")), "vec_id")
             .join(queries.select("query_id", "ranges"), "query_id")
-            .select(F.array_min(F.zip_with("there", "ranges", lambda a, b: F.abs(a - b))).alias("away")).toPandas())
-    reach = int(np.quantile(away["away"], REACH, method="higher")) if len(away) else 0
+            .select(F.zip_with("there", "ranges", lambda a, b: F.abs(a - b)).alias("away")).toPandas())
+    curves, reach = search_width(np.array(away["away"].tolist(), int).reshape(-1, CURVES), ranges)
+    log.info("%d of %d curves, %d of %d ranges on either side", curves, CURVES, reach, ranges)
 
     def on_curves(frame: DataFrame, first: Column, last: Column) -> DataFrame:
-        return (frame.select("*", F.posexplode("ranges").alias("curve", "at")).drop("ranges")
+        return (frame.select("*", F.posexplode(F.slice("ranges", 1, curves)).alias("curve", "at")).drop("ranges")
                 .withColumn("range", F.explode(F.sequence(first, last))).drop("at"))
 
     at = F.col("at")
@@ -136,11 +158,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
 
     Vectors are projected onto a few dimensions and ordered along ``CURVES``
     Hilbert curves, each with its own projection and shift. Marks cut each curve
-    into ranges of about ``STRETCH`` vectors. A query looks through its own range
-    and as many on either side as ``PILOTS`` queries, answered exactly over all
-    rows, need for ``REACH`` of their neighbours; what it finds on all curves is
-    merged and ranked by the exact cosine. Where vectors have no structure, near
-    ones lie far apart on every curve, and the search widens accordingly.
+    into ranges of about ``STRETCH`` vectors, at most ``RANGES`` of them. A query looks
+    through its own range and as many on either side as ``PILOTS`` queries, answered
+    exactly over all rows, need for ``REACH`` of their neighbours; what it finds on
+    all curves is merged and ranked by the exact cosine. Where vectors have no
+    structure, near ones lie far apart on every curve: the search then widens and
+    uses fewer curves, so that no query meets more vectors than there are.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the
     smaller ``vec_id``. Vectors are compared with those of their own length only. Those

@@ -7,7 +7,9 @@ from one saved copy of it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,15 +37,15 @@ def _framework_rows(df: DataFrame, framework: str, factor: str, category: str,
         (F.lit(100.0) * F.col(num) / F.col(den)).alias("pct"))
 
 
-def dual_framework_report(fact: DataFrame) -> DataFrame:
+def framework_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Activity and detection-efficiency tables side by side, long format.
 
-    framework 'activity' divides camera rows by all rows, 'detection'
-    detection rows by camera rows, per factor (MTR and hinge class, tide
-    level, temperature bin, species) and category; framework 'overview'
-    holds the site totals of both (activity share of all rows, detection
-    share of all rows and of camera rows). Factor 'mtr_compared' has both rates
-    over the same right-closed MTR classes, so that they can be set against
+    ``tables`` holds the results named in ``REPORT_TABLES``. Framework 'activity'
+    divides camera rows by all rows, 'detection' detection rows by camera rows, per
+    factor (MTR and hinge class, tide level, temperature bin, species) and category;
+    framework 'overview' holds the site totals of both (activity share of all rows,
+    detection share of all rows and of camera rows). Factor 'mtr_compared' has both
+    rates over the same right-closed MTR classes, so that they can be set against
     each other.
     """
     def gate_ord(spec):
@@ -51,8 +53,8 @@ def dual_framework_report(fact: DataFrame) -> DataFrame:
                             for i, lbl in enumerate(spec.labels)])
 
     parts = []
-    act_gate = rates.activity_by_gate(fact)
-    det_gate = rates.detection_by_gate(fact).filter(F.col("closed") == "right")
+    act_gate = tables["activity_by_gate"]
+    det_gate = tables["detection_by_gate"].filter(F.col("closed") == "right")
     for gate, spec in bins.GATE_BINS.items():
         parts.append(_framework_rows(act_gate.filter(F.col("gate") == gate), "activity", gate,
                                      "category", gate_ord(spec), "rows", "camera_rows"))
@@ -60,25 +62,25 @@ def dual_framework_report(fact: DataFrame) -> DataFrame:
                                      "category", gate_ord(spec), "observations", "detections"))
     lvl_ord = F.coalesce(*[F.when(F.col("tide_level") == lbl, F.lit(i + 1))
                            for i, lbl in enumerate(bins.TIDE_LEVELS)])
-    parts.append(_framework_rows(rates.activity_by_tide_level(fact), "activity", "tide_level",
+    parts.append(_framework_rows(tables["activity_by_tide_level"], "activity", "tide_level",
                                  "tide_level", lvl_ord, "rows", "camera_rows"))
-    parts.append(_framework_rows(rates.detection_by_tide_level(fact), "detection", "tide_level",
+    parts.append(_framework_rows(tables["detection_by_tide_level"], "detection", "tide_level",
                                  "tide_level", lvl_ord, "observations", "detections"))
-    parts.append(_framework_rows(rates.activity_by_temperature(fact), "activity", "temperature",
+    parts.append(_framework_rows(tables["activity_by_temperature"], "activity", "temperature",
                                  "bin", F.col("bin"), "rows", "camera_rows"))
-    parts.append(_framework_rows(rates.detection_by_temperature(fact), "detection",
+    parts.append(_framework_rows(tables["detection_by_temperature"], "detection",
                                  "temperature", "bin", F.col("bin"), "observations",
                                  "detections"))
-    sp = species.species_detection_rates(fact).join(
-        rates.site_counts(fact).select("site_code", "camera_rows"), "site_code")
+    ov = tables["method_overview"]
+    sp = tables["species_detection_rates"].select("site_code", "species", "detection_events").join(
+        ov.select("site_code", "total_rows", "camera_rows"), "site_code")
     parts.append(_framework_rows(sp, "detection", "species", "species", None, "camera_rows",
                                  "detection_events"))
-    parts.append(_framework_rows(sp.join(rates.site_counts(fact).select("site_code", "total_rows"), "site_code"),
-                                 "activity", "species", "species", None, "total_rows", "detection_events"))
-    both = rates.compare_gate_rates(fact)
+    parts.append(_framework_rows(sp, "activity", "species", "species", None, "total_rows",
+                                 "detection_events"))
+    both = tables["compare_gate_rates"]
     for framework, den, num in (("activity", "rows", "camera_rows"), ("detection", "camera_rows", "detections")):
         parts.append(_framework_rows(both, framework, "mtr_compared", "category", gate_ord(bins.MTR_BINS), den, num))
-    ov = rates.site_counts(fact)
     parts.append(_framework_rows(ov.withColumn("category", F.lit("camera rows / all rows")),
                                  "overview", "site", "category", F.lit(1), "total_rows",
                                  "camera_rows"))
@@ -95,21 +97,24 @@ def dual_framework_report(fact: DataFrame) -> DataFrame:
     return out.select(*REPORT_COLUMNS)
 
 
-# Result tables written by the full run: name -> function of (fact, enriched fact).
+# Tables that the dual-framework report is put together from: name -> function of the fact table.
+REPORT_TABLES = {
+    "activity_by_gate": rates.activity_by_gate,
+    "activity_by_tide_level": rates.activity_by_tide_level,
+    "activity_by_temperature": rates.activity_by_temperature,
+    "detection_by_gate": rates.detection_by_gate,
+    "detection_by_tide_level": rates.detection_by_tide_level,
+    "detection_by_temperature": rates.detection_by_temperature,
+    "method_overview": rates.method_overview,
+    "compare_gate_rates": rates.compare_gate_rates,
+    "species_detection_rates": species.species_detection_rates,
+}
+
+# Further tables written by the full run: name -> function of (fact, enriched fact).
 RESULT_TABLES = {
     "species_summary": lambda f, e: species.species_summary(f),
-    "species_detection_rates": lambda f, e: species.species_detection_rates(f),
     "top_species_by_count": lambda f, e: species.top_species_by_count(f, 15),
     "case_duplicate_species": lambda f, e: species.case_duplicate_species(f, 20),
-    "activity_by_gate": lambda f, e: rates.activity_by_gate(f),
-    "activity_by_tide_level": lambda f, e: rates.activity_by_tide_level(f),
-    "activity_by_temperature": lambda f, e: rates.activity_by_temperature(f),
-    "detection_by_gate": lambda f, e: rates.detection_by_gate(f),
-    "detection_by_tide_level": lambda f, e: rates.detection_by_tide_level(f),
-    "detection_by_temperature": lambda f, e: rates.detection_by_temperature(f),
-    "method_overview": lambda f, e: rates.method_overview(f),
-    "compare_gate_rates": lambda f, e: rates.compare_gate_rates(f),
-    "dual_framework_report": lambda f, e: dual_framework_report(f),
     "gate_tide_matrix": lambda f, e: tides.gate_tide_matrix(e),
     "gate_combo_tide_matrix": lambda f, e: tides.gate_combo_tide_matrix(e),
     "peak_condition": lambda f, e: tides.peak_condition(tides.gate_tide_matrix(e),
@@ -135,6 +140,24 @@ RESULT_TABLES = {
 AT_ONCE = 6
 
 
+def _write_tables(tables: dict[str, Callable[[], DataFrame]], out_dir: str) -> dict[str, str]:
+    """Write each table to a folder of its own under ``out_dir``; returns their paths."""
+    def write(name: str) -> tuple[str, str]:
+        path = f"{out_dir}/{name}"
+        tables[name]().write.mode("errorifexists").parquet(path)
+        return name, path
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        return dict(pool.map(write, tables))
+
+
+def dual_framework_report(fact: DataFrame) -> DataFrame:
+    """The dual-framework report of a fact table, from tables that are worked out once and saved."""
+    spark = fact.sparkSession
+    paths = _write_tables({n: partial(make, fact) for n, make in REPORT_TABLES.items()}, new_run_dir(spark, "report"))
+    return framework_report({n: spark.read.parquet(p) for n, p in paths.items()})
+
+
 def run_full_analysis(spark: SparkSession, photos: DataFrame, logger: DataFrame,
                       aliases: DataFrame | None, out_dir: str) -> DataFrame:
     """Build and write the fact table, then write every result table.
@@ -149,18 +172,14 @@ def run_full_analysis(spark: SparkSession, photos: DataFrame, logger: DataFrame,
     enriched_path = f"{out_dir}/enriched"
     enrich(fact).write.mode("errorifexists").parquet(enriched_path)
     enriched = spark.read.parquet(enriched_path)
-    tables = {name: lambda make=make: make(fact, enriched) for name, make in RESULT_TABLES.items()}
-    tables["water_quality_series"] = lambda: audits.water_quality_series(photos)
-
-    def write(name: str) -> tuple[str, str]:
-        path = f"{out_dir}/{name}"
-        tables[name]().write.mode("errorifexists").parquet(path)
-        return name, path
-
+    tables = {name: partial(make, fact) for name, make in REPORT_TABLES.items()}
+    tables |= {name: partial(make, fact, enriched) for name, make in RESULT_TABLES.items()}
+    tables["water_quality_series"] = partial(audits.water_quality_series, photos)
     ship_package(spark)
-    with ThreadPoolExecutor(AT_ONCE) as pool:
-        written = [("fact", fact_path), ("enriched", enriched_path), *pool.map(write, tables)]
-    rows = [(name, path, spark.read.parquet(path).count()) for name, path in written]
+    written = {"fact": fact_path, "enriched": enriched_path, **_write_tables(tables, out_dir)}
+    parts = {name: spark.read.parquet(written[name]) for name in REPORT_TABLES}
+    written |= _write_tables({"dual_framework_report": partial(framework_report, parts)}, out_dir)
+    rows = [(name, path, spark.read.parquet(path).count()) for name, path in written.items()]
     return spark.createDataFrame(rows, "table string, path string, rows long")
 
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tidewatch.operators import rates, tides
-from tidewatch.operators.combine import build_fact
+from tidewatch.operators.combine import build_fact, ranked_observations, timeline
 from tidewatch.operators.enrich import enrich
 from tidewatch.sources import camera, raw, sensors
 
@@ -38,6 +38,16 @@ def test_ordered_plans_never_use_one_partition(spark, base):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_timeline_rows_pass_through_no_window_but_that_of_the_photos(spark):
+    """Each window sorts all rows once more; only the few rows per stretch of time may go through others."""
+    obs = spark.createDataFrame([], "site_code string, ts timestamp_ntz, obs_id long, slot int")
+    ranked = ranked_observations(obs)
+    assert _plan(ranked).count("Window [") == 1
+    readings = spark.createDataFrame([], "site_code string, ts timestamp_ntz, depth double")
+    rows = _plan(timeline(ranked, readings, measures=("depth",))).split("FlatMapGroupsInArrow")
+    assert len(rows) == 2 and rows[1].count("Window [") == 1
+
+
 def test_fact_is_the_same_at_any_partition_count_and_input_order(spark, base):
     want = sorted(map(tuple, _fact(spark, base).collect()), key=lambda t: (t[0], t[1]))
     old = spark.conf.get("spark.sql.shuffle.partitions")

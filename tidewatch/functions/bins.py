@@ -82,6 +82,8 @@ def bin_ordinal(c, edges, closed: str = "left", include_lowest: bool = False) ->
 
 def pick(ordinal: Column, values) -> Column:
     """The 1-based ``ordinal``-th of ``values`` (literals or columns), else NULL."""
+    if not any(isinstance(v, Column) for v in values):
+        return F.get(F.array(*[F.lit(v) for v in values]), ordinal - 1)  # works out the ordinal once
     out = None
     for i, v in enumerate(values, start=1):
         v = v if isinstance(v, Column) else F.lit(v)

@@ -64,3 +64,7 @@ def test_fact_is_the_same_at_any_partition_count_and_input_order(spark, base):
                 assert abs(x - y) <= 1e-9 * max(1.0, abs(y))
             else:
                 assert x == y
+
+
+def test_copies_of_photos_are_dropped_without_aggregating_whole_sheet_rows(spark, base):
+    assert "Aggregate" not in _plan(camera.parsed_photos(raw.read_table(spark, base, "camera_photos")))

@@ -7,7 +7,7 @@ import pytest
 from tidewatch.operators import rates, tides
 from tidewatch.operators.combine import build_fact, ranked_observations, timeline
 from tidewatch.operators.enrich import enrich
-from tidewatch.sources import camera, raw, sensors
+from tidewatch.sources import camera, original, raw, sensors
 
 
 def _fact(spark, base, shuffled=False):
@@ -68,3 +68,14 @@ def test_fact_is_the_same_at_any_partition_count_and_input_order(spark, base):
 
 def test_copies_of_photos_are_dropped_without_aggregating_whole_sheet_rows(spark, base):
     assert "Aggregate" not in _plan(camera.parsed_photos(raw.read_table(spark, base, "camera_photos")))
+
+
+def test_photos_are_parsed_once_for_the_fact_table_of_original_sheets(spark, tmp_path):
+    for kind, sheet in (("camera", "DateTime,Species 1\n2023-05-01 10:00:00,Otter\n"),
+                        ("logger", "DateTime,Air Temp [C]\n2023-05-01 10:00:00,8.5\n")):
+        folder = tmp_path / kind / "TG00417"
+        folder.mkdir(parents=True)
+        (folder / "sheet.csv").write_text(sheet)
+    fact = original.fact_from_original_sheets(spark, str(tmp_path / "camera"), str(tmp_path / "logger"), None)
+    assert "Generate" not in _plan(fact)
+    assert [(r.species, r.air_temp_c) for r in fact.collect()] == [("Otter", 8.5)]

@@ -7,6 +7,7 @@ import pytest
 from tidewatch.operators import rates, tides
 from tidewatch.operators.combine import build_fact, ranked_observations, timeline
 from tidewatch.operators.enrich import enrich
+from tidewatch.plans import pipeline
 from tidewatch.sources import camera, original, raw, sensors
 
 
@@ -79,3 +80,17 @@ def test_photos_are_parsed_once_for_the_fact_table_of_original_sheets(spark, tmp
     fact = original.fact_from_original_sheets(spark, str(tmp_path / "camera"), str(tmp_path / "logger"), None)
     assert "Generate" not in _plan(fact)
     assert [(r.species, r.air_temp_c) for r in fact.collect()] == [("Otter", 8.5)]
+
+
+def test_photos_are_parsed_once_for_the_full_run(spark, base, tmp_path, monkeypatch):
+    class Built(Exception):
+        pass
+
+    def build(obs, readings):
+        raise Built(_plan(obs))
+
+    monkeypatch.setattr(pipeline, "build_fact", build)
+    with pytest.raises(Built) as built:
+        pipeline.run_full_analysis(spark, raw.read_table(spark, base, "camera_photos"), raw.read_table(
+            spark, base, "gate_sensor_readings"), raw.read_table(spark, base, "species_aliases"), str(tmp_path / "out"))
+    assert "Generate" not in str(built.value)

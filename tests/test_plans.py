@@ -1,12 +1,13 @@
 """Plan shape and invariance: no single-task steps, same answers at any layout."""
 
 import os
+from datetime import datetime, timedelta
 
 import pytest
 
 from tidewatch.operators import rates, tides
 from tidewatch.operators.combine import build_fact, ranked_observations, timeline
-from tidewatch.operators.enrich import enrich
+from tidewatch.operators.enrich import enrich, with_tidal_change
 from tidewatch.plans import pipeline
 from tidewatch.sources import camera, original, raw, sensors
 
@@ -39,6 +40,27 @@ def test_ordered_plans_never_use_one_partition(spark, base):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_tidal_change_of_a_fact_table_with_the_depth_before_needs_no_sort(spark):
+    """Stretches of ten minutes end in gaps, short and long, between photos that share times."""
+    def at(minute):
+        return datetime(2024, 1, 1) + timedelta(minutes=minute)
+
+    obs = spark.createDataFrame(
+        [("A", at(m), 10 * m + k, 1, "Otter", 1.0, None) for m in range(60) for k in range(1 + m % 3)] + [("B", at(5), 1, 1, "Otter", 1.0, None)],
+        "site_code string, ts timestamp_ntz, obs_id long, slot int, species string, count double, notes string")
+    depths = {3: 1.0, 4: 1.5, 9: 2.5, 12: 2.0, 19: 3.0, 20: float("inf"), 21: 1.0, 58: 4.0}
+    readings = spark.createDataFrame(
+        [("A", at(m), None, None, None, d, None, None) for m, d in depths.items()],
+        "site_code string, ts timestamp_ntz, " + ", ".join(f"{m} double" for m in sensors.MEASURE_NAMES))
+    for limits in ({}, {"limit_rows": 3}, {"limit_minutes": 4}):
+        found = with_tidal_change(build_fact(obs, readings, chunk_seconds=600, depth_before=True, **limits).localCheckpoint())
+        assert "Window" not in _plan(found) and "Exchange" not in _plan(found)
+        want = with_tidal_change(build_fact(obs, readings, chunk_seconds=600, **limits))
+        assert found.columns == want.columns
+        rows, expected = (sorted(map(str, x.select("site_code", "seq", "tidal_change_m_hr").collect())) for x in (found, want))
+        assert rows == expected and sum("None" not in r for r in rows) > 20
+
+
 def test_timeline_rows_pass_through_no_window_but_that_of_the_photos(spark):
     """Each window sorts all rows once more; only the few rows per stretch of time may go through others."""
     obs = spark.createDataFrame([], "site_code string, ts timestamp_ntz, obs_id long, slot int")

@@ -1,7 +1,8 @@
 """Per-row tide and gate descriptors added to the fact table once.
 
 The only row-order dependency is the tidal change (depth minus the previous
-row's depth), computed within blocks of ``seq`` with a one-row halo so no
+row's depth). A fact table built with ``depth_before`` has it in each row; for
+others it is computed within blocks of ``seq`` with a one-row halo so no
 window spans a whole site. Site statistics (median, minimum and maximum
 depth) are one row per site, saved and joined back by a checked broadcast.
 """
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import bins
 from tidewatch.functions.timefmt import epoch_seconds
-from tidewatch.operators.combine import timeline
+from tidewatch.operators.combine import DEPTH_BEFORE, timeline
 from tidewatch.operators.dims import join_per_key
 from tidewatch.operators.quantiles import exact_quantiles
 from tidewatch.operators.series import with_halo
@@ -27,7 +28,13 @@ ENRICH_COLUMNS = ("tidal_change_m_hr", "tidal_state", "mtr_class", "hinge_class"
 
 
 def with_tidal_change(fact: DataFrame, rows_per_block: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Add ``tidal_change_m_hr`` = 2 * (depth - previous row's depth)."""
+    """Add ``tidal_change_m_hr`` = 2 * (depth - previous row's depth).
+
+    A column ``depth_before`` is used and dropped; without it the rows are shuffled.
+    """
+    if DEPTH_BEFORE in fact.columns:
+        return (fact.withColumn("tidal_change_m_hr", F.lit(2.0) * (F.col("depth") - F.col(DEPTH_BEFORE)))
+                .drop(DEPTH_BEFORE))
     ext = with_halo(fact, "seq", rows_per_block, before=1, after=0)
     w = Window.partitionBy("site_code", "_block").orderBy("seq")
     prev = F.lag("depth").over(w)

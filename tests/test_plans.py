@@ -71,6 +71,11 @@ def test_timeline_rows_pass_through_no_window_but_that_of_the_photos(spark):
     assert len(rows) == 2 and rows[1].count("Window [") == 1
 
 
+def test_the_phase_is_worked_out_once_per_row(spark, base):
+    plan = _plan(tides.detection_by_phase(enrich(_fact(spark, base))))
+    assert plan.count("ASIN(") == 1
+
+
 def test_fact_is_the_same_at_any_partition_count_and_input_order(spark, base):
     want = sorted(map(tuple, _fact(spark, base).collect()), key=lambda t: (t[0], t[1]))
     old = spark.conf.get("spark.sql.shuffle.partitions")

@@ -28,8 +28,10 @@ def detection_by_tidal_state(enriched: DataFrame) -> DataFrame:
 
 
 def detection_by_phase(enriched: DataFrame) -> DataFrame:
-    return (enriched.filter(F.col("phase_bin").isNotNull()).groupBy("site_code", "phase_bin")
-            .agg(F.count(F.lit(1)).alias("observations"), F.count_if(F.col("is_animal_detection")).alias("detections"))
+    # Rows without a bin go after they are counted: a filter before would work out the phase anew for every bin edge.
+    return (enriched.groupBy("site_code", "phase_bin")
+            .agg(F.count("phase_bin").alias("observations"), F.count_if(F.col("is_animal_detection")).alias("detections"))
+            .filter("observations > 0")
             .withColumn("detection_rate", F.col("detections") / F.col("observations")))
 
 

@@ -4,8 +4,9 @@ import os
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from tidewatch.operators import rates, tides
+from tidewatch.operators import quantiles, rates, tides
 from tidewatch.operators.combine import build_fact, ranked_observations, timeline
 from tidewatch.operators.enrich import enrich, with_tidal_change
 from tidewatch.plans import pipeline
@@ -71,6 +72,18 @@ def test_timeline_rows_pass_through_no_window_but_that_of_the_photos(spark):
     assert len(rows) == 2 and rows[1].count("Window [") == 1
 
 
+def test_values_of_a_site_meet_in_few_tasks_before_they_are_sketched(spark):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "60")
+        vals = spark.range(0, 4000, 1, 60).selectExpr("'A' as site_code", "1.0D as depth")
+        dealt = quantiles._gathered(vals, ["site_code"])
+        assert 1 < dealt.select(F.spark_partition_id()).distinct().count() <= quantiles.SKETCHES_PER_KEY
+        assert "_part" in _plan(quantiles.approx_quantiles(vals, ["site_code"], "depth", {"median": 0.5}))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
 def test_the_phase_is_worked_out_once_per_row(spark, base):
     plan = _plan(tides.detection_by_phase(enrich(_fact(spark, base))))
     assert plan.count("ASIN(") == 1

@@ -32,6 +32,18 @@ SKETCH_ACCURACY = 10_000
 # Sketch accuracy used to locate the exact band: about 8 / accuracy of a
 # key's values (0.008%) are ranked in one window partition.
 BAND_ACCURACY = 100_000
+# Tasks that sketch the values of one key, however many tasks read them.
+SKETCHES_PER_KEY = 16
+
+
+def _gathered(vals: DataFrame, keys: list[str]) -> DataFrame:
+    """Values dealt out so that each key lies in few tasks, for sketches.
+
+    Merging two sketches takes as long as the larger one. With one from every task that
+    reads the rows, the time would grow with the number of keys times that of tasks.
+    """
+    part = F.spark_partition_id() % SKETCHES_PER_KEY
+    return vals.withColumn("_part", part).repartition(*keys, "_part").drop("_part")
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], col: str, probs: dict[str, float],
@@ -48,7 +60,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], col: str, probs: dict[str, f
     for name in names:
         p = probs[name]
         band_probs += [max(0.0, p - margin), min(1.0, p + margin)]
-    stats = vals.groupBy(*keys).agg(
+    stats = _gathered(vals, keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
         F.percentile_approx("_v", band_probs, accuracy).alias("_band"))
     targets = []
@@ -95,7 +107,7 @@ def approx_quantiles(df: DataFrame, keys: list[str], col: str, probs: dict[str,
                      accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Per key: exact ``n`` and sketch quantiles with rank error <= n / accuracy."""
     names = list(probs)
-    agg = df.filter(F.col(col).isNotNull()).groupBy(*keys).agg(
+    agg = _gathered(df.select(*keys, col).filter(F.col(col).isNotNull()), keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(col, [probs[n] for n in names], accuracy).alias("_q"))
     return agg.select(*keys, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])

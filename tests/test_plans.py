@@ -72,6 +72,18 @@ def test_timeline_rows_pass_through_no_window_but_that_of_the_photos(spark):
     assert len(rows) == 2 and rows[1].count("Window [") == 1
 
 
+def test_photos_without_copies_are_counted_without_a_sort(spark):
+    obs = spark.createDataFrame(
+        [("A", datetime(2024, 1, 1, k // 3), k, slot, "Otter", 1.0, None) for k in range(9) for slot in (1, 2)],
+        "site_code string, ts timestamp_ntz, obs_id long, slot int, species string, count double, notes string")
+    readings = spark.createDataFrame(
+        [("A", datetime(2024, 1, 1, hour, 30), None, None, None, float(hour), None, None) for hour in range(4)],
+        "site_code string, ts timestamp_ntz, " + ", ".join(f"{m} double" for m in sensors.MEASURE_NAMES))
+    fact = build_fact(obs, readings, copies=False)
+    assert _plan(fact).count("Window [") < _plan(build_fact(obs, readings)).count("Window [")
+    assert sorted(map(str, fact.collect())) == sorted(map(str, build_fact(obs.union(obs), readings).collect()))
+
+
 def test_values_of_a_site_meet_in_few_tasks_before_they_are_sketched(spark):
     old = spark.conf.get("spark.sql.shuffle.partitions")
     try:

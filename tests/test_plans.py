@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidewatch.operators import quantiles, rates, tides
 from tidewatch.operators.combine import build_fact, ranked_observations, timeline
 from tidewatch.operators.enrich import enrich, with_tidal_change
-from tidewatch.plans import pipeline
+from tidewatch.plans import pipeline, queries, store
 from tidewatch.sources import camera, original, raw, sensors
 
 
@@ -101,6 +101,21 @@ def test_the_phase_is_worked_out_once_per_row(spark, base):
     assert plan.count("ASIN(") == 1
 
 
+def test_tide_analyses_write_no_enriched_table_but_read_the_kept_one(spark, base, tmp_path):
+    for name in ("camera_photos", "gate_sensor_readings", "species_aliases"):
+        raw.read_table(spark, base, name).write.parquet(raw.table_path(str(tmp_path), name))
+    inputs = [raw.table_path(str(tmp_path), n) for n in ("camera_photos", "gate_sensor_readings", "species_aliases")]
+
+    def found():
+        return sorted(map(str, queries.detection_by_phase(spark, str(tmp_path)).collect()))
+
+    alone = found()
+    assert alone and store.kept(spark, "enriched", inputs) is None
+    assert queries.enrich_fact_table(spark, str(tmp_path)).count() == queries.fact(spark, str(tmp_path)).count()
+    assert store.kept(spark, "enriched", inputs) is not None
+    assert "enriched-" in queries.enriched(spark, str(tmp_path)).inputFiles()[0] and found() == alone
+
+
 def test_fact_is_the_same_at_any_partition_count_and_input_order(spark, base):
     want = sorted(map(tuple, _fact(spark, base).collect()), key=lambda t: (t[0], t[1]))
     old = spark.conf.get("spark.sql.shuffle.partitions")

@@ -54,10 +54,15 @@ def depth_stats(fact: DataFrame) -> DataFrame:
     return mm.join(med, "site_code", "left")
 
 
-def enrich(fact: DataFrame, rows_per_block: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Fact rows plus tidal change and state, gate classes and tidal phase."""
+def enrich(fact: DataFrame, rows_per_block: int = DEFAULT_BLOCK_ROWS, stats: DataFrame | None = None) -> DataFrame:
+    """Fact rows plus tidal change and state, gate classes and tidal phase.
+
+    ``stats`` is the saved result of ``depth_stats``, if there is one already.
+    """
     df = with_tidal_change(fact, rows_per_block)
-    df = join_per_key(df, saved(depth_stats(fact), "depth-stats"), ["site_code"], "left")
+    if stats is None:
+        stats = saved(depth_stats(fact), "depth-stats")
+    df = join_per_key(df, stats, ["site_code"], "left")
     mtr = bins.gate_class(bins.MTR_BINS, "right", plain=True)
     hinge = bins.gate_class(bins.HINGE_BINS, "right", plain=True)
     phase = bins.tidal_phase("depth", F.col("min_depth"), F.col("max_depth"))

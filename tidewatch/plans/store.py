@@ -37,13 +37,23 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("\n".join(found).encode()).hexdigest()
 
 
+def _key(spark: SparkSession, name: str, inputs: list[str]) -> tuple:
+    return id(spark._jsparkSession), name, fingerprint(spark, inputs)
+
+
+def kept(spark: SparkSession, name: str, inputs: list[str]) -> DataFrame | None:
+    """Table ``name`` if this session has written it from ``inputs`` as they are now."""
+    path = _TABLES.get(_key(spark, name, inputs))
+    return spark.read.parquet(path) if path else None
+
+
 def materialized(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame],
                  written: Callable[[], None] | None = None) -> DataFrame:
     """Return table ``name`` built from ``inputs``, writing it once per session.
 
     ``written`` is called after the table has been written.
     """
-    key = (id(spark._jsparkSession), name, fingerprint(spark, inputs))
+    key = _key(spark, name, inputs)
     with _LOCK:
         path = _TABLES.get(key)
         if path is None:

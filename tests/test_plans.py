@@ -85,15 +85,18 @@ def test_photos_without_copies_are_counted_without_a_sort(spark):
 
 
 def test_values_of_a_site_meet_in_few_tasks_before_they_are_sketched(spark):
-    old = spark.conf.get("spark.sql.shuffle.partitions")
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {k: spark.conf.get(k) for k in settings}
     try:
-        spark.conf.set("spark.sql.shuffle.partitions", "60")
+        for k, v in settings.items():
+            spark.conf.set(k, v)
         vals = spark.range(0, 4000, 1, 60).selectExpr("'A' as site_code", "1.0D as depth")
         dealt = quantiles._gathered(vals, ["site_code"])
         assert 1 < dealt.select(F.spark_partition_id()).distinct().count() <= quantiles.SKETCHES_PER_KEY
         assert "_part" in _plan(quantiles.approx_quantiles(vals, ["site_code"], "depth", {"median": 0.5}))
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", old)
+        for k, v in old.items():
+            spark.conf.set(k, v)
 
 
 def test_the_phase_is_worked_out_once_per_row(spark, base):
